@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions import epoch_millis, utc_date, utc_day_start, utc_hour
+from shopstream.operators.common import compute_once
 
 STARTUP = "startup"
 EVENT = "event"
@@ -62,8 +63,7 @@ def parse_once(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     result cannot be pushed below it: each body is parsed exactly once, however
     many fields and conditions read it later.
     """
-    parsed = F.struct(F.try_parse_json(F.col(text_col)).alias(out_col))
-    return df.select("*", F.inline(F.array(parsed)))
+    return compute_once(df, F.try_parse_json(F.col(text_col)), out_col)
 
 
 def classify_logs(logs: DataFrame) -> DataFrame:
