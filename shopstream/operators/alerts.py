@@ -45,7 +45,7 @@ def event_panes(events: DataFrame, slide_ms: int) -> DataFrame:
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("items"),
         F.coalesce(F.bool_or(F.col("evid") == F.lit(CLICK_ITEM)), F.lit(False)).alias("clicked"),
-        F.count_distinct("seq").alias("n_events"),
+        F.size(F.collect_set("seq")).alias("n_events"),
         F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("received_ts", "seq", "evid"))).alias("evs"),
     )
 
@@ -76,7 +76,10 @@ def alerting_windows(panes: DataFrame, size_ms: int, slide_ms: int, min_accounts
     copied into windows.
     """
     k = _panes_per_window(size_ms, slide_ms)
-    decisive = panes.where((F.size("uids") > 0) | F.col("clicked")).select("mid", "pane", "uids", "clicked")
+    # Only the smallest ``min_accounts`` accounts of a pane can matter for "at least
+    # ``min_accounts`` in the window", so the copies carry at most that many.
+    decisive = panes.where((F.size("uids") > 0) | F.col("clicked")).select(
+        "mid", "pane", F.slice(F.array_sort("uids"), 1, min_accounts).alias("uids"), "clicked")
     win = _windows_of(decisive, k).groupBy("mid", "wstart").agg(
         F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
         F.bool_or("clicked").alias("clicked"))
