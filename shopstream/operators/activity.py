@@ -21,10 +21,12 @@ DAU_COLUMNS = ("mid", "uid", "appid", "area", "os", "ch", "vs", "log_type",
                "log_date", "log_hour", "ts")
 
 
-def first_launch(startups: DataFrame) -> DataFrame:
+def first_launch(startups: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per (log_date, mid): the launch with the smallest (received_ts, seq).
 
-    ``log_hour`` is that launch's hour, so hours mark first appearance.
+    ``log_hour`` is that launch's hour, so hours mark first appearance.  With
+    ``keep_order`` the launch's ``received_ts`` and ``seq`` are kept too, so
+    stored rows can be merged with later batches by the same order.
     """
     carried = ["uid", "appid", "area", "os", "ch", "vs", "log_type"]
     first = (startups
@@ -35,6 +37,7 @@ def first_launch(startups: DataFrame) -> DataFrame:
         "log_date",
         utc_hour("f.received_ts").alias("log_hour"),
         epoch_millis("f.received_ts").alias("ts"),
+        *([F.col("f.received_ts").alias("received_ts"), F.col("f.seq").alias("seq")] if keep_order else []),
     )
 
 
