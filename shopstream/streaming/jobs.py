@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shopstream.functions import mask_phone, utc_date
+from shopstream.functions import mask_phone, utc_date, utc_timestamp_from_text
 from shopstream.operators import activity as act
 from shopstream.operators import alerts as al
 from shopstream.operators import changes as ch
 from shopstream.operators import logs as lg
 from shopstream.operators import orders as od
+from shopstream.operators import sales as sl
 from shopstream.session import checkpoint_dir
 from shopstream.sources import sinks
 
@@ -321,3 +322,62 @@ def scratch_paths(root: str) -> dict[str, str]:
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})
     return paths
+
+
+# ---------------------------------------------------------------- sale lines
+
+def _order_messages(entries: DataFrame) -> DataFrame:
+    msgs = ch.table_messages(entries, ch.ORDER_TABLE).where(ch.order_check().isNull())
+    return msgs.select(F.col("seq").alias("o_seq"), F.col("row_index").alias("o_row"),
+                       F.col("m")["id"].alias("order_id"), F.col("m")["order_status"].alias("order_status"),
+                       utc_timestamp_from_text(F.col("m")["create_time"]).alias("create_time"),
+                       F.col("m")["user_id"].alias("user_id"), F.col("arrival_ts").alias("order_arrival_ts"))
+
+
+def _detail_messages(entries: DataFrame) -> DataFrame:
+    msgs = ch.table_messages(entries, ch.DETAIL_TABLE).where(ch.detail_check().isNull())
+    return msgs.select(F.col("seq").alias("d_seq"), F.col("row_index").alias("d_row"),
+                       F.col("m")["id"].alias("order_detail_id"), F.col("m")["order_id"].alias("d_order_id"),
+                       F.col("m")["sku_id"].alias("sku_id"), F.col("m")["sku_name"].alias("sku_name"),
+                       F.col("m")["order_price"].try_cast("decimal(18,2)").alias("sku_price"),
+                       F.col("arrival_ts").alias("detail_arrival_ts"))
+
+
+def sale_lines_batch(pairs: DataFrame, users_path: str, sales_path: str) -> None:
+    """Enrich one batch of matched pairs with the buyer and merge them into the sale table."""
+    spark = pairs.sparkSession
+    users = sinks.read_if_exists(
+        spark, users_path,
+        "id string, seq bigint, row_index int, login_name string, user_level string, birthday date, "
+        "gender string, bucket int")
+    lines = pairs.withColumn("dt", utc_date("create_time"))
+    enriched = sl.enrich_users(lines, users.select("id", "gender", "user_level", "birthday"))
+    # The latest versions of an order and of its line win, as in the batch query.
+    order = [F.col("d_seq").desc(), F.col("d_row").desc(), F.col("o_seq").desc(), F.col("o_row").desc()]
+    sinks.upsert_table(enriched.select(*sl.SALE_COLUMNS, "d_seq", "d_row", "o_seq", "o_row"), sales_path,
+                       ["order_detail_id"], order, "dt")
+
+
+def sale_details_stream(entries: DataFrame, users_path: str, sales_path: str, checkpoint: str,
+                        tolerance_seconds: int = 300, lateness: str = "1 minute", **start_args) -> StreamingQuery:
+    """Join order and order line messages arriving at most ``tolerance_seconds`` apart.
+
+    Both sides are watermarked on arrival time, which follows the stream
+    position, so ``lateness`` only covers skew between source partitions; an
+    unmatched side is dropped from state once the watermark passes its arrival
+    plus the tolerance.
+    """
+    orders = _order_messages(entries).withWatermark("order_arrival_ts", lateness)
+    details = _detail_messages(entries).withWatermark("detail_arrival_ts", lateness)
+    gap = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
+    cond = ((details["d_order_id"] == orders["order_id"])
+            & (details["detail_arrival_ts"] >= orders["order_arrival_ts"] - gap)
+            & (details["detail_arrival_ts"] <= orders["order_arrival_ts"] + gap))
+    pairs = orders.join(details, cond, "inner")
+    return start(pairs, lambda b, i: sale_lines_batch(b, users_path, sales_path), checkpoint,
+                 "sale_details", **start_args)
+
+
+def read_sales(spark, sales_path: str) -> DataFrame:
+    """The served sale lines."""
+    return spark.read.parquet(sales_path).select(*sl.SALE_COLUMNS)

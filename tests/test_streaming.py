@@ -131,3 +131,16 @@ def test_collector_and_capture_streams(spark, small_folder, scratch_dir):
     _run(jobs.change_capture_stream(stream, p["change_topics"], p["ckpt_change_topics"], available_now=True))
     got = spark.read.parquet(p["change_topics"]).select("seq", "row_index", "topic", "message", "arrival_ts")
     assert _rows(got) == _rows(capture.capture_db_changes(spark, small_folder))
+
+
+def test_sale_details_stream_equals_batch(spark, small_folder, scratch_dir):
+    from shopstream.plans import sales
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    _split(os.path.join(small_folder, "change_entries.parquet"), inbox, 4)
+    p = jobs.scratch_paths(scratch_dir)
+    users = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=4)
+    _run(jobs.user_dimension_stream(users, p["users"], p["ckpt_users"], available_now=True))
+    stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.sale_details_stream(stream, p["users"], p["sales"], p["ckpt_sales"], available_now=True))
+    assert _rows(jobs.read_sales(spark, p["sales"])) == _rows(sales.sale_details(spark, small_folder))
