@@ -7,11 +7,12 @@ the window ending last in that minute wins.
 Windows are ``[start, start + size)`` with ``start`` every ``slide`` since the
 epoch, so with ``size`` a multiple of ``slide`` each window is a run of
 ``size / slide`` consecutive *panes* (slide-long buckets).  Events are first
-aggregated per device and pane; only panes that can decide an alert (coupon
-claims or clicks) are copied into the windows that contain them, and the
-event lists are gathered afterwards for the few windows that alert.  Every
-shuffle is keyed by (device, pane) or (device, window), so a device holding a
-large share of all events is spread over many tasks.
+aggregated per device and pane, then each pane is sent to at most two blocks
+of window ends and every (device, block) group is solved on its own (see
+:func:`coupon_alerts`), instead of copying each pane into every window that
+contains it.  Every shuffle is keyed by (device, pane), (device, block) or
+(device, window), so a device holding a large share of all events is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -69,53 +70,77 @@ def window_activity(panes: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
                       "coupon_accounts", "coupon_items", "events", "clicked")
 
 
-def alerting_windows(panes: DataFrame, size_ms: int, slide_ms: int, min_accounts: int = 3) -> DataFrame:
-    """Windows that meet the rule: ``mid, wstart`` (in panes).
+def _block_panes(size_ms: int, slide_ms: int) -> tuple[int, int, int]:
+    """Panes per window ``k``, per minute ``pm`` and per block ``B``.
 
-    Panes without coupons or clicks cannot change the outcome, so they are not
-    copied into windows.
+    Blocks group windows by the index of their end pane.  ``B`` is the
+    smallest whole number of minutes holding at least one window, so a
+    window's panes lie in its own block or the one before, and all windows
+    ending in one minute share a block.
     """
     k = _panes_per_window(size_ms, slide_ms)
-    # Only the smallest ``min_accounts`` accounts of a pane can matter for "at least
-    # ``min_accounts`` in the window", so the copies carry at most that many.
-    decisive = panes.where((F.size("uids") > 0) | F.col("clicked")).select(
-        "mid", "pane", F.slice(F.array_sort("uids"), 1, min_accounts).alias("uids"), "clicked")
-    win = _windows_of(decisive, k).groupBy("mid", "wstart").agg(
-        F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-        F.bool_or("clicked").alias("clicked"))
-    return win.where(is_coupon_abuse("uids", "clicked", min_accounts)).select("mid", "wstart")
-
-
-def one_per_minute(windows: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """Keep, per device and epoch minute of the window end, the window ending last."""
-    k = _panes_per_window(size_ms, slide_ms)
-    end_ms = (F.col("wstart") + F.lit(k)) * F.lit(slide_ms)
-    return (windows.groupBy("mid", F.floor(end_ms / F.lit(60000)).alias("minute"))
-            .agg(F.max("wstart").alias("wstart")).select("mid", "wstart"))
-
-
-def alert_documents(panes: DataFrame, chosen: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """Build the alert documents of ``chosen`` windows from their panes:
-    ``id, mid, uids, item_ids, events, ts`` with sorted sets and time-ordered actions."""
-    k = _panes_per_window(size_ms, slide_ms)
-    wanted = chosen.select("mid", "wstart", F.explode(F.sequence("wstart", F.col("wstart") + (k - 1))).alias("pane"))
-    joined = wanted.join(panes, ["mid", "pane"])
-    docs = joined.groupBy("mid", "wstart").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
-        F.sort_array(F.flatten(F.collect_list("evs"))).alias("evs"),
-    )
-    end_ms = ((F.col("wstart") + F.lit(k)) * F.lit(slide_ms)).cast("bigint")
-    return docs.select(alert_id("mid", end_ms).alias("id"), "mid", "uids", "item_ids",
-                       F.transform("evs", lambda e: e["evid"]).alias("events"), end_ms.alias("ts"))
+    if 60_000 % slide_ms:
+        raise ValueError("the slide must divide a minute")
+    pm = 60_000 // slide_ms
+    return k, pm, -(-k // pm) * pm
 
 
 def coupon_alerts(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_000,
                   min_accounts: int = 3) -> DataFrame:
-    """Alert documents for usable event logs: rule test, one per device-minute, event lists."""
+    """Alert documents for usable event logs: ``id, mid, uids, item_ids, events, ts``.
+
+    Panes are sent to the (at most two) blocks holding the ends of the windows
+    that contain them, and each (device, block) group is solved on its own:
+
+    * a window's content only changes where a pane enters or leaves it, so
+      the rule is evaluated once per change point and holds for the run of
+      window ends up to the next one;
+    * per minute of window end, the last alerting end is read off those runs;
+    * the chosen windows' accounts, items and time-ordered actions are built
+      from the group's panes.
+
+    A group holds at most ``B + k`` panes (120 for five-minute windows), so a
+    device with any share of the events is spread over its blocks, and the
+    logs are read and parsed once.
+    """
+    k, pm, blocks = _block_panes(size_ms, slide_ms)
     panes = event_panes(events, slide_ms)
-    chosen = one_per_minute(alerting_windows(panes, size_ms, slide_ms, min_accounts), size_ms, slide_ms)
-    return alert_documents(panes, chosen, size_ms, slide_ms)
+    first_block = F.floor((F.col("pane") + 1) / F.lit(blocks))
+    last_block = F.floor((F.col("pane") + k) / F.lit(blocks))
+    sent = panes.select(
+        "mid", "pane", "uids", "items", "clicked", "evs",
+        F.explode(F.array_distinct(F.array(first_block, last_block))).alias("block"))
+    groups = sent.groupBy("mid", "block").agg(F.collect_list(F.struct(
+        (F.col("pane") - F.col("block") * F.lit(blocks)).cast("int").alias("rel"),
+        "uids", "items", "clicked", "evs")).alias("ps"))
+
+    # Panes of the window ending at relative end index ``j``: rel in [j - k, j - 1].
+    in_window = f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)"
+    rule = (f"size(array_distinct(flatten(transform({in_window}, p -> p.uids)))) >= {int(min_accounts)} "
+            f"AND NOT exists({in_window}, p -> p.clicked)")
+    cuts = (f"array_sort(array_distinct(filter(concat(array(0), transform(ps, p -> p.rel + 1), "
+            f"transform(ps, p -> p.rel + {k + 1})), j -> j >= 0 AND j < {blocks})))")
+    solved = groups.select("mid", "block", "ps", F.expr(cuts).alias("cuts"))
+    runs = solved.select("mid", "block", "ps", F.expr(
+        f"filter(transform(cuts, (j, i) -> named_struct('j1', j, "
+        f"'j2', coalesce(try_element_at(cuts, i + 2) - 1, {blocks - 1}), 'alert', {rule})), r -> r.alert)"
+    ).alias("runs"))
+    # Per minute of the block, the last alerting window end inside it.
+    last_end = (f"aggregate(runs, CAST(NULL AS INT), (acc, r) -> greatest(acc, "
+                f"IF(least(r.j2, q * {pm} + {pm - 1}) >= greatest(r.j1, q * {pm}), "
+                f"least(r.j2, q * {pm} + {pm - 1}), NULL)))")
+    chosen = runs.where(F.size("runs") > 0).select("mid", "block", "ps", F.explode(F.expr(
+        f"filter(transform(sequence(0, {blocks // pm - 1}), q -> {last_end}), j -> j IS NOT NULL)"
+    )).alias("j"))
+    window_panes = F.expr(f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)")
+    docs = chosen.select("mid", ((F.col("block") * F.lit(blocks) + F.col("j")) * F.lit(slide_ms)).cast("bigint")
+                         .alias("ts"), window_panes.alias("w"))
+    return docs.select(
+        alert_id("mid", "ts").alias("id"), "mid",
+        F.expr("array_sort(array_distinct(flatten(transform(w, p -> p.uids))))").alias("uids"),
+        F.expr("array_sort(array_distinct(flatten(transform(w, p -> p.items))))").alias("item_ids"),
+        F.expr("transform(array_sort(flatten(transform(w, p -> p.evs))), e -> e.evid)").alias("events"),
+        "ts")
 
 
 def daily_alert_summary(alerts: DataFrame) -> DataFrame:

@@ -25,24 +25,25 @@ STARTUP_FIELDS = COMMON_FIELDS + ("vs",)
 EVENT_ID_FIELDS = ("pgid", "npgid", "itemid")
 
 
-def _text(body: Column, key: str) -> Column:
-    return F.try_variant_get(body, f"$.{key}", "string")
+# The fields the jobs read, as one struct parsed from the body in a single pass.
+# ``mid`` stays a VARIANT so that its JSON type can be checked (it must be a string).
+LOG_FIELDS = (
+    "struct<mid: variant, uid: string, appid: string, area: string, os: string, ch: string, vs: string, "
+    "type: string, evid: string, pgid: string, npgid: string, itemid: string>"
+)
 
 
-def _integer_text(body: Column, key: str) -> Column:
-    return F.try_variant_get(body, f"$.{key}", "bigint").cast("string")
+def _text(body: Column, key: str) -> Column:
+    return F.try_variant_get(body, f"$.{key}", "string")
 
 
 def _is_json_object(value: Column, body: Column) -> Column:
     return body.isNotNull() & value.rlike(r"^\s*\{")
 
 
-def _has_string_mid(body: Column) -> Column:
-    mid = F.variant_get(body, "$.mid", "variant")
-    return F.coalesce(
-        (F.schema_of_variant(mid) == F.lit("STRING")) & (_text(body, "mid") != F.lit("")),
-        F.lit(False),
-    )
+def _integer_text(text: Column) -> Column:
+    """JSON number text as decimal integer text (``25``, ``25.0`` and ``2.5e1`` give ``"25"``)."""
+    return text.try_cast("decimal(38,0)").cast("string")
 
 
 def within_days(logs: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
@@ -57,23 +58,33 @@ def within_days(logs: DataFrame, first: dt.date | None = None, last: dt.date | N
 
 
 def parse_once(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``, the JSON text in ``text_col`` parsed to a VARIANT (null if invalid).
-
-    The parse is emitted by a one-row generator, so filters on fields of the
-    result cannot be pushed below it: each body is parsed exactly once, however
-    many fields and conditions read it later.
-    """
+    """Add ``out_col``, the JSON text in ``text_col`` parsed to a VARIANT (null if invalid),
+    evaluated once per row however many conditions read it."""
     return compute_once(df, F.try_parse_json(F.col(text_col)), out_col)
 
 
+def _fields(logs: DataFrame) -> DataFrame:
+    """Add ``j``, the body's fields, and ``usable``: the body is a JSON object whose
+    ``mid`` is a non-empty JSON string.  Bodies that are not JSON objects (cut off,
+    arrays, scalars) parse to null fields."""
+    parsed = compute_once(logs, F.from_json(F.col("value"), LOG_FIELDS), "j")
+    mid = F.col("j.mid")
+    usable = F.coalesce(
+        (F.schema_of_variant(mid) == F.lit("STRING"))
+        & (F.variant_get(mid, "$", "string") != F.lit("")), F.lit(False))
+    return parsed.withColumn("usable", usable)
+
+
 def classify_logs(logs: DataFrame) -> DataFrame:
-    """Add ``body`` (parsed VARIANT) and ``reject_reason``: null when usable, else
-    ``not_json`` or ``no_mid``."""
-    parsed = parse_once(logs, "value", "body")
-    b = F.col("body")
-    reason = (F.when(~F.coalesce(_is_json_object(F.col("value"), b), F.lit(False)), F.lit("not_json"))
-              .when(~_has_string_mid(b), F.lit("no_mid")))
-    return parsed.withColumn("reject_reason", reason)
+    """Add ``reject_reason``: null when usable, else ``not_json`` (the body is not a JSON
+    object) or ``no_mid`` (``mid`` missing, null, not a string or empty).  Only
+    rejected bodies are parsed a second time, to tell the two apart."""
+    fields = _fields(logs)
+    body = F.try_parse_json(F.col("value"))
+    reason = F.when(~F.col("usable"), F.when(
+        F.coalesce(_is_json_object(F.col("value"), body), F.lit(False)), F.lit("no_mid")
+    ).otherwise(F.lit("not_json")))
+    return fields.withColumn("reject_reason", reason)
 
 
 def usable_logs(logs: DataFrame) -> DataFrame:
@@ -81,30 +92,32 @@ def usable_logs(logs: DataFrame) -> DataFrame:
 
     Output: ``seq, received_ts, arrival_ts, mid, uid, appid, area, os, ch, vs,
     log_type, is_startup, evid, pgid, npgid, itemid, ts, log_date, log_hour``.
-    ``uid`` "" becomes null; ``ts`` is the receipt time in epoch ms (the client
-    value is ignored); date and hour are UTC.  Copies of one ``seq`` are kept;
-    use :func:`once_per_seq` where they would be counted twice.
+    Text fields are kept exactly; ``uid`` "" becomes null; ``ts`` is the receipt
+    time in epoch ms (the client value is ignored); date and hour are UTC.
+    Copies of one ``seq`` are kept; use :func:`once_per_seq` where they would be
+    counted twice.
     """
-    classified = classify_logs(logs).where(F.col("reject_reason").isNull())
-    b = F.col("body")
-    log_type = _text(b, "type")
+    fields = _fields(logs).where(F.col("usable"))
+
+    def j(name: str) -> Column:
+        return F.col(f"j.{name}")
+
     cols = [F.col("seq"), F.col("received_ts")]
     if "arrival_ts" in logs.columns:
         cols.append(F.col("arrival_ts"))
-    cols += [_text(b, k).alias(k) for k in COMMON_FIELDS if k != "uid"]
-    uid = _text(b, "uid")
     cols += [
-        F.when(uid != F.lit(""), uid).alias("uid"),
-        _text(b, "vs").alias("vs"),
-        log_type.alias("log_type"),
-        F.coalesce(log_type == F.lit(STARTUP), F.lit(False)).alias("is_startup"),
-        _text(b, "evid").alias("evid"),
-        *[_integer_text(b, k).alias(k) for k in EVENT_ID_FIELDS],
+        F.variant_get(j("mid"), "$", "string").alias("mid"),
+        F.when(j("uid") != F.lit(""), j("uid")).alias("uid"),
+        *[j(k).alias(k) for k in ("appid", "area", "os", "ch", "vs")],
+        j("type").alias("log_type"),
+        F.coalesce(j("type") == F.lit(STARTUP), F.lit(False)).alias("is_startup"),
+        j("evid").alias("evid"),
+        *[_integer_text(j(k)).alias(k) for k in EVENT_ID_FIELDS],
         epoch_millis("received_ts").alias("ts"),
         utc_date("received_ts").alias("log_date"),
         utc_hour("received_ts").alias("log_hour"),
     ]
-    return classified.select(*cols)
+    return fields.select(*cols)
 
 
 def once_per_seq(df: DataFrame) -> DataFrame:
@@ -149,6 +162,12 @@ def route_logs(body: Column) -> Column:
     return F.when(is_startup, F.lit(STARTUP)).otherwise(F.lit(EVENT))
 
 
+def _json_objects(logs: DataFrame) -> DataFrame:
+    """Add ``body`` (the parsed VARIANT) and ``is_object``."""
+    parsed = parse_once(logs, "value", "body")
+    return parsed.withColumn("is_object", F.coalesce(_is_json_object(F.col("value"), F.col("body")), F.lit(False)))
+
+
 def stamp_logs(logs: DataFrame) -> DataFrame:
     """Stamp each JSON-object body with its receipt time and route it.
 
@@ -157,7 +176,7 @@ def stamp_logs(logs: DataFrame) -> DataFrame:
     other key and JSON value kept).  Bodies that are not JSON objects are left
     out (see :func:`stamp_rejects`).  Copies of one ``seq`` are kept.
     """
-    classified = classify_logs(logs).where(F.col("reject_reason").isNull() | (F.col("reject_reason") == "no_mid"))
+    objects = _json_objects(logs).where(F.col("is_object"))
     b = F.col("body")
     ts = epoch_millis("received_ts")
     fields = F.try_variant_get(b, "$", "map<string,variant>")
@@ -165,7 +184,7 @@ def stamp_logs(logs: DataFrame) -> DataFrame:
         F.map_filter(fields, lambda k, _v: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.parse_json(ts.cast("string"))),
     )
-    return classified.select(
+    return objects.select(
         "seq",
         route_logs(b).alias("topic"),
         F.to_json(stamped).alias("stamped"),
@@ -176,5 +195,5 @@ def stamp_logs(logs: DataFrame) -> DataFrame:
 
 def stamp_rejects(logs: DataFrame) -> DataFrame:
     """Bodies the collector cannot stamp: not JSON objects."""
-    classified = classify_logs(logs).where(F.col("reject_reason") == "not_json")
-    return classified.select("seq", "value", "received_ts", F.col("reject_reason").alias("reason"))
+    rejected = _json_objects(logs).where(~F.col("is_object"))
+    return rejected.select("seq", "value", "received_ts", F.lit("not_json").alias("reason"))

@@ -22,9 +22,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parsing JSON bodies is the costliest step of the log jobs and runs inside
+    the scan's tasks; a small input stored as one Parquet row group would parse
+    in a single task.  Such inputs are dealt round-robin over the cores first.
+    A large input has far more splits than cores and is left as it is, so on a
+    cluster this adds no shuffle.  Change entries are not spread: their rows
+    are cheap to decode and costly to move.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_app_logs(spark: SparkSession, folder: str) -> DataFrame:
     """App log messages: ``seq, value, received_ts, arrival_ts``."""
-    return read_table(spark, folder, "app_logs")
+    return spread_small_input(read_table(spark, folder, "app_logs"))
 
 
 def read_change_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,4 +59,4 @@ def test_body_parsed_once(spark, small_folder):
 
     plan = plan_text(activity.parse_startup_logs(spark, small_folder))
     physical = plan.split("== Physical Plan ==")[-1]
-    assert physical.count("parseJson(") == 1
+    assert physical.count("from_json(") == 1 and "parseJson(" not in physical
