@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopstream.functions import epoch_millis, percent_change, utc_date, utc_hour
 from shopstream.operators.logs import once_per_seq
@@ -63,26 +64,42 @@ def daily_launches(startups: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("launches"))
 
 
+def _launches_per_device(startups: DataFrame, *keys: str) -> DataFrame:
+    """Distinct launches (``seq``) per ``keys`` and device, in one pass over the logs.
+
+    The distinct count is planned as an aggregate on (keys, device, seq) and
+    then on (keys, device), both with partial aggregation; keying by device
+    and ``seq`` spreads a busy device, and copies of a ``seq`` collapse there.
+    """
+    return startups.groupBy(*keys, "mid").agg(F.count_distinct("seq").alias("n"))
+
+
 def dedup_counts(startups: DataFrame) -> DataFrame:
     """Startup rows before and after daily device dedup: ``log_date, launches, kept, dropped``."""
-    launches = daily_launches(startups)
-    kept = daily_active(startups).withColumnRenamed("dau", "kept")
-    return (launches.join(kept, "log_date")
-            .select("log_date", "launches", "kept",
-                    (F.col("launches") - F.col("kept")).alias("dropped")))
+    per_device = _launches_per_device(startups, "log_date")
+    daily = per_device.groupBy("log_date").agg(F.sum("n").cast("bigint").alias("launches"),
+                                               F.count(F.lit(1)).alias("kept"))
+    return daily.select("log_date", "launches", "kept", (F.col("launches") - F.col("kept")).alias("dropped"))
 
 
 def launch_activity(startups: DataFrame) -> DataFrame:
     """Per day and hour before dedup: ``log_date, log_hour, launches, active_devices``."""
-    launches = (once_per_seq(startups.select("seq", "log_date", "log_hour"))
-                .groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("launches")))
-    devices = startups.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("active_devices"))
-    return launches.join(devices, ["log_date", "log_hour"])
+    per_device = _launches_per_device(startups, "log_date", "log_hour")
+    return per_device.groupBy("log_date", "log_hour").agg(
+        F.sum("n").cast("bigint").alias("launches"), F.count(F.lit(1)).alias("active_devices"))
+
 
+def device_days(startups: DataFrame) -> DataFrame:
+    """One row per (log_date, mid) with a startup, holding the day's first launch ``f``
+    (``received_ts``, ``seq``).  Daily counts and first-seen devices both derive
+    from it, so one scan of the logs serves them all."""
+    return startups.groupBy("log_date", "mid").agg(F.min(F.struct("received_ts", "seq")).alias("f"))
 
-def device_first_seen(startups: DataFrame) -> DataFrame:
+
+def device_first_seen(startups: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each device's first-ever launch: ``mid, first_date, first_ts, first_seq``."""
-    first = startups.groupBy("mid").agg(F.min(F.struct("received_ts", "seq")).alias("f"))
+    days = device_days(startups) if days is None else days
+    first = days.groupBy("mid").agg(F.min("f").alias("f"))
     return first.select(
         "mid",
         utc_date("f.received_ts").alias("first_date"),
@@ -105,21 +122,44 @@ def date_span(dates: DataFrame, col: str = "log_date") -> DataFrame:
 
 def with_previous_day(daily: DataFrame, date_col: str, value_col: str, prev_col: str) -> DataFrame:
     """Add ``prev_col``: ``value_col`` on the calendar day before (null if that day is absent),
-    and ``change_pct`` on it.  A join on ``date - 1`` rather than an unpartitioned window."""
-    prev = daily.select(F.date_add(F.col(date_col), 1).alias(date_col),
-                        F.col(value_col).alias(prev_col))
-    return (daily.join(prev, date_col, "left")
+    and ``change_pct`` on it.
+
+    ``daily`` has one row per date, so the window over the day number holds one
+    row per calendar day; a range frame of exactly one day reads the day before.
+    """
+    by_day = Window.orderBy(F.unix_date(F.col(date_col))).rangeBetween(-1, -1)
+    return (daily.withColumn(prev_col, F.max(value_col).over(by_day))
             .withColumn("change_pct", percent_change(value_col, prev_col)))
 
 
-def new_devices_by_date(first_seen: DataFrame, startup_dates: DataFrame) -> DataFrame:
+def new_devices_by_date(days: DataFrame) -> DataFrame:
     """New devices for every date from the first to the last startup date, 0-filled,
-    with the previous day's value (null for the first date) and the percent change."""
-    span = date_span(startup_dates)
-    filled = (span.join(new_devices(first_seen), "log_date", "left")
-              .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")))
-    return with_previous_day(filled, "log_date", "new_devices", "prev_new_devices").select(
-        "log_date", "new_devices", "prev_new_devices", "change_pct")
+    with the previous day's value (null for the first date) and the percent change.
+
+    ``days`` is :func:`device_days`.  A device's first date is found by a window
+    over its own device-days, at most one row per day and device however busy
+    it is.  The per-date rows (one per startup date) are then walked in date
+    order once: each row also emits the zero days of the gap before it and
+    reads the day before from the previous row.
+    """
+    by_device = Window.partitionBy("mid")
+    per_date = (days.select("log_date", F.min("log_date").over(by_device).alias("first_date"))
+                .groupBy("log_date")
+                .agg(F.count(F.when(F.col("log_date") == F.col("first_date"), 1)).alias("n")))
+    in_order = Window.orderBy("log_date")
+    walked = per_date.select("log_date", "n",
+                             F.lag("log_date").over(in_order).alias("prev_date"),
+                             F.lag("n").over(in_order).alias("prev_n"))
+    day = F.col("day")
+    filled = walked.select(
+        F.explode(F.sequence(F.coalesce(F.date_add("prev_date", 1), F.col("log_date")), F.col("log_date"))).alias("day"),
+        "log_date", "n", "prev_date", "prev_n")
+    value = F.when(day == F.col("log_date"), F.col("n")).otherwise(F.lit(0)).cast("bigint")
+    previous = (F.when(F.col("prev_date").isNull(), F.lit(None))
+                .when(day == F.date_add("prev_date", 1), F.col("prev_n"))
+                .otherwise(F.lit(0))).cast("bigint")
+    out = filled.select(day.alias("log_date"), value.alias("new_devices"), previous.alias("prev_new_devices"))
+    return out.withColumn("change_pct", percent_change("new_devices", "prev_new_devices"))
 
 
 def hours_of_day(spark) -> DataFrame:

@@ -110,10 +110,12 @@ def order_check(m_col: str = "m") -> Column:
             .when(~F.coalesce(time_ok, F.lit(False)), F.lit("create_time")))
 
 
-def order_columns() -> list[Column]:
+def order_columns(exclude: tuple[str, ...] = ()) -> list[Column]:
     """Typed order columns from the map ``m``: text as is, amount decimal, time a UTC timestamp."""
     cols = []
     for name in ORDER_FIELDS:
+        if name in exclude:
+            continue
         if name == "total_amount":
             cols.append(_field(name).try_cast("decimal(18,2)").alias(name))
         elif name == "create_time":
@@ -161,8 +163,9 @@ def detail_check(m_col: str = "m") -> Column:
     return F.when(~price_ok, F.lit("order_price")).when(~num_ok, F.lit("sku_num"))
 
 
-def detail_columns() -> list[Column]:
-    return [*[_field(c).alias(c) for c in DETAIL_TEXT_FIELDS],
+def detail_columns(exclude: tuple[str, ...] = ()) -> list[Column]:
+    """Typed order line columns from the map ``m``."""
+    return [*[_field(c).alias(c) for c in DETAIL_TEXT_FIELDS if c not in exclude],
             _field("order_price").try_cast("decimal(18,2)").alias("order_price"),
             _field("sku_num").try_cast("int").alias("sku_num")]
 
@@ -179,15 +182,69 @@ def order_details(entries: DataFrame) -> DataFrame:
     return latest_per_id(msgs.select("seq", "row_index", *detail_columns(), "arrival_ts"))
 
 
+def shop_messages(entries: DataFrame, tables_events: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Rows of several shop tables in one pass: ``tables_events`` maps a table to its event types."""
+    rows = row_changes(entries)
+    cond = F.lit(False)
+    for table, events in tables_events.items():
+        cond = cond | ((F.col("table_name") == table) & F.col("event_type").isin(*events))
+    rows = rows.where(cond).select("seq", "row_index", "arrival_ts", "table_name", "event_type", "after")
+    return compute_once(rows, F.map_from_entries("after"), "m").drop("after")
+
+
 def change_rejects(entries: DataFrame) -> DataFrame:
     """Order and order line inserts rejected by parsing, with the first failing column and its raw value."""
-    orders_bad = table_messages(entries, ORDER_TABLE).withColumn("column", order_check())
-    details_bad = table_messages(entries, DETAIL_TABLE).withColumn("column", detail_check())
-    bad = orders_bad.unionByName(details_bad).where(F.col("column").isNotNull())
+    msgs = shop_messages(entries, {ORDER_TABLE: ("INSERT",), DETAIL_TABLE: ("INSERT",)})
+    column = F.when(F.col("table_name") == ORDER_TABLE, order_check()).otherwise(detail_check())
+    bad = msgs.withColumn("column", column).where(F.col("column").isNotNull())
     return bad.select("seq", "row_index", "table_name", "column",
                       F.col("m")[F.col("column")].alias("raw_value")).dropDuplicates(["seq", "row_index"])
 
 
+def shop_records(entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, order lines and user versions of one scan: ``(orders, details, users)``.
+
+    Valid order and line inserts and user inserts/updates are reduced in one
+    aggregate to the latest version per (table, id); each result then selects
+    its table.  The selection reads a copy of the table name carried in the
+    aggregate value, so it is not pushed below the aggregate and all three
+    share a single scan and shuffle.  ``orders`` and ``details`` equal
+    :func:`orders` and :func:`order_details`; ``users`` holds the latest
+    version per non-null id with the columns of :func:`parse_user_versions`.
+    """
+    msgs = shop_messages(entries, {ORDER_TABLE: ("INSERT",), DETAIL_TABLE: ("INSERT",),
+                                   USER_TABLE: ("INSERT", "UPDATE")})
+    table = F.col("table_name")
+    valid = (((table == ORDER_TABLE) & order_check().isNull())
+             | ((table == DETAIL_TABLE) & detail_check().isNull())
+             | ((table == USER_TABLE) & _field("id").isNotNull()))
+    latest = msgs.where(valid).groupBy("table_name", _field("id").alias("id")).agg(
+        F.max_by(F.struct("seq", "row_index", F.col("table_name").alias("kind"), "m", "arrival_ts"),
+                 F.struct("seq", "row_index")).alias("v"))
+    # ``id`` is read back from the value rather than the grouping key, so join
+    # filters on it stay above the shared aggregate.
+    latest = latest.select(F.col("v.m")["id"].alias("id"), "v.seq", "v.row_index", "v.kind", "v.m",
+                           "v.arrival_ts")
+
+    def pick(name: str) -> DataFrame:
+        return latest.where(F.col("kind") == name)
+
+    orders_df = pick(ORDER_TABLE).select(
+        F.col("id"), "seq", "row_index", *order_columns(exclude=("id",)),
+        "arrival_ts", text_date(_field("create_time")).alias("create_date"),
+        text_hour(_field("create_time")).alias("create_hour"))
+    details_df = pick(DETAIL_TABLE).select(
+        F.col("id"), "seq", "row_index", *detail_columns(exclude=("id",)),
+        "arrival_ts")
+    birthday = _field("birthday")
+    users_df = pick(USER_TABLE).select(
+        "id", F.col("seq").alias("version_seq"), _field("login_name").alias("login_name"),
+        _field("user_level").alias("user_level"),
+        F.when(birthday.rlike(_DATE_TEXT), F.try_to_date(birthday, "yyyy-MM-dd")).alias("birthday"),
+        _field("gender").alias("gender"))
+    return orders_df, details_df, users_df
+
+
 # ---------------------------------------------------------------- users
 
 def parse_user_versions(entries: DataFrame) -> DataFrame:

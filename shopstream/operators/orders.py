@@ -60,11 +60,11 @@ def amount_by(orders: DataFrame, *keys: str) -> DataFrame:
 
 def gmv_day_over_day(orders: DataFrame) -> DataFrame:
     """Order amount per creation date with the previous calendar day's and the percent change."""
+    from shopstream.operators.activity import with_previous_day
+
     daily = amount_by(orders, "create_date")
-    prev = daily.select(F.date_add("create_date", 1).alias("create_date"), F.col("amount").alias("prev_amount"))
-    return (daily.join(prev, "create_date", "left")
-            .select("create_date", "orders", "amount", "prev_amount",
-                    percent_change("amount", "prev_amount").alias("change_pct")))
+    return with_previous_day(daily, "create_date", "amount", "prev_amount").select(
+        "create_date", "orders", "amount", "prev_amount", "change_pct")
 
 
 def new_buyer_orders(flagged: DataFrame) -> DataFrame:

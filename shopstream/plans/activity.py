@@ -52,8 +52,7 @@ def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_devices_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Devices first seen on each date, every date of the startup range, with the day-over-day change."""
-    startups = lg.startup_logs(read_app_logs(spark, folder))
-    return act.new_devices_by_date(act.device_first_seen(startups), startups.select("log_date"))
+    return act.new_devices_by_date(act.device_days(lg.startup_logs(read_app_logs(spark, folder))))
 
 
 def dau_day_over_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions import epoch_millis, report_dates, utc_date
+from shopstream.functions import report_dates
 from shopstream.functions.json import hourly_json, totals_json
 from shopstream.operators import activity as act
 from shopstream.operators import changes as ch
@@ -27,19 +27,15 @@ TOTAL_TILES = (
 )
 
 
-def _first_dates(startups: DataFrame) -> DataFrame:
-    return startups.groupBy("mid").agg(utc_date(F.min("received_ts")).alias("first_date"))
-
-
 def realtime_totals(spark: SparkSession, folder: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Three rows for ``date``: daily active devices, new devices, order amount."""
     day, _ = report_dates(date)
-    logs = read_app_logs(spark, folder)
-    day_startups = lg.startup_logs(lg.within_days(logs, day, day))
-    dau = day_startups.agg(F.count_distinct("mid").cast(AMOUNT).alias("value"))
-    # A device is new on the day if its first startup ever is on it: later logs cannot matter.
-    upto = lg.startup_logs(lg.within_days(logs, None, day))
-    new_mid = _first_dates(upto).agg(F.count(F.when(F.col("first_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
+    # A device is new on the day if its first startup ever is on it, so later logs
+    # cannot matter: one scan up to the day serves both counts.
+    days = act.device_days(lg.startup_logs(lg.within_days(read_app_logs(spark, folder), None, day)))
+    dau = days.agg(F.count(F.when(F.col("log_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
+    firsts = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    new_mid = firsts.agg(F.count(F.when(F.col("first_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
     orders = ch.orders(read_change_entries(spark, folder))
     amount = orders.where(F.col("create_date") == F.lit(day)).agg(F.sum("total_amount").cast(AMOUNT).alias("value"))
     parts = []
@@ -83,10 +79,10 @@ def hourly_vs_yesterday_json(spark: SparkSession, folder: str, metric: str, date
 
 def daily_totals_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard totals for every date with a startup or an order."""
-    startups = lg.startup_logs(read_app_logs(spark, folder))
-    dau = act.daily_active(startups).withColumnRenamed("log_date", "report_date")
-    new_mid = (_first_dates(startups).groupBy(F.col("first_date").alias("report_date"))
-               .agg(F.count(F.lit(1)).alias("new_mid")))
+    days = act.device_days(lg.startup_logs(read_app_logs(spark, folder)))
+    dau = days.groupBy(F.col("log_date").alias("report_date")).agg(F.count(F.lit(1)).alias("dau"))
+    new_mid = (days.groupBy("mid").agg(F.min("log_date").alias("report_date"))
+               .groupBy("report_date").agg(F.count(F.lit(1)).alias("new_mid")))
     orders = ch.orders(read_change_entries(spark, folder))
     amount = orders.groupBy(F.col("create_date").alias("report_date")).agg(
         F.sum("total_amount").cast(AMOUNT).alias("order_amount"))

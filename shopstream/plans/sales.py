@@ -17,8 +17,8 @@ JOIN_TOLERANCE_SECONDS = 300
 
 
 def _sides(spark: SparkSession, folder: str):
-    entries = read_change_entries(spark, folder)
-    return ch.orders(entries), ch.order_details(entries), entries
+    """Orders, order lines and users from one scan of the change entries."""
+    return ch.shop_records(read_change_entries(spark, folder))
 
 
 def order_detail_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,9 +29,8 @@ def order_detail_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of orders and lines arriving at most 300 s apart, with the buyer's gender, level and age."""
-    orders, details, entries = _sides(spark, folder)
+    orders, details, users = _sides(spark, folder)
     lines = sl.pair_lines(orders, details, JOIN_TOLERANCE_SECONDS)
-    users = ch.latest_users(ch.parse_user_versions(entries))
     return sl.enrich_users(lines, users).select(*sl.SALE_COLUMNS)
 
 

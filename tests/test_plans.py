@@ -60,3 +60,24 @@ def test_body_parsed_once(spark, small_folder):
     plan = plan_text(activity.parse_startup_logs(spark, small_folder))
     physical = plan.split("== Physical Plan ==")[-1]
     assert physical.count("from_json(") == 1 and "parseJson(" not in physical
+
+
+TWO_TABLES = {"realtime_totals", "daily_totals_all_days", "sales_by_province", "sales_by_province_daily"}
+SINGLE_SCAN = {
+    "activity": ["new_devices_by_date", "dau_day_over_day", "launch_day_over_day", "dedup_counts"],
+    "alerts": ["coupon_abuse_alerts", "alerts_daily_summary"],
+    "dashboard": ["realtime_totals", "daily_totals_all_days"],
+    "orders": ["first_order_flags", "new_buyer_orders_daily", "gmv_day_over_day", "sales_by_province",
+               "change_parse_rejects"],
+    "sales": ["sale_details", "sale_details_same_batch", "order_detail_matches", "sale_gender_shares",
+              "user_sku_daily"],
+}
+
+
+@pytest.mark.parametrize("module,name", [(m, q) for m, qs in SINGLE_SCAN.items() for q in qs])
+def test_each_table_is_read_once(spark, small_folder, module, name):
+    df = getattr(importlib.import_module(f"shopstream.plans.{module}"), name)(spark, small_folder)
+    df.collect()
+    executed = plan_text(df).split("== Initial Plan ==")[0]
+    scans = executed.split("\n\n")[0].count("Scan parquet")
+    assert scans == (2 if name in TWO_TABLES else 1), f"{name} reads its input {scans} times"
