@@ -114,12 +114,6 @@ def new_devices(first_seen: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_devices"))
 
 
-def date_span(dates: DataFrame, col: str = "log_date") -> DataFrame:
-    """Every calendar date from the earliest to the latest of ``col``, one row each."""
-    bounds = dates.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias(col))
-
-
 def with_previous_day(daily: DataFrame, date_col: str, value_col: str, prev_col: str) -> DataFrame:
     """Add ``prev_col``: ``value_col`` on the calendar day before (null if that day is absent),
     and ``change_pct`` on it.

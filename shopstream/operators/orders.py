@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions import mask_phone, percent_change
+from shopstream.functions import mask_phone
+from shopstream.operators.activity import with_previous_day
 from shopstream.operators.changes import ORDER_FIELDS
+from shopstream.operators.common import broadcast_if_small
 
 ORDER_TABLE_COLUMNS = (*ORDER_FIELDS, "create_date", "create_hour", "order_flag")
 
@@ -60,8 +62,6 @@ def amount_by(orders: DataFrame, *keys: str) -> DataFrame:
 
 def gmv_day_over_day(orders: DataFrame) -> DataFrame:
     """Order amount per creation date with the previous calendar day's and the percent change."""
-    from shopstream.operators.activity import with_previous_day
-
     daily = amount_by(orders, "create_date")
     return with_previous_day(daily, "create_date", "amount", "prev_amount").select(
         "create_date", "orders", "amount", "prev_amount", "change_pct")
@@ -85,8 +85,6 @@ PROVINCE_BROADCAST_ROWS = 10_000
 
 def name_provinces(amounts: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add ``province_name``: the province whose id equals the order's id text read as an integer."""
-    from shopstream.operators.common import broadcast_if_small
-
     dim = broadcast_if_small(provinces.select(F.col("province_id").alias("pid"), "province_name"),
                              PROVINCE_BROADCAST_ROWS)
     key = F.col("province_id").try_cast("bigint")
