@@ -9,12 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-APP_LOG_SCHEMA = "seq bigint, value string, received_ts timestamp, arrival_ts timestamp"
-CHANGE_ENTRY_SCHEMA = (
-    "seq bigint, entry_type string, database string, table_name string, event_type string, "
-    "rows array<struct<before: array<struct<name: string, value: string>>, "
-    "after: array<struct<name: string, value: string>>>>, exec_ts timestamp, arrival_ts timestamp"
-)
+from shopstream.sources.tables import APP_LOGS_SCHEMA as APP_LOG_SCHEMA
+from shopstream.sources.tables import CHANGE_ENTRIES_SCHEMA as CHANGE_ENTRY_SCHEMA
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: str,
