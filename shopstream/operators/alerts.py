@@ -9,8 +9,8 @@ epoch, so with ``size`` a multiple of ``slide`` each window is a run of
 ``size / slide`` consecutive *panes* (slide-long buckets).  Events are first
 aggregated per device and pane, then each pane is sent to at most two blocks
 of window ends and every (device, block) group is solved on its own (see
-:func:`coupon_alerts`), instead of copying each pane into every window that
-contains it.  Every shuffle is keyed by (device, pane), (device, block) or
+:func:`alert_windows`), instead of copying each pane into every window that
+contains it; event lists are gathered only for the windows that alert.  Every shuffle is keyed by (device, pane), (device, block) or
 (device, window), so a device holding a large share of all events is spread
 over many tasks.
 """
@@ -33,12 +33,12 @@ def _panes_per_window(size_ms: int, slide_ms: int) -> int:
 
 
 def event_panes(events: DataFrame, slide_ms: int) -> DataFrame:
-    """Per device and pane: coupon accounts and items, click flag, event count and events.
+    """Per device and pane: coupon accounts and items, click flag and event count.
 
     ``events`` are usable event logs (copies of one ``seq`` allowed: sets and
     distinct counts absorb them).  Output: ``mid, pane, uids, items, clicked,
-    n_events, evs`` where ``evs`` holds ``(received_ts, seq, evid)`` of events
-    with an action.
+    n_events``.  Every value is bounded by the account and item domains, not by
+    how many events a busy device sends.
     """
     is_coupon = F.col("evid") == F.lit(COUPON)
     pane = F.floor(F.col("ts") / F.lit(slide_ms))
@@ -46,8 +46,7 @@ def event_panes(events: DataFrame, slide_ms: int) -> DataFrame:
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("uids"),
         F.collect_set(F.when(is_coupon, F.col("itemid"))).alias("items"),
         F.coalesce(F.bool_or(F.col("evid") == F.lit(CLICK_ITEM)), F.lit(False)).alias("clicked"),
-        F.size(F.collect_set("seq")).alias("n_events"),
-        F.collect_set(F.when(F.col("evid").isNotNull(), F.struct("received_ts", "seq", "evid"))).alias("evs"),
+        F.count_distinct("seq").alias("n_events"),
     )
 
 
@@ -85,34 +84,29 @@ def _block_panes(size_ms: int, slide_ms: int) -> tuple[int, int, int]:
     return k, pm, -(-k // pm) * pm
 
 
-def coupon_alerts(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_000,
+def alert_windows(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_000,
                   min_accounts: int = 3) -> DataFrame:
-    """Alert documents for usable event logs: ``id, mid, uids, item_ids, events, ts``.
-
-    Panes are sent to the (at most two) blocks holding the ends of the windows
-    that contain them, and each (device, block) group is solved on its own:
-
-    * a window's content only changes where a pane enters or leaves it, so
-      the rule is evaluated once per change point and holds for the run of
-      window ends up to the next one;
-    * per minute of window end, the last alerting end is read off those runs;
-    * the chosen windows' accounts, items and time-ordered actions are built
-      from the group's panes.
-
-    A group holds at most ``B + k`` panes (120 for five-minute windows), so a
-    device with any share of the events is spread over its blocks, and the
-    logs are read and parsed once.
+    """The windows that raise an alert, one per device and minute of window end: ``mid, ts``
+    (the window end in epoch ms).
+
+    Each pane is sent to the (at most two) blocks holding the ends of the
+    windows that contain it, carrying only its ``min_accounts`` smallest
+    accounts (exact for "at least ``min_accounts``") and its click flag, so a
+    (device, block) group holds at most ``B + k`` small pane records however
+    busy the device is.  Inside a group a window's content only changes where
+    a pane enters or leaves, so the rule is evaluated once per change point
+    and holds for the run of window ends up to the next one; per minute of
+    window end, the last alerting end is read off those runs.
     """
     k, pm, blocks = _block_panes(size_ms, slide_ms)
-    panes = event_panes(events, slide_ms)
+    panes = event_panes(events, slide_ms).where((F.size("uids") > 0) | F.col("clicked"))
     first_block = F.floor((F.col("pane") + 1) / F.lit(blocks))
     last_block = F.floor((F.col("pane") + k) / F.lit(blocks))
     sent = panes.select(
-        "mid", "pane", "uids", "items", "clicked", "evs",
+        "mid", "pane", F.slice(F.array_sort("uids"), 1, min_accounts).alias("uids"), "clicked",
         F.explode(F.array_distinct(F.array(first_block, last_block))).alias("block"))
     groups = sent.groupBy("mid", "block").agg(F.collect_list(F.struct(
-        (F.col("pane") - F.col("block") * F.lit(blocks)).cast("int").alias("rel"),
-        "uids", "items", "clicked", "evs")).alias("ps"))
+        (F.col("pane") - F.col("block") * F.lit(blocks)).cast("int").alias("rel"), "uids", "clicked")).alias("ps"))
 
     # Panes of the window ending at relative end index ``j``: rel in [j - k, j - 1].
     in_window = f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)"
@@ -121,26 +115,49 @@ def coupon_alerts(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_0
     cuts = (f"array_sort(array_distinct(filter(concat(array(0), transform(ps, p -> p.rel + 1), "
             f"transform(ps, p -> p.rel + {k + 1})), j -> j >= 0 AND j < {blocks})))")
     solved = groups.select("mid", "block", "ps", F.expr(cuts).alias("cuts"))
-    runs = solved.select("mid", "block", "ps", F.expr(
+    runs = solved.select("mid", "block", F.expr(
         f"filter(transform(cuts, (j, i) -> named_struct('j1', j, "
         f"'j2', coalesce(try_element_at(cuts, i + 2) - 1, {blocks - 1}), 'alert', {rule})), r -> r.alert)"
     ).alias("runs"))
-    # Per minute of the block, the last alerting window end inside it.
     last_end = (f"aggregate(runs, CAST(NULL AS INT), (acc, r) -> greatest(acc, "
                 f"IF(least(r.j2, q * {pm} + {pm - 1}) >= greatest(r.j1, q * {pm}), "
                 f"least(r.j2, q * {pm} + {pm - 1}), NULL)))")
-    chosen = runs.where(F.size("runs") > 0).select("mid", "block", "ps", F.explode(F.expr(
+    chosen = runs.where(F.size("runs") > 0).select("mid", "block", F.explode(F.expr(
         f"filter(transform(sequence(0, {blocks // pm - 1}), q -> {last_end}), j -> j IS NOT NULL)"
     )).alias("j"))
-    window_panes = F.expr(f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)")
-    docs = chosen.select("mid", ((F.col("block") * F.lit(blocks) + F.col("j")) * F.lit(slide_ms)).cast("bigint")
-                         .alias("ts"), window_panes.alias("w"))
-    return docs.select(
-        alert_id("mid", "ts").alias("id"), "mid",
-        F.expr("array_sort(array_distinct(flatten(transform(w, p -> p.uids))))").alias("uids"),
-        F.expr("array_sort(array_distinct(flatten(transform(w, p -> p.items))))").alias("item_ids"),
-        F.expr("transform(array_sort(flatten(transform(w, p -> p.evs))), e -> e.evid)").alias("events"),
-        "ts")
+    return chosen.select("mid", ((F.col("block") * F.lit(blocks) + F.col("j")) * F.lit(slide_ms))
+                         .cast("bigint").alias("ts"))
+
+
+def alert_documents(events: DataFrame, windows: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """Build the documents of alerting ``windows`` (``mid, ts``) from their events:
+    ``id, mid, uids, item_ids, events, ts`` with sorted sets and time-ordered actions.
+
+    Each window is matched to its panes by an equi-join on (device, pane), so
+    only events of alerting windows are gathered; the action list is the
+    document itself.
+    """
+    k = _panes_per_window(size_ms, slide_ms)
+    wanted = windows.select("mid", "ts", F.explode(F.sequence(
+        F.floor(F.col("ts") / F.lit(slide_ms)) - k, F.floor(F.col("ts") / F.lit(slide_ms)) - 1)).alias("pane"))
+    is_coupon = F.col("evid") == F.lit(COUPON)
+    located = events.select("mid", "uid", "evid", "itemid", "received_ts", "seq",
+                            F.floor(F.col("ts") / F.lit(slide_ms)).alias("pane"))
+    joined = wanted.join(located, ["mid", "pane"])
+    docs = joined.groupBy("mid", "ts").agg(
+        F.sort_array(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
+        F.sort_array(F.collect_set(F.when(is_coupon, F.col("itemid")))).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(F.col("evid").isNotNull(),
+                                          F.struct("received_ts", "seq", "evid")))).alias("evs"),
+    )
+    return docs.select(alert_id("mid", "ts").alias("id"), "mid", "uids", "item_ids",
+                       F.transform("evs", lambda e: e["evid"]).alias("events"), "ts")
+
+
+def coupon_alerts(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_000,
+                  min_accounts: int = 3) -> DataFrame:
+    """Alert documents for usable event logs: ``id, mid, uids, item_ids, events, ts``."""
+    return alert_documents(events, alert_windows(events, size_ms, slide_ms, min_accounts), size_ms, slide_ms)
 
 
 def daily_alert_summary(alerts: DataFrame) -> DataFrame:

@@ -61,18 +61,31 @@ def _dau_order():
     return [F.col("received_ts"), F.col("seq")]
 
 
-def daily_active_batch(batch: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Merge one batch of app logs into the daily active device table."""
-    rows = act.first_launch(lg.startup_logs(batch), keep_order=True)
+def daily_active_batch(batch: DataFrame, table_path: str, rejects_path: str,
+                       first_seen_path: str | None = None) -> None:
+    """Merge one batch of app logs into the daily active device table and, if given,
+    the device first-seen table (earliest launch ever per device)."""
+    startups = lg.startup_logs(batch)
+    rows = act.first_launch(startups, keep_order=True)
     sinks.upsert_table(rows, table_path, ["log_date", "mid"], _dau_order(), "log_date")
+    if first_seen_path:
+        first = act.device_first_seen(startups).withColumn(
+            "bucket", F.pmod(F.xxhash64("mid"), F.lit(USER_BUCKETS)).cast("int"))
+        sinks.upsert_table(first, first_seen_path, ["mid"], [F.col("first_ts"), F.col("first_seq")], "bucket")
     save_log_rejects(batch, rejects_path)
 
 
 def daily_active_stream(logs: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                        **start_args) -> StreamingQuery:
-    """Stream app logs into the daily active device table (one row per date and device)."""
-    return start(logs, lambda b, i: daily_active_batch(b, table_path, rejects_path), checkpoint,
-                 "daily_active_devices", **start_args)
+                        first_seen_path: str | None = None, **start_args) -> StreamingQuery:
+    """Stream app logs into the daily active device table (one row per date and device)
+    and optionally the device first-seen table."""
+    return start(logs, lambda b, i: daily_active_batch(b, table_path, rejects_path, first_seen_path),
+                 checkpoint, "daily_active_devices", **start_args)
+
+
+def read_first_seen(spark, path: str) -> DataFrame:
+    """The device first-seen table with its served columns."""
+    return spark.read.parquet(path).select("mid", "first_date", "first_ts", "first_seq")
 
 
 def read_daily_active(spark, table_path: str) -> DataFrame:
@@ -317,7 +330,7 @@ def _parsed_order_rows(entries: DataFrame) -> DataFrame:
 
 def scratch_paths(root: str) -> dict[str, str]:
     """Conventional table and checkpoint folders of the jobs under one root."""
-    names = ["dau", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
+    names = ["dau", "first_seen", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
              "users", "orders", "buyers", "order_rejects", "sales"]
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})

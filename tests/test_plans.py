@@ -62,7 +62,10 @@ def test_body_parsed_once(spark, small_folder):
     assert physical.count("from_json(") == 1 and "parseJson(" not in physical
 
 
-TWO_TABLES = {"realtime_totals", "daily_totals_all_days", "sales_by_province", "sales_by_province_daily"}
+# Two reads: two tables, or for alerts the logs once to decide the windows (bounded per
+# device) and once to gather the event lists of the few windows that alert.
+TWO_TABLES = {"realtime_totals", "daily_totals_all_days", "sales_by_province", "sales_by_province_daily",
+              "coupon_abuse_alerts", "alerts_daily_summary"}
 SINGLE_SCAN = {
     "activity": ["new_devices_by_date", "dau_day_over_day", "launch_day_over_day", "dedup_counts"],
     "alerts": ["coupon_abuse_alerts", "alerts_daily_summary"],

@@ -144,3 +144,27 @@ def test_sale_details_stream_equals_batch(spark, small_folder, scratch_dir):
     stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
     _run(jobs.sale_details_stream(stream, p["users"], p["sales"], p["ckpt_sales"], available_now=True))
     assert _rows(jobs.read_sales(spark, p["sales"])) == _rows(sales.sale_details(spark, small_folder))
+
+
+def test_served_tables_answer_like_the_batch_queries(spark, small_folder, scratch_dir):
+    from shopstream.plans import dashboard, serving
+
+    p = jobs.scratch_paths(scratch_dir)
+    logs_inbox = os.path.join(scratch_dir, "logs")
+    _split(os.path.join(small_folder, "app_logs.parquet"), logs_inbox, 3)
+    stream = read_file_stream(spark, logs_inbox, APP_LOG_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.daily_active_stream(stream, p["dau"], p["log_rejects"], p["ckpt_dau"],
+                                  first_seen_path=p["first_seen"], available_now=True))
+    changes_inbox = os.path.join(scratch_dir, "changes")
+    _split(os.path.join(small_folder, "change_entries.parquet"), changes_inbox, 3)
+    stream = read_file_stream(spark, changes_inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.first_order_stream(stream, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"],
+                                 available_now=True))
+    assert _rows(jobs.read_first_seen(spark, p["first_seen"])) == _rows(activity.device_first_seen(spark, small_folder))
+    for day in ("2025-11-11", "2025-11-28"):
+        assert _rows(serving.served_hourly_dau(spark, p["dau"], day)) == \
+            _rows(dashboard.realtime_hourly_dau(spark, small_folder, day))
+        assert _rows(serving.served_hourly_gmv(spark, p["orders"], day)) == \
+            _rows(dashboard.realtime_hourly_gmv(spark, small_folder, day))
+        assert _rows(serving.served_totals(spark, p["dau"], p["first_seen"], p["orders"], day)) == \
+            _rows(dashboard.realtime_totals(spark, small_folder, day))
