@@ -175,3 +175,18 @@ def today_vs_yesterday(hourly: DataFrame, day: dt.date, yesterday: dt.date,
             .select("hour",
                     F.coalesce("today", zero).alias("today"),
                     F.coalesce("yesterday", zero).alias("yesterday")))
+
+
+def drop_seen_devices(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """Startups of devices not yet recorded on their day: anti-join on (log_date, mid)
+    with ``seen`` (for example the daily active device table)."""
+    return startups.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
+def remember_keys(seen: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``batch`` not in ``seen`` yet: what a key table appends for this batch.
+
+    ``seen.unionByName(remember_keys(seen, batch, keys))`` is the updated set,
+    without rewriting the stored keys.
+    """
+    return batch.select(*keys).distinct().join(seen.select(*keys), keys, "left_anti")

@@ -47,6 +47,15 @@ def flag_first_orders(orders: DataFrame, buyers: DataFrame | None = None) -> Dat
     return flagged.unionByName(no_buyer)
 
 
+def mark_new_buyers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Add ``new_buyer``: true when the order's user has no recorded order in ``buyers``
+    (``user_id`` column); orders without a user are never new buyers."""
+    known = buyers.select("user_id").distinct().withColumn("known", F.lit(True))
+    marked = orders.where(F.col("user_id").isNotNull()).join(known, "user_id", "left")
+    marked = marked.withColumn("new_buyer", F.col("known").isNull()).drop("known")
+    return marked.unionByName(orders.where(F.col("user_id").isNull()).withColumn("new_buyer", F.lit(False)))
+
+
 def order_table(orders: DataFrame, buyers: DataFrame | None = None) -> DataFrame:
     """The served order rows: masked phone, creation date and hour, first-order flag."""
     flagged = flag_first_orders(orders, buyers)

@@ -38,11 +38,21 @@ def match_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
     o = _order_side(orders).select("order_id", "order_arrival_ts", F.lit(True).alias("has_order"))
     d = _detail_side(details).select("order_detail_id", "d_order_id", "detail_arrival_ts",
                                      F.lit(True).alias("has_detail"))
-    j = o.join(d, o["order_id"] == d["d_order_id"], "full_outer")
+    # Null ids never match; they skip the join, which would send all of them to one task.
+    keyed_o, keyed_d = o.where(F.col("order_id").isNotNull()), d.where(F.col("d_order_id").isNotNull())
+    j = keyed_o.join(keyed_d, keyed_o["order_id"] == keyed_d["d_order_id"], "full_outer")
     state = (F.when(F.col("has_order") & F.col("has_detail"), F.lit("matched"))
              .when(F.col("has_order"), F.lit("order_only")).otherwise(F.lit("detail_only")))
-    return j.select(F.when(F.col("has_order"), F.col("order_id")).otherwise(F.col("d_order_id")).alias("order_id"),
-                    "order_detail_id", state.alias("match_state"), "order_arrival_ts", "detail_arrival_ts")
+    matched = j.select(
+        F.when(F.col("has_order"), F.col("order_id")).otherwise(F.col("d_order_id")).alias("order_id"),
+        "order_detail_id", state.alias("match_state"), "order_arrival_ts", "detail_arrival_ts")
+    lone_orders = o.where(F.col("order_id").isNull()).select(
+        "order_id", F.lit(None).cast("string").alias("order_detail_id"), F.lit("order_only").alias("match_state"),
+        "order_arrival_ts", F.lit(None).cast("timestamp").alias("detail_arrival_ts"))
+    lone_details = d.where(F.col("d_order_id").isNull()).select(
+        F.col("d_order_id").alias("order_id"), "order_detail_id", F.lit("detail_only").alias("match_state"),
+        F.lit(None).cast("timestamp").alias("order_arrival_ts"), "detail_arrival_ts")
+    return matched.unionByName(lone_orders).unionByName(lone_details)
 
 
 def pair_lines(orders: DataFrame, details: DataFrame, tolerance_seconds: int | None = None) -> DataFrame:

@@ -188,3 +188,32 @@ def test_json_answers(spark, small_folder):
     assert [t["id"] for t in totals] == ["dau", "new_mid", "order_amount"]
     curve = json.loads(dashboard.hourly_vs_yesterday_json(spark, small_folder, "dau", "2025-11-11").collect()[0][0])
     assert sorted(curve) == ["today", "yesterday"] and len(curve["today"]) == 24
+
+
+def test_seen_keys_and_new_buyers(spark):
+    startups = spark.createDataFrame(
+        [(dt.date(2025, 11, 11), "m1"), (dt.date(2025, 11, 11), "m2"), (dt.date(2025, 11, 12), "m1")],
+        "log_date date, mid string")
+    seen = spark.createDataFrame([(dt.date(2025, 11, 11), "m1")], "log_date date, mid string")
+    kept = sorted((r.log_date.isoformat(), r.mid) for r in act.drop_seen_devices(startups, seen).collect())
+    assert kept == [("2025-11-11", "m2"), ("2025-11-12", "m1")]
+    added = sorted((r.log_date.isoformat(), r.mid) for r in
+                   act.remember_keys(seen, startups, ["log_date", "mid"]).collect())
+    assert added == kept
+    orders_df = spark.createDataFrame([("1", "u1"), ("2", "u2"), ("3", None)], "id string, user_id string")
+    buyers = spark.createDataFrame([("u1",)], "user_id string")
+    marks = {r.id: r.new_buyer for r in od.mark_new_buyers(orders_df, buyers).collect()}
+    assert marks == {"1": False, "2": True, "3": False}
+
+
+def test_matching_keeps_lines_without_order_id(spark):
+    rows = [entry(1, "order_info", "INSERT", [order("1", "u1", "2025-11-11 08:00:00"),
+                                             order("2", "u1", "2025-11-11 08:00:00")]),
+            entry(2, "order_detail", "INSERT", [detail("d1", "1"), detail("d2", "9"),
+                                               image(id="d3", order_id=None, sku_id="7", sku_name="x",
+                                                     order_price="1.00", sku_num="1")])]
+    df = changes_df(spark, rows)
+    got = sorted(((r.order_id or ""), r.order_detail_id or "", r.match_state)
+                 for r in sl.match_orders(ch.orders(df), ch.order_details(df)).collect())
+    assert got == [("", "d3", "detail_only"), ("1", "d1", "matched"), ("2", "", "order_only"),
+                   ("9", "d2", "detail_only")]
