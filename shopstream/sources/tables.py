@@ -47,10 +47,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     cluster this adds no shuffle.  Change entries are not spread: their rows
     are cheap to decode and costly to move.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) read the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_app_logs(spark: SparkSession, folder: str) -> DataFrame:
