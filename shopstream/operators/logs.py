@@ -1,8 +1,10 @@
 """App log bodies: validation, parsing, stamping and routing.
 
 A body is usable when it is a JSON object whose key ``mid`` is a non-empty JSON
-string.  Bodies are parsed once into a VARIANT, so every field read afterwards
-is a cheap lookup and JSON types (string versus number) stay visible.
+string.  The fields the jobs read are parsed from each body in one pass into a
+struct, with ``mid`` kept as a VARIANT so its JSON type (string versus number)
+stays visible.  Only bodies that are not usable are parsed again, to name the
+reason, and the collector parses to a VARIANT map to keep every JSON type.
 """
 
 from __future__ import annotations
@@ -18,9 +20,6 @@ from shopstream.operators.common import compute_once
 STARTUP = "startup"
 EVENT = "event"
 
-# Text fields of both log kinds, read as text exactly as sent.
-COMMON_FIELDS = ("mid", "uid", "appid", "area", "os", "ch")
-STARTUP_FIELDS = COMMON_FIELDS + ("vs",)
 # Numeric ids of events, written as integer text.
 EVENT_ID_FIELDS = ("pgid", "npgid", "itemid")
 
