@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions import alert_id, is_coupon_abuse, utc_date
+from shopstream.functions import alert_id, utc_date
 
 COUPON = "coupon"
 CLICK_ITEM = "clickItem"

@@ -217,3 +217,11 @@ def test_matching_keeps_lines_without_order_id(spark):
                  for r in sl.match_orders(ch.orders(df), ch.order_details(df)).collect())
     assert got == [("", "d3", "detail_only"), ("1", "d1", "matched"), ("2", "", "order_only"),
                    ("9", "d2", "detail_only")]
+
+
+def test_coupon_abuse_rule(spark):
+    from shopstream.functions import is_coupon_abuse
+
+    df = spark.createDataFrame([(["a", "b", "c"], False), (["a", "b", "c"], True), (["a", "b"], False),
+                                (["a", "b", "c"], None)], "uids array<string>, clicked boolean")
+    assert [r[0] for r in df.select(is_coupon_abuse("uids", "clicked")).collect()] == [True, False, False, True]

@@ -168,3 +168,10 @@ def test_served_tables_answer_like_the_batch_queries(spark, small_folder, scratc
             _rows(dashboard.realtime_hourly_gmv(spark, small_folder, day))
         assert _rows(serving.served_totals(spark, p["dau"], p["first_seen"], p["orders"], day)) == \
             _rows(dashboard.realtime_totals(spark, small_folder, day))
+    day = "2025-11-11"
+    assert serving.served_totals_json(spark, p["dau"], p["first_seen"], p["orders"], day).collect() == \
+        dashboard.realtime_totals_json(spark, small_folder, day).collect()
+    assert serving.served_hourly_json(spark, "dau", p["dau"], day).collect() == \
+        dashboard.hourly_vs_yesterday_json(spark, small_folder, "dau", day).collect()
+    assert serving.served_hourly_json(spark, "order_amount", p["orders"], day).collect() == \
+        dashboard.hourly_vs_yesterday_json(spark, small_folder, "order_amount", day).collect()
