@@ -50,23 +50,44 @@ def event_panes(events: DataFrame, slide_ms: int) -> DataFrame:
     )
 
 
-def _windows_of(panes: DataFrame, k: int) -> DataFrame:
-    """Copy each pane into the ``k`` windows containing it (``wstart`` in panes)."""
-    return panes.withColumn("wstart", F.explode(F.sequence(F.col("pane") - (k - 1), F.col("pane"))))
+def _to_blocks(panes: DataFrame, k: int, blocks: int, *carried) -> DataFrame:
+    """Group panes by device and block of window ends: ``mid, block, ps`` where ``ps``
+    holds each pane's position in the block (``rel``, from ``-k``) and ``carried`` values.
+
+    A pane belongs to the windows ending ``1`` to ``k`` panes after it, which
+    fall in at most two blocks since a block is at least ``k`` panes long.
+    """
+    first_block = F.floor((F.col("pane") + 1) / F.lit(blocks))
+    last_block = F.floor((F.col("pane") + k) / F.lit(blocks))
+    sent = panes.select("mid", "pane", *carried,
+                        F.explode(F.array_distinct(F.array(first_block, last_block))).alias("block"))
+    rel = (F.col("pane") - F.col("block") * F.lit(blocks)).cast("int").alias("rel")
+    return sent.groupBy("mid", "block").agg(F.collect_list(F.struct(rel, *carried)).alias("ps"))
 
 
 def window_activity(panes: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
     """Per device and window holding an event: ``mid, window_start, coupon_accounts,
-    coupon_items, events, clicked``."""
-    k = _panes_per_window(size_ms, slide_ms)
-    win = _windows_of(panes, k).groupBy("mid", "wstart").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("uids")))).cast("bigint").alias("coupon_accounts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("items")))).cast("bigint").alias("coupon_items"),
-        F.sum("n_events").cast("bigint").alias("events"),
-        F.bool_or("clicked").alias("clicked"),
-    )
-    return win.select("mid", (F.col("wstart") * F.lit(slide_ms)).cast("bigint").alias("window_start"),
-                      "coupon_accounts", "coupon_items", "events", "clicked")
+    coupon_items, events, clicked``.
+
+    Windows are evaluated inside (device, block) groups of at most ``B + k``
+    panes (see :func:`_to_blocks`), so each pane is shuffled to two groups
+    rather than copied into each of its ``k`` windows.
+    """
+    k, _, blocks = _block_panes(size_ms, slide_ms)
+    groups = _to_blocks(panes, k, blocks, "uids", "items", "clicked", "n_events")
+    in_window = f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)"
+    windows = groups.select("mid", "block", F.explode(F.expr(
+        f"filter(transform(sequence(0, {blocks - 1}), j -> named_struct("
+        f"'j', j, "
+        f"'accounts', size(array_distinct(flatten(transform({in_window}, p -> p.uids)))), "
+        f"'items', size(array_distinct(flatten(transform({in_window}, p -> p.items)))), "
+        f"'events', aggregate({in_window}, CAST(0 AS BIGINT), (acc, p) -> acc + p.n_events), "
+        f"'clicked', exists({in_window}, p -> p.clicked))), w -> w.events > 0)")).alias("w"))
+    start = (F.col("block") * F.lit(blocks) + F.col("w.j") - F.lit(k)) * F.lit(slide_ms)
+    return windows.select("mid", start.cast("bigint").alias("window_start"),
+                          F.col("w.accounts").cast("bigint").alias("coupon_accounts"),
+                          F.col("w.items").cast("bigint").alias("coupon_items"),
+                          F.col("w.events").alias("events"), F.col("w.clicked").alias("clicked"))
 
 
 def _block_panes(size_ms: int, slide_ms: int) -> tuple[int, int, int]:
@@ -99,14 +120,9 @@ def alert_windows(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_0
     window end, the last alerting end is read off those runs.
     """
     k, pm, blocks = _block_panes(size_ms, slide_ms)
-    panes = event_panes(events, slide_ms).where((F.size("uids") > 0) | F.col("clicked"))
-    first_block = F.floor((F.col("pane") + 1) / F.lit(blocks))
-    last_block = F.floor((F.col("pane") + k) / F.lit(blocks))
-    sent = panes.select(
-        "mid", "pane", F.slice(F.array_sort("uids"), 1, min_accounts).alias("uids"), "clicked",
-        F.explode(F.array_distinct(F.array(first_block, last_block))).alias("block"))
-    groups = sent.groupBy("mid", "block").agg(F.collect_list(F.struct(
-        (F.col("pane") - F.col("block") * F.lit(blocks)).cast("int").alias("rel"), "uids", "clicked")).alias("ps"))
+    panes = event_panes(events, slide_ms).where((F.size("uids") > 0) | F.col("clicked")).select(
+        "mid", "pane", F.slice(F.array_sort("uids"), 1, min_accounts).alias("uids"), "clicked")
+    groups = _to_blocks(panes, k, blocks, "uids", "clicked")
 
     # Panes of the window ending at relative end index ``j``: rel in [j - k, j - 1].
     in_window = f"filter(ps, p -> p.rel >= j - {k} AND p.rel <= j - 1)"
