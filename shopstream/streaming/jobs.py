@@ -125,13 +125,17 @@ def _pane_range(events: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
 
 def coupon_alert_batch(batch: DataFrame, batch_id: int, events_path: str, alerts_path: str,
                        rejects_path: str, size_ms: int, slide_ms: int, min_accounts: int) -> None:
-    """Store one batch of events and recompute the alerts of the device-minutes it touches."""
+    """Store one batch of events and recompute the alerts of the device-minutes it touches.
+
+    A batch without usable events changes no alert; its rejected bodies are still saved.
+    """
+    save_log_rejects(batch, rejects_path)
     spark = batch.sparkSession
     events = lg.event_logs(batch).select("mid", "uid", "evid", "itemid", "received_ts", "seq", "ts",
                                          "log_date").persist()
+    ranges = _pane_range(events, size_ms, slide_ms).persist()
     try:
         sinks.write_batch_partitions(events, events_path, ["log_date"], batch_id)
-        ranges = _pane_range(events, size_ms, slide_ms).persist()
         bounds = ranges.agg(F.min("m_lo"), F.max("m_hi")).collect()[0]
         if bounds[0] is None:
             return
@@ -159,10 +163,9 @@ def coupon_alert_batch(batch: DataFrame, batch_id: int, events_path: str, alerts
             "version", F.lit(batch_id).cast("bigint"))
         sinks.upsert_table(merged, alerts_path, ["id"], [F.col("active").desc()], "alert_date",
                            prefer_batch=True)
-        ranges.unpersist()
     finally:
+        ranges.unpersist()
         events.unpersist()
-    save_log_rejects(batch, rejects_path)
 
 
 def _alert_schema(spark):

@@ -225,3 +225,30 @@ def test_coupon_abuse_rule(spark):
     df = spark.createDataFrame([(["a", "b", "c"], False), (["a", "b", "c"], True), (["a", "b"], False),
                                 (["a", "b", "c"], None)], "uids array<string>, clicked boolean")
     assert [r[0] for r in df.select(is_coupon_abuse("uids", "clicked")).collect()] == [True, False, False, True]
+
+
+def test_new_devices_fill_gaps_and_read_the_day_before(spark):
+    def day(d):
+        return dt.date(2025, 11, d)
+
+    # (date, device): m1 first on the 1st, m2 on the 4th, m3 on the 5th; the 9th has only old devices.
+    pairs = [(day(1), "m1"), (day(4), "m2"), (day(4), "m1"), (day(5), "m3"), (day(9), "m2"), (day(9), "m1")]
+    days = spark.createDataFrame(pairs, "log_date date, mid string")
+    got = {r.log_date.day: (r.new_devices, r.prev_new_devices, r.change_pct)
+           for r in act.new_devices_by_date(days).collect()}
+    assert sorted(got) == list(range(1, 10))
+    assert got[1] == (1, None, None)
+    assert got[2] == (0, 1, -100.0)
+    assert got[3] == (0, 0, None)
+    assert got[4] == (1, 0, None)
+    assert got[5] == (1, 1, 0.0)
+    assert got[6] == (0, 1, -100.0)
+    assert got[9] == (0, 0, None)
+
+
+def test_day_over_day_needs_the_calendar_day_before(spark):
+    daily = spark.createDataFrame([(dt.date(2025, 11, 1), 4), (dt.date(2025, 11, 2), 6), (dt.date(2025, 11, 4), 3)],
+                                  "log_date date, dau long")
+    got = {r.log_date.day: (r.prev_dau, r.change_pct)
+           for r in act.with_previous_day(daily, "log_date", "dau", "prev_dau").collect()}
+    assert got == {1: (None, None), 2: (4, 50.0), 4: (None, None)}

@@ -58,3 +58,21 @@ def test_order_preview_prints_batches(spark, small_folder, scratch_dir):
         query.awaitTermination()
     assert query.exception() is None
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] >= 0
+
+
+def test_alert_batch_without_events_keeps_alerts_and_saves_rejects(spark, scratch_dir):
+    from tests.rows import log, logs_df
+
+    p = jobs.scratch_paths(scratch_dir)
+    # Made-up bodies: three accounts claiming coupons on one device, then a batch of only broken bodies.
+    first = logs_df(spark, [log(1, 0, type="event", mid="m1", uid="a", evid="coupon", itemid=1),
+                            log(2, 1, type="event", mid="m1", uid="b", evid="coupon", itemid=1),
+                            log(3, 2, type="event", mid="m1", uid="c", evid="coupon", itemid=1)])
+    jobs.coupon_alert_batch(first, 0, p["alert_events"], p["alerts"], p["log_rejects"], 5_000, 5_000, 3)
+    before = sorted(r.id for r in jobs.read_alerts(spark, p["alerts"]).collect())
+    assert len(before) == 1
+    broken = spark.createDataFrame([(9, '{"mid":', None, None)], "seq long, value string, received_ts timestamp, "
+                                   "arrival_ts timestamp").withColumn("received_ts", F.current_timestamp())
+    jobs.coupon_alert_batch(broken, 1, p["alert_events"], p["alerts"], p["log_rejects"], 5_000, 5_000, 3)
+    assert sorted(r.id for r in jobs.read_alerts(spark, p["alerts"]).collect()) == before
+    assert [r.seq for r in spark.read.parquet(p["log_rejects"]).collect()] == [9]
