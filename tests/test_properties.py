@@ -138,3 +138,38 @@ def test_alerts_on_a_busy_device(spark):
     got = sorted((r.id, r.mid, tuple(r.uids), tuple(r.item_ids), tuple(r.events), r.ts) for r in got)
     want = _direct_alerts(direct, 300_000, 5_000)
     assert want and got == want
+
+
+def _direct_window_activity(events, size_ms, slide_ms):
+    """Every window holding an event, counted one by one."""
+    out = []
+    for mid in sorted({e["mid"] for e in events}):
+        evs = [e for e in events if e["mid"] == mid]
+        starts = set()
+        for e in evs:
+            starts.update(range((e["ts"] - size_ms) // slide_ms + 1, e["ts"] // slide_ms + 1))
+        for s in starts:
+            inside = [e for e in evs if s * slide_ms <= e["ts"] < s * slide_ms + size_ms]
+            coupons = [e for e in inside if e.get("evid") == "coupon"]
+            out.append((mid, s * slide_ms, len({e["uid"] for e in coupons if e.get("uid")}),
+                        len({e["itemid"] for e in coupons if e.get("itemid") is not None}),
+                        len(inside), any(e.get("evid") == "clickItem" for e in inside)))
+    return sorted(out)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(event_strategy, min_size=1, max_size=30))
+def test_window_activity_matches_direct_count(spark, events):
+    base_ms = int(BASE.timestamp() * 1000)
+    rows, direct = [], []
+    for seq, e in enumerate(events):
+        body = {"type": "event", "mid": e["mid"]}
+        for key in ("uid", "evid", "itemid"):
+            if e[key] is not None:
+                body[key] = e[key]
+        t = at(e["offset"] / 1000)
+        rows.append((seq, json.dumps(body), t, t))
+        direct.append({**e, "seq": seq, "ts": base_ms + e["offset"]})
+    panes = al.event_panes(lg.event_logs(logs_df(spark, rows)), 5_000)
+    got = sorted(tuple(r) for r in al.window_activity(panes, 30_000, 5_000).collect())
+    assert got == _direct_window_activity(direct, 30_000, 5_000)
