@@ -175,3 +175,38 @@ def test_served_tables_answer_like_the_batch_queries(spark, small_folder, scratc
         dashboard.hourly_vs_yesterday_json(spark, small_folder, "dau", day).collect()
     assert serving.served_hourly_json(spark, "order_amount", p["orders"], day).collect() == \
         dashboard.hourly_vs_yesterday_json(spark, small_folder, "order_amount", day).collect()
+
+
+def test_first_order_flags_revised_by_late_earlier_orders(spark, scratch_dir):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from shopstream.operators import changes as ch
+    from shopstream.operators import orders as od
+    from tests.rows import changes_df, entry, order
+
+    rnd = random.Random(11)
+    # Made-up orders of three buyers over three days, delivered in shuffled order.
+    specs = []
+    for i in range(1, 25):
+        user = rnd.choice(["u1", "u2", "u3", None])
+        created = f"2025-11-{rnd.randint(10, 12)} {rnd.randint(0, 23):02d}:{rnd.randint(0, 59):02d}:00"
+        specs.append((str(i), user, created))
+    rnd.shuffle(specs)
+    entries = [entry(seq, "order_info", "INSERT", [order(oid, user, created)], seconds=seq)
+               for seq, (oid, user, created) in enumerate(specs, start=1)]
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    for n, chunk in enumerate([entries[i:i + 6] for i in range(0, len(entries), 6)]):
+        out = os.path.join(scratch_dir, f"chunk{n}")
+        changes_df(spark, chunk).coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.link(os.path.join(out, part), os.path.join(inbox, f"part-{n:04d}.parquet"))
+    p = jobs.scratch_paths(scratch_dir)
+    stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.first_order_stream(stream, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"],
+                                 available_now=True))
+    want = od.order_table(ch.orders(changes_df(spark, entries)))
+    assert _rows(jobs.read_orders(spark, p["orders"])) == _rows(want)
+    assert want.where(F.col("order_flag") == 1).count() == len({u for _, u, _ in specs if u})
