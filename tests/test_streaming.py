@@ -210,3 +210,22 @@ def test_first_order_flags_revised_by_late_earlier_orders(spark, scratch_dir):
     want = od.order_table(ch.orders(changes_df(spark, entries)))
     assert _rows(jobs.read_orders(spark, p["orders"])) == _rows(want)
     assert want.where(F.col("order_flag") == 1).count() == len({u for _, u, _ in specs if u})
+
+
+def test_coupon_alert_stream_resumes_from_checkpoint(spark, small_folder, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    files = _split(os.path.join(small_folder, "app_logs.parquet"), staged, 4)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    p = jobs.scratch_paths(scratch_dir)
+    for path in files[:2]:
+        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    first = read_file_stream(spark, inbox, APP_LOG_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.coupon_alert_stream(first, p["alert_events"], p["alerts"], p["log_rejects"], p["ckpt_alerts"],
+                                  available_now=True))
+    for path in files[2:]:
+        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    second = read_file_stream(spark, inbox, APP_LOG_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.coupon_alert_stream(second, p["alert_events"], p["alerts"], p["log_rejects"], p["ckpt_alerts"],
+                                  available_now=True))
+    assert _rows(jobs.read_alerts(spark, p["alerts"])) == _rows(alerts.coupon_abuse_alerts(spark, small_folder))
