@@ -18,6 +18,7 @@ def _raw(spark, rows):
 
 def test_stamp_replaces_client_ts_and_keeps_json_types(spark):
     t = dt.datetime(2025, 11, 11, 8, 30, 0, 123456, tzinfo=UTC)
+    # Bodies made up for the test; two are deliberately broken.
     rows = [
         (1, '{"type":"startup","mid":"m1","ts":"abc","vs":"1.0"}', t, t),
         (2, '{"mid":"m2","pgid":25,"nested":{"a":[1,2]},"itemid":7}', t, t),  # no type: an event

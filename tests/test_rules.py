@@ -25,6 +25,7 @@ def test_mask_phone(spark):
 
 
 def test_log_validation_and_fields(spark):
+    # Bodies made up for the test; the last two are deliberately not JSON objects.
     rows = [
         log(1, 0, type="startup", mid="m1", uid="", area=" Beijing"),
         log(2, 1, mid="m1", evid="coupon", itemid=25, pgid=3),  # no type: an event
@@ -76,6 +77,7 @@ def test_change_routing(spark):
 
 
 def test_bad_amount_is_rejected_and_batch_continues(spark):
+    # Orders made up for the test, with a deliberately bad amount and time.
     rows = [entry(1, "order_info", "INSERT", [order("1", "u1", "2025-11-11 08:00:00", amount="abc"),
                                              order("2", "u1", "2025-11-11 08:00:00"),
                                              order("3", "u1", "2025-11-11 8:00")])]
