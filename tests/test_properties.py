@@ -173,3 +173,20 @@ def test_window_activity_matches_direct_count(spark, events):
     panes = al.event_panes(lg.event_logs(logs_df(spark, rows)), 5_000)
     got = sorted(tuple(r) for r in al.window_activity(panes, 30_000, 5_000).collect())
     assert got == _direct_window_activity(direct, 30_000, 5_000)
+
+
+def test_pages_cover_all_matches_in_order(spark, medium_folder):
+    from shopstream.plans import sales
+
+    matches = sales.sale_search_page(spark, medium_folder, keyword="", size=100).select("total").collect()
+    total = matches[0]["total"] if matches else 0
+    seen, offset = [], 0
+    while offset < total:
+        page = sales.sale_search_page(spark, medium_folder, keyword="", offset=offset, size=50).collect()
+        assert page and all(r.total == total for r in page)
+        seen += [r.order_detail_id for r in page]
+        offset += 50
+    assert len(seen) == total == len(set(seen)) and seen == sorted(seen)
+    assert sales.sale_search_page(spark, medium_folder, keyword="", offset=total, size=10).count() == 0
+    with pytest.raises(ValueError):
+        sales.sale_search_page(spark, medium_folder, size=30)
