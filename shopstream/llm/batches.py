@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

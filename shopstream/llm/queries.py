@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm import bpe, mixing, quality, token_store, warc
+from shopstream.llm import bpe, chats, decontamination, licences, mixing, near_duplicates, quality, secret_scan, token_store, warc
 from shopstream.llm.batches import read_table
 from shopstream.llm.shared import shared_folder
 
@@ -37,3 +37,29 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     store = shared_folder(spark, "tokens-orc")
     token_store.write_tokens(read_table(spark, folder, "documents"), store)
     return token_store.token_digests(token_store.read_tokens(spark, store))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold passages of the benchmark, and of which items."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that no longer one contains, rendered for training."""
+    return chats.format_chats(read_table(spark, folder, "conversations"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in each document: counts by kind, spans and their hash."""
+    docs = read_table(spark, folder, "documents")
+    return secret_scan.find_secrets(docs, secret_scan.train(docs))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the documents, and which document of each to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))

@@ -54,3 +54,8 @@ def join_hot(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
     """
     wrapped = F.struct(*keys)
     return left.withColumn("_key", wrapped).join(right.withColumn("_key", wrapped).drop(*keys), "_key", how).drop("_key")
+
+
+def broadcast_small(df: DataFrame, rows: int) -> DataFrame:
+    """Offer ``df`` for broadcast if it has at most so many rows; beyond that the join shuffles."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -30,7 +30,7 @@ class Encoder:
     once and remembered, up to ``remembered`` words.
     """
 
-    def __init__(self, path: str, end: int, remembered: int = 300_000):
+    def __init__(self, path: str, end: int, remembered: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end, self.remembered, self.known = Tokenizer.from_file(path), end, remembered, {}
 
