@@ -49,3 +49,14 @@ def per_text(docs: DataFrame, start: Callable[[], Callable[[pa.Array], dict]], c
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"`{key}` {kind}, {columns}")
+
+
+def keep_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], dict]], text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose text ``start()`` computes a true ``kept``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(compute(part.column(text))["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -80,3 +80,13 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     copies = F.col("epochs") + (F.col("fits") | F.coalesce(F.col("row") == F.col("last"), F.lit(False))).cast("bigint")
     return (join_hot(ordered, last, group, "left").withColumn("copies", copies)
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def take_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    Rows that share a ``doc_id`` are all taken as often as the one taken most.
+    """
+    copies = mix(docs, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -94,7 +94,7 @@ def shared_counts(sets: DataFrame) -> np.ndarray:
 
 
 def rare_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different ``component`` that may still share enough.
+    """Pairs ``a, b`` of different ``nearest`` that may still share enough.
 
     With shingles in one order, rarest first, linked sets share one among their first fifth,
     and behind the first shared one enough must be left in both. Any order would find all
@@ -105,23 +105,23 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows = []
-            for doc, component, shingles in zip(batch.column("doc_id").to_numpy(), batch.column("component").to_numpy(), batch.column("shingles")):
+            for doc, nearest, shingles in zip(batch.column("doc_id").to_numpy(), batch.column("nearest").to_numpy(), batch.column("shingles")):
                 s = shingles.values.to_numpy()
                 s = s[np.lexsort((s, counts[s & (COUNTERS - 1)]))][:len(s) - (LEAST * len(s) + 99) // 100 + 1]
-                rows.append((s, np.full(len(s), doc), np.full(len(s), component), np.full(len(s), len(shingles)), len(shingles) - np.arange(len(s))))
+                rows.append((s, np.full(len(s), doc), np.full(len(s), nearest), np.full(len(s), len(shingles)), len(shingles) - np.arange(len(s))))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)], ["shingle", "doc", "component", "size", "left"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rows)], ["shingle", "doc", "nearest", "size", "left"])
 
     def enough(left: Column, one: Column, other: Column) -> Column:
         return (100 + LEAST) * left >= LEAST * (one + other)
 
-    first = cut_lineage(sets.mapInArrow(run, "shingle bigint, doc bigint, component bigint, size bigint, left bigint"))
-    for _ in range(2):  # what has no partner in size or component goes, which may leave others without
-        mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least")).where("low < high")
-        first = join_hot(first, mixed, ["shingle"]).where(enough(F.col("left"), F.col("size"), F.col("least"))).select("shingle", "doc", "component", "size", "left")
+    first = cut_lineage(sets.mapInArrow(run, "shingle bigint, doc bigint, nearest bigint, size bigint, left bigint"))
+    for _ in range(2):  # what has no partner in size or neighbourhood goes, which may leave others without
+        mixed = first.groupBy("shingle").agg(F.min("nearest").alias("low"), F.max("nearest").alias("high"), F.min("size").alias("least")).where("low < high")
+        first = join_hot(first, mixed, ["shingle"]).where(enough(F.col("left"), F.col("size"), F.col("least"))).select("shingle", "doc", "nearest", "size", "left")
     a, b = first.alias("a"), first.alias("b")
     fits = enough(F.least("a.left", "b.left"), F.col("a.size"), F.col("b.size"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & fits)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.nearest") < F.col("b.nearest")) & fits)
     return pairs.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
 
 
@@ -147,12 +147,13 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
 
     sets = full_sets(docs, met.select("doc_id").distinct(), size)
     links = cut_lineage(linked(pairs, sets))
-    groups = connected_components(links)
 
-    # Texts that met others outside their component may have links that no comparison has shown yet.
-    named = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_ends = named.groupBy("low", "high").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    rest = join_hot(named, open_ends, ["low", "high"]).select("doc_id", "component").distinct()
+    # Texts that met others of another neighbourhood may have links that no comparison has shown yet.
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"), F.least("a", "b").alias("low"))
+    lowest = ends.groupBy("doc_id").agg(F.min("low").alias("nearest"))
+    named = met.join(lowest, "doc_id", "left").withColumn("nearest", F.coalesce("nearest", "doc_id"))
+    open_ends = named.groupBy("low", "high").agg(F.min("nearest").alias("one"), F.max("nearest").alias("other")).where("one < other")
+    rest = join_hot(named, open_ends, ["low", "high"]).select("doc_id", "nearest").distinct()
     more = linked(rare_pairs(sets.join(rest, "doc_id")), sets)
     groups = connected_components(links.unionByName(more))
 

@@ -7,6 +7,7 @@ fit. Texts are scored in Arrow batches against fixed thresholds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import per_text
+from shopstream.llm.batches import keep_texts, per_text
 from shopstream.llm.words import ODD, cut, scramble, text_bytes, totals, word_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 BITS = 16
+LEAST = 0.2  # good documents rate far above, bad ones far below
 FAMILIES = 4  # words, word pairs, runs of 3 and of 5 bytes
 COLUMNS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
            "base_failed boolean, quality double, kept boolean")
@@ -177,7 +179,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 800) -> Model | N
     return fit([found["buckets"].iloc[i] for i in order], [found["shares"].iloc[i] for i in order], good[order])
 
 
-def rate_quality(docs: DataFrame, model: Model | None, least: float = 0.2) -> DataFrame:
+def verdicts(model: Model | None, least: float) -> Callable[[pa.Array], dict]:
+    """A function from texts to the columns of ``rate_quality``."""
+    def compute(texts: pa.Array) -> dict:
+        found = rule_measures(texts)
+        failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
+        if model is None:
+            return found | {"base_failed": failed, "quality": pa.nulls(len(texts), pa.float64()), "kept": ~failed}
+        chance = 1 / (1 + np.exp(-(model.slope * scores(texts, model.weights) + model.shift)))
+        return found | {"base_failed": failed, "quality": chance, "kept": ~failed & (chance >= least)}
+
+    return compute
+
+
+def rate_quality(docs: DataFrame, model: Model | None, least: float = LEAST) -> DataFrame:
     """``doc_id``, the rule counts, ``base_failed``, ``quality`` and ``kept`` of every row of ``docs``.
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in runs of five words that
@@ -185,15 +200,9 @@ def rate_quality(docs: DataFrame, model: Model | None, least: float = 0.2) -> Da
     ``kept`` needs at least ``least`` of it and passed rules. Without a model the rules decide
     and ``quality`` is null. A null text has no words, and so fails.
     """
-    def start():
-        def compute(texts: pa.Array) -> dict:
-            found = rule_measures(texts)
-            failed = (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
-            if model is None:
-                return found | {"base_failed": failed, "quality": pa.nulls(len(texts), pa.float64()), "kept": ~failed}
-            chance = 1 / (1 + np.exp(-(model.slope * scores(texts, model.weights) + model.shift)))
-            return found | {"base_failed": failed, "quality": chance, "kept": ~failed & (chance >= least)}
+    return per_text(docs, lambda: verdicts(model, least), COLUMNS)
 
-        return compute
 
-    return per_text(docs, start, COLUMNS)
+def keep_good(docs: DataFrame, model: Model | None, least: float = LEAST) -> DataFrame:
+    """The rows of ``docs`` that ``rate_quality`` keeps, with all their columns."""
+    return keep_texts(docs, lambda: verdicts(model, least))
