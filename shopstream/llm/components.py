@@ -9,7 +9,9 @@ from shopstream.llm.shared import cut_lineage, join_hot
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id, component`` of every document in ``links`` (``a, b``), with the smallest id of its component.
+    """``doc_id, component`` of the documents in ``links`` (``a, b``).
+
+    The smallest id of a component names it, and has no row of its own.
 
     Each round hangs the larger neighbours of every document, then its smaller ones, onto the
     smallest of them (large-star and small-star steps), until only stars are left. A document

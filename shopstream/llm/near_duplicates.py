@@ -67,7 +67,7 @@ def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         return lambda texts: {"shingles": pa.array([s.view(np.int64) for s in shingle_sets(texts, size)], pa.list_(pa.int64()))}
 
     wanted = docs.select("doc_id", "text").join(broadcast_small(ids, 1_000_000), "doc_id")
-    return cut_lineage(per_text(wanted, start, "shingles array<bigint>").dropDuplicates(["doc_id"]))
+    return cut_lineage(per_text(wanted, start, "shingles array<bigint>").repartition("doc_id"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
 
     tables = [F.xxhash64(F.lit(i), F.get("keys", F.lit(a)), F.get("keys", F.lit(b))) for i, (a, b) in enumerate(combinations(range(KEYS), 2))]
     placed = texts.select("doc_id", F.explode(F.array(*tables)).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = cut_lineage(join_hot(placed, shared, ["bucket"]).groupBy("doc_id", "low", "high").agg(F.any_value("bucket").alias("bucket")))
+    shared = cut_lineage(placed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    met = cut_lineage(join_hot(placed, broadcast_small(shared, 1_000_000), ["bucket"]).groupBy("doc_id", "low", "high").agg(F.any_value("bucket").alias("bucket")))
     pairs = met.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
