@@ -10,7 +10,7 @@ def totals_json(totals: DataFrame) -> DataFrame:
     """``pos, id, name, value`` rows → one row ``json``: ``[{id, name, value}, …]`` in ``pos`` order."""
     items = F.sort_array(F.collect_list(F.struct("pos", "id", "name", "value")))
     return totals.agg(F.to_json(F.transform(items, lambda x: F.struct(
-        x["id"].alias("id"), x["name"].alias("name"), x["value"].alias("value")))).alias("json"))
+        x["id"].alias("id"), x["name"].alias("name"), x["value"].alias("value"))), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def hourly_json(hourly: DataFrame) -> DataFrame:

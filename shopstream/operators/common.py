@@ -16,18 +16,6 @@ def compute_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave the
-    join strategy to the planner (sort-merge, or adaptive broadcast at run time).
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    dimensions it is meant for.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def left_join_on_key(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
     """``df`` left-joined to ``dim`` on ``key``, with rows whose key is null kept out of the join.
 

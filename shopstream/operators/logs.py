@@ -32,12 +32,22 @@ LOG_FIELDS = (
 )
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _text(body: Column, key: str) -> Column:
     return F.try_variant_get(body, f"$.{key}", "string")
 
 
 def _is_json_object(value: Column, body: Column) -> Column:
-    return body.isNotNull() & value.rlike(r"^\s*\{")
+    return body.isNotNull() & value.rlike(r"^\s*\{") & _is_one_value(value)
+
+
+def _is_one_value(value: Column) -> Column:
+    """Strict JSON and nothing after it.  Readers of a single value stop at its end; within
+    brackets the whole text must be an array of one."""
+    values = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def _integer_text(text: Column) -> Column:
@@ -70,7 +80,7 @@ def _fields(logs: DataFrame) -> DataFrame:
     mid = F.col("j.mid")
     usable = F.coalesce(
         (F.schema_of_variant(mid) == F.lit("STRING"))
-        & (F.variant_get(mid, "$", "string") != F.lit("")), F.lit(False))
+        & (F.variant_get(mid, "$", "string") != F.lit("")) & _is_one_value(F.col("value")), F.lit(False))
     return parsed.withColumn("usable", usable)
 
 

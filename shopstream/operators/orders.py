@@ -2,10 +2,8 @@
 
 A buyer's first order is the smallest ``(create_time, id)`` among their orders,
 ids compared as text.  It is found with a partial aggregate per buyer and
-joined back, rather than a window per buyer, so a buyer holding a large share
-of orders is combined map-side and the join's skewed side is split by adaptive
-execution.  Orders without a buyer skip the join altogether (flag 0), so a
-mass of null buyers never lands in one task.
+joined back by order id, which is unique: neither a buyer with a large share of
+the orders nor orders without a buyer meet in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 from shopstream.functions import mask_phone
 from shopstream.operators.activity import with_previous_day
 from shopstream.operators.changes import ORDER_FIELDS
-from shopstream.operators.common import broadcast_if_small
 
 ORDER_TABLE_COLUMNS = (*ORDER_FIELDS, "create_date", "create_hour", "order_flag")
 
@@ -38,13 +35,10 @@ def flag_first_orders(orders: DataFrame, buyers: DataFrame | None = None) -> Dat
     """
     if buyers is None:
         buyers = first_orders(orders)
-    keys = buyers.select("user_id", "first_order_id")
-    with_buyer = orders.where(F.col("user_id").isNotNull()).join(keys, "user_id", "left")
-    flagged = with_buyer.withColumn(
-        "order_flag", F.coalesce((F.col("id") == F.col("first_order_id")).cast("int"), F.lit(0))
-    ).drop("first_order_id")
-    no_buyer = orders.where(F.col("user_id").isNull()).withColumn("order_flag", F.lit(0))
-    return flagged.unionByName(no_buyer)
+    first = buyers.select(F.col("user_id").alias("_buyer"), F.col("first_order_id").alias("_first"))
+    flagged = orders.join(first, F.col("id") == F.col("_first"), "left")
+    flag = F.coalesce((F.col("user_id") == F.col("_buyer")).cast("int"), F.lit(0))
+    return flagged.withColumn("order_flag", flag).drop("_buyer", "_first")
 
 
 def mark_new_buyers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -88,13 +82,8 @@ def new_buyer_orders(flagged: DataFrame) -> DataFrame:
     )
 
 
-# Upper bound on rows of the province dimension for broadcasting it.
-PROVINCE_BROADCAST_ROWS = 10_000
-
-
 def name_provinces(amounts: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add ``province_name``: the province whose id equals the order's id text read as an integer."""
-    dim = broadcast_if_small(provinces.select(F.col("province_id").alias("pid"), "province_name"),
-                             PROVINCE_BROADCAST_ROWS)
+    dim = provinces.select(F.col("province_id").alias("pid"), "province_name")
     key = F.col("province_id").try_cast("bigint")
     return amounts.join(dim, key == F.col("pid"), "left").drop("pid")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import percent_change, report_dates
@@ -111,25 +111,31 @@ def hourly_active_vs_yesterday(spark: SparkSession, folder: str, date: str = DEF
                        percent_change("today", "yesterday").alias("change_pct"))
 
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1 %, so the 5 % bound is five sigmas.
-APPROX_RSD = 0.01
+# Sketches of 2^14 registers: exact for small groups, under 1 % off for large ones.
+SKETCH_BITS = 14
+
+
+def estimated_distinct(column: str) -> Column:
+    """Estimated distinct values, from mergeable HyperLogLog sketches; 0 where all are null."""
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
 def approx_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct launching devices per date, from mergeable HLL++ sketches."""
+    """Estimated distinct launching devices per date, from mergeable sketches."""
     startups = lg.startup_logs(read_app_logs(spark, folder))
     return startups.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", APPROX_RSD).cast("double").alias("devices"))
+        estimated_distinct("mid").alias("devices"))
 
 
 def approx_monthly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct devices with any usable log over the whole input."""
     logs = lg.usable_logs(read_app_logs(spark, folder))
-    return logs.agg(F.approx_count_distinct("mid", APPROX_RSD).cast("double").alias("devices"))
+    return logs.agg(estimated_distinct("mid").alias("devices"))
 
 
 def approx_hourly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct devices with any usable log per date and hour."""
     logs = lg.usable_logs(read_app_logs(spark, folder))
     return logs.groupBy("log_date", "log_hour").agg(
-        F.approx_count_distinct("mid", APPROX_RSD).cast("double").alias("devices"))
+        estimated_distinct("mid").alias("devices"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import changes as ch
 from shopstream.operators import orders as od
+from shopstream.plans.activity import estimated_distinct
 from shopstream.sources import read_change_entries, read_provinces
 
 
@@ -85,6 +86,6 @@ def sales_by_province_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per order creation date (HLL++, 1 % relative deviation)."""
+    """Estimated distinct buyers per order creation date (see ``estimated_distinct``)."""
     return _orders(spark, folder).groupBy("create_date").agg(
-        F.approx_count_distinct("user_id", 0.01).cast("double").alias("buyers"))
+        estimated_distinct("user_id").alias("buyers"))

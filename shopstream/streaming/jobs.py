@@ -238,6 +238,8 @@ def first_order_batch(batch: DataFrame, orders_path: str, buyers_path: str, reje
     flag turns to 0.  Stored rows are read only from the partitions touched.
     """
     spark = batch.sparkSession
+    rejects = ch.change_rejects(batch).where(F.col("table_name") == ch.ORDER_TABLE)
+    sinks.upsert_table(rejects, rejects_path, ["seq", "row_index"], [F.col("seq")], "table_name")
     new = ch.orders(batch).persist()
     try:
         order_schema = StructType(new.schema.fields + [StructField("order_flag", IntegerType())])
@@ -291,8 +293,6 @@ def first_order_batch(batch: DataFrame, orders_path: str, buyers_path: str, reje
         sinks.upsert_table(buyer_rows, buyers_path, ["user_id"], [F.lit(0)], "bucket", prefer_batch=True)
     finally:
         new.unpersist()
-    rejects = ch.change_rejects(batch).where(F.col("table_name") == ch.ORDER_TABLE)
-    sinks.upsert_table(rejects, rejects_path, ["seq", "row_index"], [F.col("seq")], "table_name")
 
 
 BUYER_SCHEMA = "user_id string, first_order_id string, first_create_time timestamp, orders bigint, bucket int"
@@ -316,14 +316,16 @@ def read_buyers(spark, buyers_path: str) -> DataFrame:
     return spark.read.parquet(buyers_path).select("user_id", "first_order_id", "first_create_time", "orders")
 
 
-def order_preview_stream(entries: DataFrame, checkpoint: str, rows: int = 20, **start_args) -> StreamingQuery:
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch, fetching one partition at a time."""
+    print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+    for row in batch.toLocalIterator():
+        print(*row, sep=" | ")
+
+
+def order_preview_stream(entries: DataFrame, checkpoint: str, **start_args) -> StreamingQuery:
     """Print each micro-batch of parsed orders to the console."""
-    writer = (_parsed_order_rows(entries).writeStream.queryName("order_batch_preview").format("console")
-              .option("numRows", str(rows)).option("truncate", "false")
-              .option("checkpointLocation", checkpoint))
-    if start_args.get("available_now"):
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start(_parsed_order_rows(entries), print_rows, checkpoint, "order_batch_preview", **start_args)
 
 
 def _parsed_order_rows(entries: DataFrame) -> DataFrame:

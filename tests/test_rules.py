@@ -254,3 +254,28 @@ def test_day_over_day_needs_the_calendar_day_before(spark):
     got = {r.log_date.day: (r.prev_dau, r.change_pct)
            for r in act.with_previous_day(daily, "log_date", "dau", "prev_dau").collect()}
     assert got == {1: (None, None), 2: (4, 50.0), 4: (None, None)}
+
+
+def test_malformed_bodies_are_rejected(spark):
+    from shopstream.operators import logs as lg
+
+    # Deliberately malformed bodies, made up for the test.
+    bodies = ['{"mid":"a"} junk', '{"mid":"a"}{"mid":"b"}', "{'mid':'a'}", '{"mid":"a","ts":NaN}', '{"mid":"a"},{"mid":"b"}', '{"mid":"a"}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq long, value string").selectExpr("*", "timestamp'2025-11-01' received_ts")
+    assert [r.seq for r in lg.usable_logs(rows).collect()] == [5]
+    assert {r.seq: r.reason for r in lg.log_rejects(rows).collect()} == {i: "not_json" for i in range(5)}
+    assert [r.seq for r in lg.stamp_logs(rows).collect()] == [5]
+
+
+def test_amounts_with_a_line_break_are_no_numbers(spark):
+    from shopstream.functions.text import is_integer_text, is_plain_decimal
+
+    rows = spark.createDataFrame([("59.80\n",), ("5\n",), ("5",)], "t string").select(is_plain_decimal("t"), is_integer_text("t"))
+    assert [tuple(r) for r in rows.collect()] == [(False, False), (False, False), (True, True)]
+
+
+def test_totals_without_orders_keep_their_value_key(spark):
+    from shopstream.functions.json import totals_json
+
+    totals = spark.createDataFrame([(1, "gmv", "Amount", None)], "pos int, id string, name string, value double")
+    assert totals_json(totals).first().json == '[{"id":"gmv","name":"Amount","value":null}]'

@@ -54,10 +54,13 @@ def test_order_preview_prints_batches(spark, small_folder, scratch_dir):
     stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        query = jobs.order_preview_stream(stream, os.path.join(scratch_dir, "ckpt"), rows=5, available_now=True)
+        query = jobs.order_preview_stream(stream, os.path.join(scratch_dir, "ckpt"), available_now=True)
         query.awaitTermination()
     assert query.exception() is None
-    assert query.lastProgress is not None and query.lastProgress["numInputRows"] >= 0
+    printed = [line for line in out.getvalue().splitlines() if " | " in line]
+    parsed = jobs._parsed_order_rows(spark.read.schema(CHANGE_ENTRY_SCHEMA).parquet(inbox))
+    assert sorted(line.split(" | ")[0] for line in printed) == sorted(str(r.seq) for r in parsed.collect())
+    assert len(printed) > 20
 
 
 def test_alert_batch_without_events_keeps_alerts_and_saves_rejects(spark, scratch_dir):
