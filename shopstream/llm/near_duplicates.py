@@ -136,14 +136,17 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
     """
     known = cut_lineage(sketches(docs, size))
     texts = cut_lineage(known.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
-                        .agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")))
+                        .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("keys").alias("keys")))
 
     tables = [F.xxhash64(F.lit(i), F.get("keys", F.lit(a)), F.get("keys", F.lit(b))) for i, (a, b) in enumerate(combinations(range(KEYS), 2))]
     placed = texts.select("doc_id", F.explode(F.array(*tables)).alias("bucket"))
-    shared = cut_lineage(placed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
-    met = cut_lineage(join_hot(placed, broadcast_small(shared, 1_000_000), ["bucket"]).groupBy("doc_id", "low", "high").agg(F.any_value("bucket").alias("bucket")))
+    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    met = cut_lineage(join_hot(placed, shared, ["bucket"]).groupBy("doc_id", "low", "high").agg(F.any_value("bucket").alias("bucket")))
     pairs = met.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")), side)
+    pairs = pairs.where(100 * F.least("size_a", "size_b") >= LEAST * F.greatest("size_a", "size_b")).select("a", "b")
 
     sets = full_sets(docs, met.select("doc_id").distinct(), size)
     links = cut_lineage(linked(pairs, sets))
