@@ -190,3 +190,23 @@ def remember_keys(seen: DataFrame, batch: DataFrame, keys: list[str]) -> DataFra
     without rewriting the stored keys.
     """
     return batch.select(*keys).distinct().join(seen.select(*keys), keys, "left_anti")
+
+
+def device_retention(startups: DataFrame) -> DataFrame:
+    """Per date of first launch and later day, the share of its new devices that launch again:
+    ``first_date, day_number, new_devices, active_devices, retention``.
+
+    Every day up to the last one with a startup has a row.
+    """
+    days = startups.groupBy("mid").agg(F.min("log_date").alias("first_date"), F.collect_set("log_date").alias("dates"))
+    counts = (days.select("first_date", F.explode("dates").alias("log_date"))
+              .groupBy("first_date", F.date_diff("log_date", "first_date").alias("day_number")).agg(F.count(F.lit(1)).alias("n")))
+    # One row per date from here on.
+    cohorts = counts.groupBy("first_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_number", "n"))).alias("active"), F.max("day_number").alias("longest"))
+    last = F.max(F.date_add("first_date", F.col("longest"))).over(Window.partitionBy())
+    filled = cohorts.withColumn("last", last).select(
+        "first_date", "active", F.explode(F.sequence(F.lit(0), F.date_diff("last", "first_date"))).alias("day_number"))
+    new, back = F.col("active")[F.lit(0)], F.coalesce(F.col("active")[F.col("day_number")], F.lit(0))
+    return filled.select("first_date", "day_number", new.alias("new_devices"), back.cast("bigint").alias("active_devices"),
+                         (back / new).alias("retention"))

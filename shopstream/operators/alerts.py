@@ -185,3 +185,12 @@ def daily_alert_summary(alerts: DataFrame) -> DataFrame:
                 .groupBy("alert_date").agg(F.count_distinct("uid").alias("accounts")))
     return counts.join(accounts, "alert_date", "left").select(
         "alert_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"))
+
+
+def account_alerts(alerts: DataFrame) -> DataFrame:
+    """Per coupon account, the devices and minutes of the alerts it appears in:
+    ``uid, devices, mids, alerts, alert_minutes``.  More than one device means a shared account."""
+    seen = alerts.select(F.explode("uids").alias("uid"), "mid", F.floor(F.col("ts") / F.lit(60000)).alias("minute"))
+    grouped = seen.groupBy("uid").agg(F.sort_array(F.collect_set("mid")).alias("mids"), F.count(F.lit(1)).alias("alerts"),
+                                      F.sort_array(F.collect_set("minute")).alias("alert_minutes"))
+    return grouped.select("uid", F.size("mids").cast("bigint").alias("devices"), "mids", "alerts", "alert_minutes")

@@ -37,8 +37,8 @@ ORDER_FIELDS = (
     "payment_way", "user_id", "img_url", "total_amount", "expire_time", "delivery_address",
     "create_time", "operate_time", "tracking_no", "parent_order_id", "out_trade_no", "trade_body",
 )
-DETAIL_TEXT_FIELDS = ("id", "order_id", "sku_id", "sku_name", "img_url")
-USER_TEXT_FIELDS = ("id", "login_name", "user_level", "gender")
+DETAIL_FIELDS = ("id", "order_id", "sku_id", "sku_name", "img_url", "order_price", "sku_num")
+USER_FIELDS = ("id", "login_name", "user_level", "birthday", "gender")
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -47,14 +47,14 @@ def row_changes(entries: DataFrame, database: str = SHOP_DB) -> DataFrame:
     """Row-data entries of ``database``, one output row per changed row.
 
     Transaction markers and other databases are dropped before the explode.
-    Output: ``seq, table_name, event_type, row_index, before, after, arrival_ts``.
+    Output: ``seq, table_name, event_type, row_index, before, after, exec_ts, arrival_ts``.
     """
     kept = entries.where((F.col("entry_type") == "ROWDATA") & (F.col("database") == database))
     return kept.select(
-        "seq", "table_name", "event_type", "arrival_ts",
+        "seq", "table_name", "event_type", "exec_ts", "arrival_ts",
         F.posexplode("rows").alias("row_index", "row"),
     ).select("seq", "table_name", "event_type", F.col("row_index").cast("int").alias("row_index"),
-             F.col("row.before").alias("before"), F.col("row.after").alias("after"), "arrival_ts")
+             F.col("row.before").alias("before"), F.col("row.after").alias("after"), "exec_ts", "arrival_ts")
 
 
 def after_image(after: Column | str = "after") -> Column:
@@ -110,12 +110,10 @@ def order_check(m_col: str = "m") -> Column:
             .when(~F.coalesce(time_ok, F.lit(False)), F.lit("create_time")))
 
 
-def order_columns(exclude: tuple[str, ...] = ()) -> list[Column]:
-    """Typed order columns from the map ``m``: text as is, amount decimal, time a UTC timestamp."""
+def order_columns(names: tuple[str, ...] = ORDER_FIELDS) -> list[Column]:
+    """Typed order columns from ``m``: text as is, amount decimal, time a UTC timestamp."""
     cols = []
-    for name in ORDER_FIELDS:
-        if name in exclude:
-            continue
+    for name in names:
         if name == "total_amount":
             cols.append(_field(name).try_cast("decimal(18,2)").alias(name))
         elif name == "create_time":
@@ -143,14 +141,18 @@ def latest_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:
     return best.select(id_col, *[F.col(f"v.{c}").alias(c) for c in ["seq", "row_index", *others]])
 
 
-def orders(entries: DataFrame) -> DataFrame:
+def orders(entries: DataFrame, *columns: str) -> DataFrame:
     """The order table before flags: one parsed order per id (latest version wins),
-    with ``create_date`` and ``create_hour`` from ``create_time`` as written."""
+    with ``create_date`` and ``create_hour`` from ``create_time`` as written.
+
+    Name the ``columns`` a query needs: versions are shuffled whole, and addresses and
+    comments run to kilobytes.  Without names all columns are kept.
+    """
     msgs = table_messages(entries, ORDER_TABLE).where(order_check().isNull())
     typed = msgs.select("seq", "row_index", *order_columns(), "arrival_ts",
                         text_date(_field("create_time")).alias("create_date"),
                         text_hour(_field("create_time")).alias("create_hour"))
-    return latest_per_id(typed)
+    return latest_per_id(typed.select("id", "seq", "row_index", *columns) if columns else typed)
 
 
 # ---------------------------------------------------------------- order lines
@@ -163,11 +165,10 @@ def detail_check(m_col: str = "m") -> Column:
     return F.when(~price_ok, F.lit("order_price")).when(~num_ok, F.lit("sku_num"))
 
 
-def detail_columns(exclude: tuple[str, ...] = ()) -> list[Column]:
-    """Typed order line columns from the map ``m``."""
-    return [*[_field(c).alias(c) for c in DETAIL_TEXT_FIELDS if c not in exclude],
-            _field("order_price").try_cast("decimal(18,2)").alias("order_price"),
-            _field("sku_num").try_cast("int").alias("sku_num")]
+def detail_columns(names: tuple[str, ...] = DETAIL_FIELDS) -> list[Column]:
+    """Typed order line columns from ``m``."""
+    kinds = {"order_price": "decimal(18,2)", "sku_num": "int"}
+    return [_field(c).try_cast(kinds.get(c, "string")).alias(c) for c in names]
 
 
 def parse_order_details(entries: DataFrame) -> DataFrame:
@@ -201,16 +202,15 @@ def change_rejects(entries: DataFrame) -> DataFrame:
                       F.col("m")[F.col("column")].alias("raw_value")).dropDuplicates(["seq", "row_index"])
 
 
-def shop_records(entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders, order lines and user versions of one scan: ``(orders, details, users)``.
+def shop_records(entries: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, order lines and users of one scan: ``(orders, details, users)``.
 
     Valid order and line inserts and user inserts/updates are reduced in one
     aggregate to the latest version per (table, id); each result then selects
     its table.  The selection reads a copy of the table name carried in the
     aggregate value, so it is not pushed below the aggregate and all three
-    share a single scan and shuffle.  ``orders`` and ``details`` equal
-    :func:`orders` and :func:`order_details`; ``users`` holds the latest
-    version per non-null id with the columns of :func:`parse_user_versions`.
+    share a single scan and shuffle.  Each result has ``id``, ``arrival_ts`` and
+    those of ``fields`` that its table has; no other field is shuffled.
     """
     msgs = shop_messages(entries, {ORDER_TABLE: ("INSERT",), DETAIL_TABLE: ("INSERT",),
                                    USER_TABLE: ("INSERT", "UPDATE")})
@@ -218,45 +218,35 @@ def shop_records(entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     valid = (((table == ORDER_TABLE) & order_check().isNull())
              | ((table == DETAIL_TABLE) & detail_check().isNull())
              | ((table == USER_TABLE) & _field("id").isNotNull()))
-    latest = msgs.where(valid).groupBy("table_name", _field("id").alias("id")).agg(
-        F.max_by(F.struct("seq", "row_index", F.col("table_name").alias("kind"), "m", "arrival_ts"),
-                 F.struct("seq", "row_index")).alias("v"))
     # ``id`` is read back from the value rather than the grouping key, so join
     # filters on it stay above the shared aggregate.
-    latest = latest.select(F.col("v.m")["id"].alias("id"), "v.seq", "v.row_index", "v.kind", "v.m",
-                           "v.arrival_ts")
-
-    def pick(name: str) -> DataFrame:
-        return latest.where(F.col("kind") == name)
-
-    orders_df = pick(ORDER_TABLE).select(
-        F.col("id"), "seq", "row_index", *order_columns(exclude=("id",)),
-        "arrival_ts", text_date(_field("create_time")).alias("create_date"),
-        text_hour(_field("create_time")).alias("create_hour"))
-    details_df = pick(DETAIL_TABLE).select(
-        F.col("id"), "seq", "row_index", *detail_columns(exclude=("id",)),
-        "arrival_ts")
-    birthday = _field("birthday")
-    users_df = pick(USER_TABLE).select(
-        "id", F.col("seq").alias("version_seq"), _field("login_name").alias("login_name"),
-        _field("user_level").alias("user_level"),
-        F.when(birthday.rlike(_DATE_TEXT), F.try_to_date(birthday, "yyyy-MM-dd")).alias("birthday"),
-        _field("gender").alias("gender"))
-    return orders_df, details_df, users_df
+    kept = F.struct(*[_field(c).alias(c) for c in ("id", *fields)])
+    latest = msgs.where(valid).groupBy("table_name", _field("id").alias("id")).agg(
+        F.max_by(F.struct(F.col("table_name").alias("kind"), kept.alias("m"), "arrival_ts"),
+                 F.struct("seq", "row_index")).alias("v")).select("v.*")
+
+    def pick(name: str, columns, known: tuple[str, ...]) -> DataFrame:
+        names = tuple(c for c in known if c == "id" or c in fields)
+        return latest.where(F.col("kind") == name).select(*columns(names), "arrival_ts")
+
+    return (pick(ORDER_TABLE, order_columns, ORDER_FIELDS), pick(DETAIL_TABLE, detail_columns, DETAIL_FIELDS),
+            pick(USER_TABLE, user_columns, USER_FIELDS))
 
 
 # ---------------------------------------------------------------- users
 
+def user_columns(names: tuple[str, ...] = USER_FIELDS) -> list[Column]:
+    """Typed user columns from ``m``; a birthday that is not a valid date is null."""
+    birthday = _field("birthday") if "birthday" in names else None
+    return [(F.when(birthday.rlike(_DATE_TEXT), F.try_to_date(birthday, "yyyy-MM-dd")) if c == "birthday"
+             else _field(c)).alias(c) for c in names]
+
+
 def parse_user_versions(entries: DataFrame) -> DataFrame:
     """Every user insert and update as a typed version: ``seq, row_index, id, login_name,
     user_level, birthday, gender, arrival_ts``; a birthday that is not a valid date is null."""
     msgs = table_messages(entries, USER_TABLE, events=("INSERT", "UPDATE"))
-    birthday = _field("birthday")
-    typed = msgs.select(
-        "seq", "row_index", _field("id").alias("id"), _field("login_name").alias("login_name"),
-        _field("user_level").alias("user_level"),
-        F.when(birthday.rlike(_DATE_TEXT), F.try_to_date(birthday, "yyyy-MM-dd")).alias("birthday"),
-        _field("gender").alias("gender"), "arrival_ts")
+    typed = msgs.select("seq", "row_index", *user_columns(), "arrival_ts")
     return typed.dropDuplicates(["seq", "row_index"])
 
 

@@ -14,21 +14,3 @@ def compute_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     JSON parse or map build for every condition that reads it).
     """
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
-
-
-def left_join_on_key(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
-    """``df`` left-joined to ``dim`` on ``key``, with rows whose key is null kept out of the join.
-
-    Null keys never match, but a shuffle would still send all of them to one
-    task; they are unioned back with null dimension columns instead.
-    """
-    dim_key = dim_key or key
-    dim_cols = [c for c in dim.columns if c != dim_key]
-    keyed = df.where(F.col(key).isNotNull())
-    if dim_key == key:
-        joined = keyed.join(dim, key, "left")
-    else:
-        joined = keyed.join(dim, keyed[key] == dim[dim_key], "left").drop(dim[dim_key])
-    unkeyed = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols])
-    return joined.unionByName(unkeyed)

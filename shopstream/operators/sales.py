@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopstream.functions import age_band, age_years, matches_all_terms, utc_date
-from shopstream.operators.common import left_join_on_key
 
 SALE_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
                 "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt")
@@ -22,14 +22,15 @@ PAGE_SIZES = (10, 20, 50, 100)
 
 
 def _order_side(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id",
-                         F.col("arrival_ts").alias("order_arrival_ts"))
+    kept = [c for c in ("order_status", "create_time", "user_id") if c in orders.columns]
+    return orders.select(F.col("id").alias("order_id"), *kept, F.col("arrival_ts").alias("order_arrival_ts"))
 
 
 def _detail_side(details: DataFrame) -> DataFrame:
-    return details.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("d_order_id"),
-                          "sku_id", "sku_name", F.col("order_price").alias("sku_price"), "sku_num",
+    kept = [c for c in ("sku_id", "sku_name", "order_price", "sku_num") if c in details.columns]
+    side = details.select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("d_order_id"), *kept,
                           F.col("arrival_ts").alias("detail_arrival_ts"))
+    return side.withColumnRenamed("order_price", "sku_price")
 
 
 def match_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -83,11 +84,14 @@ def pair_same_batch(orders: DataFrame, details: DataFrame, batch_seconds: int =
 
 def enrich_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Add the buyer's ``user_gender``, ``user_level`` and ``user_age`` (whole 365-day
-    years at the sale date) from the latest user version; lines without a user keep nulls."""
-    dim = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"),
+    years at the sale date) from the latest user version; lines without a user keep nulls.
+
+    Lines without a user are dealt out by their own id, so they don't meet in one task.
+    """
+    dim = users.select(F.col("id").alias("_buyer"), F.col("gender").alias("user_gender"),
                        "user_level", "birthday")
-    joined = left_join_on_key(lines, dim, "user_id")
-    return joined.withColumn("user_age", age_years("birthday", "dt")).drop("birthday")
+    same = (F.coalesce("user_id", "order_detail_id") == F.col("_buyer")) & F.col("user_id").isNotNull()
+    return lines.join(dim, same, "left").withColumn("user_age", age_years("birthday", "dt")).drop("birthday", "_buyer")
 
 
 def search_sales(sales: DataFrame, day, keyword: str = "") -> DataFrame:
@@ -111,10 +115,12 @@ def page_sales(matches: DataFrame, offset: int = 0, size: int = 20) -> DataFrame
 
 
 def shares_by(matches: DataFrame, label) -> DataFrame:
-    """Count and share of matches per ``label`` (a Column aliased with the group name)."""
-    total = matches.agg(F.count(F.lit(1)).cast("double")).scalar()
+    """Count and share of matches per ``label`` (a Column aliased with the group name).
+
+    The total is the sum over the few groups, so the matches are computed once.
+    """
     grouped = matches.groupBy(label).agg(F.count(F.lit(1)).alias("lines"))
-    return grouped.withColumn("share", F.col("lines") / total)
+    return grouped.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy()))
 
 
 def gender_shares(matches: DataFrame) -> DataFrame:
@@ -134,3 +140,26 @@ def user_sku_daily(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum(F.col("sku_price") * F.col("sku_num")).cast("decimal(28,2)").alias("order_amount"),
     )
+
+
+def sku_funnel(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per SKU, the accounts that clicked it, then put it in the cart, then ordered it:
+    ``sku_id, clicked, carted, ordered, buyers, conversion``.
+
+    A cart or an order counts if it is later than the account's first click of the SKU.
+    Both sources are reduced to a row per SKU and account in one aggregate.
+    """
+    none = F.lit(None).cast("timestamp")
+    acts = events.where(F.col("evid").isin("clickItem", "addCart")).select(
+        F.col("itemid").alias("sku_id"), F.col("uid").alias("account"),
+        F.when(F.col("evid") == "clickItem", F.col("received_ts")).alias("click"),
+        F.when(F.col("evid") == "addCart", F.col("received_ts")).alias("cart"), none.alias("bought"))
+    sold = lines.select("sku_id", F.col("user_id").alias("account"), none.alias("click"), none.alias("cart"),
+                        F.col("create_time").alias("bought"))
+    pairs = acts.unionByName(sold).where("sku_id is not null and account is not null").groupBy("sku_id", "account").agg(
+        F.min("click").alias("click"), F.max("cart").alias("cart"), F.max("bought").alias("bought"))
+    steps = pairs.groupBy("sku_id").agg(
+        F.count("click").alias("clicked"), F.count_if(F.col("cart") > F.col("click")).alias("carted"),
+        F.count_if(F.col("bought") > F.col("click")).alias("ordered"), F.count("bought").alias("buyers"))
+    return steps.where("clicked > 0 or buyers > 0").withColumn(
+        "conversion", F.when(F.col("clicked") > 0, F.col("ordered") / F.col("clicked")))

@@ -139,3 +139,8 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     logs = lg.usable_logs(read_app_logs(spark, folder))
     return logs.groupBy("log_date", "log_hour").agg(
         estimated_distinct("mid").alias("devices"))
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date of first launch, the share of new devices that launch again on each later day."""
+    return act.device_retention(lg.startup_logs(read_app_logs(spark, folder)))

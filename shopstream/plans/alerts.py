@@ -37,3 +37,8 @@ def device_window_activity(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, alerts fired and the devices and accounts involved."""
     return al.daily_alert_summary(coupon_abuse_alerts(spark, folder))
+
+
+def alerts_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coupon account, the devices and minutes of the alerts it appears in."""
+    return al.account_alerts(coupon_abuse_alerts(spark, folder))

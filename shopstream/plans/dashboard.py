@@ -36,7 +36,7 @@ def realtime_totals(spark: SparkSession, folder: str, date: str = DEFAULT_DAY) -
     dau = days.agg(F.count(F.when(F.col("log_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
     firsts = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
     new_mid = firsts.agg(F.count(F.when(F.col("first_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
-    orders = ch.orders(read_change_entries(spark, folder))
+    orders = ch.orders(read_change_entries(spark, folder), "create_date", "total_amount")
     amount = orders.where(F.col("create_date") == F.lit(day)).agg(F.sum("total_amount").cast(AMOUNT).alias("value"))
     parts = []
     for (pos, tile_id, name), value in zip(TOTAL_TILES, (dau, new_mid, amount)):
@@ -58,7 +58,7 @@ def realtime_hourly_dau(spark: SparkSession, folder: str, date: str = DEFAULT_DA
 def realtime_hourly_gmv(spark: SparkSession, folder: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Order amount per creation hour of ``date`` and the day before, every hour filled."""
     day, yesterday = report_dates(date)
-    orders = ch.orders(read_change_entries(spark, folder))
+    orders = ch.orders(read_change_entries(spark, folder), "create_date", "create_hour", "total_amount")
     hourly = (orders.where(F.col("create_date").isin(day, yesterday))
               .groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("amount")))
     pair = act.today_vs_yesterday(hourly, day, yesterday, "create_date", "create_hour", "amount", 0)
@@ -83,7 +83,7 @@ def daily_totals_all_days(spark: SparkSession, folder: str) -> DataFrame:
     dau = days.groupBy(F.col("log_date").alias("report_date")).agg(F.count(F.lit(1)).alias("dau"))
     new_mid = (days.groupBy("mid").agg(F.min("log_date").alias("report_date"))
                .groupBy("report_date").agg(F.count(F.lit(1)).alias("new_mid")))
-    orders = ch.orders(read_change_entries(spark, folder))
+    orders = ch.orders(read_change_entries(spark, folder), "create_date", "total_amount")
     amount = orders.groupBy(F.col("create_date").alias("report_date")).agg(
         F.sum("total_amount").cast(AMOUNT).alias("order_amount"))
     joined = dau.join(new_mid, "report_date", "left").join(amount, "report_date", "full_outer")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import changes as ch
+from shopstream.operators import order_history as oh
 from shopstream.operators import orders as od
 from shopstream.plans.activity import estimated_distinct
 from shopstream.sources import read_change_entries, read_provinces
 
 
-def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return ch.orders(read_change_entries(spark, folder))
+def _orders(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return ch.orders(read_change_entries(spark, folder), *columns)
 
 
 def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,39 +54,57 @@ def first_order_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_order_per_buyer(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's first order and order count."""
-    return od.first_orders(_orders(spark, folder))
+    return od.first_orders(_orders(spark, folder, "user_id", "create_time"))
 
 
 def gmv_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     """Order amount per creation date with the percent change on the day before."""
-    return od.gmv_day_over_day(_orders(spark, folder))
+    return od.gmv_day_over_day(_orders(spark, folder, "create_date", "total_amount"))
 
 
 def hourly_gmv_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and amount per creation date and hour."""
-    return od.amount_by(_orders(spark, folder), "create_date", "create_hour")
+    orders = _orders(spark, folder, "create_date", "create_hour", "total_amount")
+    return od.amount_by(orders, "create_date", "create_hour")
 
 
 def new_buyer_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per creation date, first orders versus repeat orders."""
-    return od.new_buyer_orders(od.flag_first_orders(_orders(spark, folder)))
+    orders = _orders(spark, folder, "user_id", "create_time", "create_date", "total_amount")
+    return od.new_buyer_orders(od.flag_first_orders(orders))
 
 
 def sales_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and amount per province, named from the province table."""
-    amounts = od.amount_by(_orders(spark, folder), "province_id")
+    amounts = od.amount_by(_orders(spark, folder, "province_id", "total_amount"), "province_id")
     named = od.name_provinces(amounts, read_provinces(spark, folder))
     return named.select("province_id", "province_name", "orders", "amount")
 
 
 def sales_by_province_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and amount per province and creation date."""
-    amounts = od.amount_by(_orders(spark, folder), "create_date", "province_id")
+    orders = _orders(spark, folder, "create_date", "province_id", "total_amount")
+    amounts = od.amount_by(orders, "create_date", "province_id")
     named = od.name_provinces(amounts, read_provinces(spark, folder))
     return named.select("create_date", "province_id", "province_name", "orders", "amount")
 
 
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers per order creation date (see ``estimated_distinct``)."""
-    return _orders(spark, folder).groupBy("create_date").agg(
+    return _orders(spark, folder, "create_date", "user_id").groupBy("create_date").agg(
         estimated_distinct("user_id").alias("buyers"))
+
+
+def order_table_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's order table as of its last change, updates and deletes applied."""
+    return oh.live_orders(oh.last_changes(read_change_entries(spark, folder)))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which status every order had from when to when."""
+    return oh.status_periods(read_change_entries(spark, folder))
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many orders moved from one status to another."""
+    return oh.status_changes(read_change_entries(spark, folder))

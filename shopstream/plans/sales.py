@@ -8,35 +8,41 @@ from pyspark.sql import functions as F
 from shopstream.functions import parse_day
 from shopstream.operators import changes as ch
 from shopstream.operators import sales as sl
+from shopstream.operators.logs import event_logs
 from shopstream.plans.activity import DEFAULT_DAY
-from shopstream.sources import read_change_entries
+from shopstream.sources import read_app_logs, read_change_entries
 
 DEFAULT_KEYWORD = "ceramic mug"
 # Seconds either side by which an order and its line may arrive apart.
 JOIN_TOLERANCE_SECONDS = 300
 
 
-def _sides(spark: SparkSession, folder: str):
-    """Orders, order lines and users from one scan of the change entries."""
-    return ch.shop_records(read_change_entries(spark, folder))
+ORDER_SIDE = ("order_status", "create_time", "user_id")
+LINE_SIDE = ("order_id", "sku_id", "sku_name", "order_price")
+BUYER_SIDE = ("gender", "user_level", "birthday")
+
+
+def _sides(spark: SparkSession, folder: str, *fields: str):
+    """Orders, order lines and users from one scan of the change entries, with these fields."""
+    return ch.shop_records(read_change_entries(spark, folder), *fields)
 
 
 def order_detail_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer match of orders and order lines by order id, with the match state."""
-    orders, details, _ = _sides(spark, folder)
+    orders, details, _ = _sides(spark, folder, "order_id")
     return sl.match_orders(orders, details)
 
 
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of orders and lines arriving at most 300 s apart, with the buyer's gender, level and age."""
-    orders, details, users = _sides(spark, folder)
+    orders, details, users = _sides(spark, folder, *ORDER_SIDE, *LINE_SIDE, *BUYER_SIDE)
     lines = sl.pair_lines(orders, details, JOIN_TOLERANCE_SECONDS)
     return sl.enrich_users(lines, users).select(*sl.SALE_COLUMNS)
 
 
 def sale_details_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of orders and lines arriving in the same 5-second batch."""
-    orders, details, _ = _sides(spark, folder)
+    orders, details, _ = _sides(spark, folder, *ORDER_SIDE, *LINE_SIDE)
     return sl.pair_same_batch(orders, details, 5).select(*sl.SAME_BATCH_COLUMNS)
 
 
@@ -64,5 +70,11 @@ def sale_age_band_shares(spark: SparkSession, folder: str, date: str = DEFAULT_D
 
 def user_sku_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per buyer, SKU and day: units bought, orders and amount, over all order/line pairs."""
-    orders, details, _ = _sides(spark, folder)
+    orders, details, _ = _sides(spark, folder, "create_time", "user_id", "order_id", "sku_id", "order_price", "sku_num")
     return sl.user_sku_daily(sl.pair_lines(orders, details))
+
+
+def sku_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SKU, how many accounts clicked it, then put it in the cart, then ordered it."""
+    orders, details, _ = _sides(spark, folder, "create_time", "user_id", "order_id", "sku_id")
+    return sl.sku_funnel(event_logs(read_app_logs(spark, folder)), sl.pair_lines(orders, details))

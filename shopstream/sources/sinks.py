@@ -123,10 +123,25 @@ def write_batch_partitions(df: DataFrame, path: str, partition_by: Sequence[str]
      .format(fmt).save(path))
 
 
-def write_topics(df: DataFrame, path: str, batch_id: int) -> None:
-    """Publish messages (a ``topic`` column plus payload) as files, one folder per topic.
+def unpublished(messages: DataFrame, path: str, date_col: str, batch_id: int) -> DataFrame:
+    """The messages whose ``seq`` no earlier batch published under ``path``.
+
+    Copies of a message share its ``date_col``, so only the stored dates of this batch are
+    read.  A replayed batch does not see its own first try.
+    """
+    spark = messages.sparkSession
+    if not path_exists(spark, path):
+        return messages
+    dates = [r[0] for r in messages.select(date_col).distinct().collect()]
+    stored = spark.read.schema(f"seq bigint, {date_col} date, batch_id int").parquet(path)
+    earlier = stored.where(F.col(date_col).isin(dates) & (F.col("batch_id") < batch_id))
+    return messages.join(earlier.select("seq"), "seq", "left_anti").select(*messages.columns)
+
+
+def write_topics(df: DataFrame, path: str, date_col: str, batch_id: int) -> None:
+    """Publish messages (a ``topic`` column plus payload) as files, one folder per topic and date.
 
     With the Kafka connector on the classpath, ``df.write.format("kafka")`` with
     ``topic`` and ``value`` columns publishes the same messages to brokers.
     """
-    write_batch_partitions(df, path, ["topic"], batch_id)
+    write_batch_partitions(df, path, ["topic", date_col], batch_id)

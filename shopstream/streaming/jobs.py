@@ -95,10 +95,12 @@ def read_daily_active(spark, table_path: str) -> DataFrame:
 
 def log_collector_batch(batch: DataFrame, batch_id: int, archive_path: str, topics_path: str,
                         rejects_path: str) -> None:
-    """Stamp, archive and route one batch of received logs."""
-    stamped = lg.once_per_seq(lg.stamp_logs(batch)).persist()
+    """Stamp, archive and route one batch of received logs, each ``seq`` once over all batches."""
+    stamped = lg.once_per_seq(lg.stamp_logs(batch))
+    stamped = sinks.unpublished(stamped, topics_path, "log_date", batch_id).persist()
     sinks.archive_json_lines(stamped, archive_path, "stamped", "log_date", batch_id)
-    sinks.write_topics(stamped.select("topic", "seq", F.col("stamped").alias("value")), topics_path, batch_id)
+    sinks.write_topics(stamped.select("topic", "seq", F.col("stamped").alias("value"), "log_date"),
+                       topics_path, "log_date", batch_id)
     stamped.unpersist()
     rejects = _reject_date(lg.stamp_rejects(batch))
     sinks.upsert_table(rejects, rejects_path, ["seq"], [F.col("seq")], "reject_date")
@@ -191,8 +193,10 @@ def read_alerts(spark, alerts_path: str) -> DataFrame:
 # ---------------------------------------------------------------- changes
 
 def change_capture_batch(batch: DataFrame, batch_id: int, topics_path: str, any_update_to_user: bool) -> None:
-    """Route one batch of change entries into topic messages."""
-    sinks.write_topics(ch.capture_changes(batch, any_update_to_user), topics_path, batch_id)
+    """Route one batch of change entries into topic messages, each ``seq`` once over all batches."""
+    messages = ch.capture_changes(batch, any_update_to_user).withColumn("arrival_date", utc_date("arrival_ts"))
+    sinks.write_topics(sinks.unpublished(messages, topics_path, "arrival_date", batch_id), topics_path,
+                       "arrival_date", batch_id)
 
 
 def change_capture_stream(entries: DataFrame, topics_path: str, checkpoint: str,
