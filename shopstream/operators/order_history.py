@@ -14,7 +14,7 @@ from shopstream.functions import is_plain_decimal, mask_phone, utc_date
 from shopstream.operators.changes import ORDER_FIELDS, ORDER_TABLE, order_columns, row_changes
 
 COMMIT_ORDER = ("exec_ts", "seq", "row_index")
-DELETED = F.col("event_type") == "DELETE"
+DELETED = "event_type = 'DELETE'"
 
 
 def image_value(image: str, name: str) -> Column:
@@ -27,7 +27,7 @@ def order_changes(entries: DataFrame) -> DataFrame:
     columns of the commit order.  Copies of one ``seq`` are kept."""
     rows = row_changes(entries).where(
         (F.col("table_name") == ORDER_TABLE) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
-    rows = rows.withColumn("image", F.when(DELETED, F.col("before")).otherwise(F.col("after")))
+    rows = rows.withColumn("image", F.when(F.expr(DELETED), F.col("before")).otherwise(F.col("after")))
     return rows.select(image_value("image", "id").alias("id"), "event_type", "image", *COMMIT_ORDER).where("id is not null")
 
 
@@ -43,7 +43,7 @@ def last_changes(entries: DataFrame) -> DataFrame:
 
 def live_orders(last: DataFrame) -> DataFrame:
     """The order table: orders whose last change is no delete, phone masked, with ``changed_ts``."""
-    live = last.where(~DELETED).withColumn("consignee_tel", mask_phone("consignee_tel"))
+    live = last.where(~F.expr(DELETED)).withColumn("consignee_tel", mask_phone("consignee_tel"))
     return live.select(*ORDER_FIELDS, F.col("exec_ts").alias("changed_ts"))
 
 
@@ -54,8 +54,8 @@ def status_periods(entries: DataFrame) -> DataFrame:
     Changes that keep the status extend its period; a delete ends it.
     """
     states = order_changes(entries).select(
-        "id", *COMMIT_ORDER, DELETED.alias("deleted"),
-        F.when(~DELETED, image_value("image", "order_status")).alias("order_status")).dropDuplicates(["seq", "row_index"])
+        "id", *COMMIT_ORDER, F.expr(DELETED).alias("deleted"),
+        F.when(~F.expr(DELETED), image_value("image", "order_status")).alias("order_status")).dropDuplicates(["seq", "row_index"])
     in_order = Window.partitionBy("id").orderBy(*COMMIT_ORDER)
     state = F.struct("deleted", "order_status")
     turns = states.withColumn("before", F.lag(state).over(in_order)).where(~F.col("before").eqNullSafe(state))

@@ -22,6 +22,7 @@ from shopstream.operators import activity as act
 from shopstream.operators import alerts as al
 from shopstream.operators import changes as ch
 from shopstream.operators import logs as lg
+from shopstream.operators import order_history as oh
 from shopstream.operators import orders as od
 from shopstream.operators import sales as sl
 from shopstream.session import checkpoint_dir
@@ -340,12 +341,34 @@ def _parsed_order_rows(entries: DataFrame) -> DataFrame:
 def scratch_paths(root: str) -> dict[str, str]:
     """Conventional table and checkpoint folders of the jobs under one root."""
     names = ["dau", "first_seen", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
-             "users", "orders", "buyers", "order_rejects", "sales"]
+             "users", "orders", "buyers", "order_rejects", "sales", "order_table"]
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})
     return paths
 
 
+# ---------------------------------------------------------------- order table
+
+def order_table_batch(batch: DataFrame, table_path: str) -> None:
+    """Merge one batch of order inserts, updates and deletes into the stored order table.
+
+    The last change in commit order wins.  Deleted orders stay as marked rows, so an older
+    change that arrives late does not bring them back.
+    """
+    last = oh.last_changes(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)).cast("int"))
+    sinks.upsert_table(last, table_path, ["id"], [F.col(c).desc() for c in oh.COMMIT_ORDER], "bucket")
+
+
+def order_table_stream(entries: DataFrame, table_path: str, checkpoint: str, **start_args) -> StreamingQuery:
+    """Keep a replica of the shop's order table."""
+    return start(entries, lambda b, i: order_table_batch(b, table_path), checkpoint, "order_table_sync", **start_args)
+
+
+def read_order_table(spark, table_path: str) -> DataFrame:
+    """The orders that are not deleted."""
+    return oh.live_orders(spark.read.parquet(table_path))
+
+
 # ---------------------------------------------------------------- sale lines
 
 def _order_messages(entries: DataFrame) -> DataFrame:

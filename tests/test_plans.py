@@ -84,3 +84,23 @@ def test_each_table_is_read_once(spark, small_folder, module, name):
     executed = plan_text(df).split("== Initial Plan ==")[0]
     scans = executed.split("\n\n")[0].count("Scan parquet")
     assert scans <= (2 if name in TWO_TABLES else 1), f"{name} reads its input {scans} times"
+
+
+@pytest.mark.parametrize("module,name", [
+    ("orders", "hourly_gmv_all_days"), ("orders", "new_buyer_orders_daily"), ("orders", "sales_by_province"),
+    ("dashboard", "realtime_totals"), ("sales", "order_detail_matches"), ("sales", "sale_details")])
+def test_long_order_texts_are_not_shuffled(spark, small_folder, module, name):
+    df = getattr(importlib.import_module(f"shopstream.plans.{module}"), name)(spark, small_folder)
+    exchanges = plan_text(df).split("Exchange\n")[1:]
+    assert exchanges
+    for text in exchanges:
+        shuffled = text.split("\n\n")[0]
+        assert "delivery_address" not in shuffled and "order_comment" not in shuffled
+
+
+def test_shares_join_orders_to_lines_once(spark, small_folder):
+    from shopstream.plans import sales
+
+    df = sales.sale_gender_shares(spark, small_folder)
+    physical = plan_text(df).split("\n\n")[0]
+    assert physical.count("Join") == 2  # lines to orders, then to buyers

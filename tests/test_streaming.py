@@ -11,6 +11,7 @@ from shopstream.plans import activity, alerts, orders
 from shopstream.streaming import jobs
 from shopstream.streaming.sources import APP_LOG_SCHEMA, CHANGE_ENTRY_SCHEMA, read_file_stream
 from tests.compare import normalize_rows
+from tests.rows import changes_df, entry, log, logs_df, order
 
 
 def _split(source: str, folder: str, parts: int) -> list[str]:
@@ -229,3 +230,33 @@ def test_coupon_alert_stream_resumes_from_checkpoint(spark, small_folder, scratc
     _run(jobs.coupon_alert_stream(second, p["alert_events"], p["alerts"], p["log_rejects"], p["ckpt_alerts"],
                                   available_now=True))
     assert _rows(jobs.read_alerts(spark, p["alerts"])) == _rows(alerts.coupon_abuse_alerts(spark, small_folder))
+
+
+def test_copies_in_later_batches_are_published_once(spark, scratch_dir):
+    p = jobs.scratch_paths(scratch_dir)
+    first, second = log(1, 0, mid="a", type="startup"), log(2, 5, mid="b", type="startup")
+    for batch_id, rows in enumerate([[first], [first, second], [first, second]]):
+        jobs.log_collector_batch(logs_df(spark, rows), min(batch_id, 1), p["archive"], p["log_topics"], p["log_rejects"])
+    assert sorted(r.seq for r in spark.read.parquet(p["log_topics"]).collect()) == [1, 2]
+    assert spark.read.text(p["archive"]).count() == 2
+
+    one = entry(1, "order_info", "INSERT", [order("1", "7", "2025-11-11 00:00:00")])
+    two = entry(2, "order_info", "INSERT", [order("2", "7", "2025-11-11 00:00:05")], 5)
+    for batch_id, rows in enumerate([[one], [one, two], [one, two]]):
+        jobs.change_capture_batch(changes_df(spark, rows), min(batch_id, 1), p["change_topics"], False)
+    assert sorted(r.seq for r in spark.read.parquet(p["change_topics"]).collect()) == [1, 2]
+
+
+def test_order_table_stream_equals_batch(spark, small_folder, scratch_dir):
+    from shopstream.plans import orders
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    _split(os.path.join(small_folder, "change_entries.parquet"), inbox, 3)
+    p = jobs.scratch_paths(scratch_dir)
+    stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
+    _run(jobs.order_table_stream(stream, p["order_table"], p["ckpt_order_table"], available_now=True))
+    want = _rows(orders.order_table_sync(spark, small_folder))
+    assert _rows(jobs.read_order_table(spark, p["order_table"])) == want
+    late = spark.read.parquet(os.path.join(inbox, "part-0000.parquet"))
+    jobs.order_table_batch(late, p["order_table"])
+    assert _rows(jobs.read_order_table(spark, p["order_table"])) == want
