@@ -178,13 +178,9 @@ def coupon_alerts(events: DataFrame, size_ms: int = 300_000, slide_ms: int = 5_0
 
 def daily_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per UTC date of alert time: ``alert_date, alerts, devices, accounts``."""
-    dated = alerts.select(utc_date(F.timestamp_millis("ts")).alias("alert_date"), "id", "mid", "uids")
-    counts = dated.groupBy("alert_date").agg(F.count(F.lit(1)).alias("alerts"),
-                                             F.count_distinct("mid").alias("devices"))
-    accounts = (dated.select("alert_date", F.explode("uids").alias("uid"))
-                .groupBy("alert_date").agg(F.count_distinct("uid").alias("accounts")))
-    return counts.join(accounts, "alert_date", "left").select(
-        "alert_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts"))
+    dated = alerts.select(utc_date(F.timestamp_millis("ts")).alias("alert_date"), "id", "mid", F.explode_outer("uids").alias("uid"))
+    return dated.groupBy("alert_date").agg(F.count_distinct("id").alias("alerts"), F.count_distinct("mid").alias("devices"),
+                                           F.count_distinct("uid").alias("accounts"))
 
 
 def account_alerts(alerts: DataFrame) -> DataFrame:

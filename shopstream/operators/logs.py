@@ -76,11 +76,13 @@ def _fields(logs: DataFrame) -> DataFrame:
     """Add ``j``, the body's fields, and ``usable``: the body is a JSON object whose
     ``mid`` is a non-empty JSON string.  Bodies that are not JSON objects (cut off,
     arrays, scalars) parse to null fields."""
-    parsed = compute_once(logs, F.from_json(F.col("value"), LOG_FIELDS), "j")
+    bodies = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{LOG_FIELDS}>", STRICT)
+    parsed = compute_once(logs, bodies, "bodies")
+    parsed = parsed.withColumn("j", F.when(F.size("bodies") == 1, F.get("bodies", F.lit(0)))).drop("bodies")
     mid = F.col("j.mid")
     usable = F.coalesce(
         (F.schema_of_variant(mid) == F.lit("STRING"))
-        & (F.variant_get(mid, "$", "string") != F.lit("")) & _is_one_value(F.col("value")), F.lit(False))
+        & (F.variant_get(mid, "$", "string") != F.lit("")), F.lit(False))
     return parsed.withColumn("usable", usable)
 
 

@@ -30,19 +30,18 @@ TOTAL_TILES = (
 def realtime_totals(spark: SparkSession, folder: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Three rows for ``date``: daily active devices, new devices, order amount."""
     day, _ = report_dates(date)
-    # A device is new on the day if its first startup ever is on it, so later logs
-    # cannot matter: one scan up to the day serves both counts.
-    days = act.device_days(lg.startup_logs(lg.within_days(read_app_logs(spark, folder), None, day)))
-    dau = days.agg(F.count(F.when(F.col("log_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
-    firsts = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
-    new_mid = firsts.agg(F.count(F.when(F.col("first_date") == F.lit(day), 1)).cast(AMOUNT).alias("value"))
+    # Logs end with the day, so a device's last launch tells whether it was active on it,
+    # and its first one whether it is new: one pass over the devices serves both counts.
+    startups = lg.startup_logs(lg.within_days(read_app_logs(spark, folder), None, day))
+    devices = startups.groupBy("mid").agg(F.min("log_date").alias("first"), F.max("log_date").alias("last"))
+    counts = devices.agg(F.count_if(F.col("last") == F.lit(day)).alias("dau"), F.count_if(F.col("first") == F.lit(day)).alias("new_mid"))
     orders = ch.orders(read_change_entries(spark, folder), "create_date", "total_amount")
     amount = orders.where(F.col("create_date") == F.lit(day)).agg(F.sum("total_amount").cast(AMOUNT).alias("value"))
-    parts = []
-    for (pos, tile_id, name), value in zip(TOTAL_TILES, (dau, new_mid, amount)):
-        parts.append(value.select(F.lit(pos).cast("int").alias("pos"), F.lit(tile_id).alias("id"),
-                                  F.lit(name).alias("name"), "value"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    tiles = {tile_id: (F.lit(pos).cast("int").alias("pos"), F.lit(tile_id).alias("id"), F.lit(name).alias("name"))
+             for pos, tile_id, name in TOTAL_TILES}
+    logs = counts.select(F.inline(F.array(*[
+        F.struct(*tiles[c], F.col(c).cast(AMOUNT).alias("value")) for c in ("dau", "new_mid")])))
+    return logs.unionByName(amount.select(*tiles["order_amount"], "value"))
 
 
 def realtime_totals_json(spark: SparkSession, folder: str, date: str = DEFAULT_DAY) -> DataFrame:
@@ -79,14 +78,15 @@ def hourly_vs_yesterday_json(spark: SparkSession, folder: str, metric: str, date
 
 def daily_totals_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard totals for every date with a startup or an order."""
-    days = act.device_days(lg.startup_logs(read_app_logs(spark, folder)))
-    dau = days.groupBy(F.col("log_date").alias("report_date")).agg(F.count(F.lit(1)).alias("dau"))
-    new_mid = (days.groupBy("mid").agg(F.min("log_date").alias("report_date"))
-               .groupBy("report_date").agg(F.count(F.lit(1)).alias("new_mid")))
+    # Each device's dates, at most one per day, with the first of them.
+    devices = lg.startup_logs(read_app_logs(spark, folder)).groupBy("mid").agg(
+        F.min("log_date").alias("first"), F.collect_set("log_date").alias("dates"))
+    active = devices.select("first", F.explode("dates").alias("report_date")).groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("first") == F.col("report_date")).alias("new_mid"))
     orders = ch.orders(read_change_entries(spark, folder), "create_date", "total_amount")
     amount = orders.groupBy(F.col("create_date").alias("report_date")).agg(
         F.sum("total_amount").cast(AMOUNT).alias("order_amount"))
-    joined = dau.join(new_mid, "report_date", "left").join(amount, "report_date", "full_outer")
+    joined = active.join(amount, "report_date", "full_outer")
     return joined.select("report_date",
                          F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
                          F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid"),
