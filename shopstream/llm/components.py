@@ -16,17 +16,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs the larger neighbours of every document, then its smaller ones, onto the
     smallest of them (large-star and small-star steps), until only stars are left. A document
     with very many neighbours is aggregated before it is shuffled, and its links stay spread.
+    Each half of a round is a job of its own, so that its plan stays small.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        links = join_hot(both.where("b > a"), lowest, ["a"]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        links = cut_lineage(join_hot(both.where("b > a"), lowest, ["a"]).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        if are_stars(links):
+            return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
         lowest = links.groupBy("a").agg(F.min("b").alias("low"))
         hung = join_hot(links, lowest, ["a"]).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = cut_lineage(hung.unionByName(lowest.withColumnRenamed("low", "b")).distinct())
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        state = now
+        links = hung.unionByName(lowest.withColumnRenamed("low", "b"))
+
+
+def are_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b``, which is itself no ``a``."""
+    ends = links.select(F.col("a").alias("doc_id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(links.select(F.col("b").alias("doc_id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("doc_id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty()

@@ -118,7 +118,8 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
     first = cut_lineage(sets.mapInArrow(run, "shingle bigint, doc bigint, nearest bigint, size bigint, left bigint"))
     for _ in range(2):  # what has no partner in size or neighbourhood goes, which may leave others without
         mixed = first.groupBy("shingle").agg(F.min("nearest").alias("low"), F.max("nearest").alias("high"), F.min("size").alias("least")).where("low < high")
-        first = join_hot(first, mixed, ["shingle"]).where(enough(F.col("left"), F.col("size"), F.col("least"))).select("shingle", "doc", "nearest", "size", "left")
+        first = cut_lineage(join_hot(first, mixed, ["shingle"]).where(enough(F.col("left"), F.col("size"), F.col("least")))
+                            .select("shingle", "doc", "nearest", "size", "left"))
     a, b = first.alias("a"), first.alias("b")
     fits = enough(F.least("a.left", "b.left"), F.col("a.size"), F.col("b.size"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.nearest") < F.col("b.nearest")) & fits)
@@ -143,7 +144,7 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
     shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     met = cut_lineage(join_hot(placed, shared, ["bucket"]).groupBy("doc_id", "low", "high").agg(F.any_value("bucket").alias("bucket")))
     pairs = met.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}")), side)
     pairs = pairs.where(100 * F.least("size_a", "size_b") >= LEAST * F.greatest("size_a", "size_b")).select("a", "b")
@@ -156,7 +157,7 @@ def near_duplicates(docs: DataFrame, size: int = 4) -> DataFrame:
     lowest = ends.groupBy("doc_id").agg(F.min("low").alias("nearest"))
     named = met.join(lowest, "doc_id", "left").withColumn("nearest", F.coalesce("nearest", "doc_id"))
     open_ends = named.groupBy("low", "high").agg(F.min("nearest").alias("one"), F.max("nearest").alias("other")).where("one < other")
-    rest = join_hot(named, open_ends, ["low", "high"]).select("doc_id", "nearest").distinct()
+    rest = cut_lineage(join_hot(named, open_ends, ["low", "high"]).select("doc_id", "nearest").distinct())
     more = linked(rare_pairs(sets.join(rest, "doc_id")), sets)
     groups = connected_components(links.unionByName(more))
 
