@@ -19,6 +19,8 @@ SALE_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "u
 SAME_BATCH_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
                       "sku_price", "sku_name", "dt")
 PAGE_SIZES = (10, 20, 50, 100)
+PAGE_COLUMNS = ("order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age", "user_level",
+                "sku_price", "sku_name", "dt")
 
 
 def _order_side(orders: DataFrame) -> DataFrame:
@@ -99,19 +101,41 @@ def search_sales(sales: DataFrame, day, keyword: str = "") -> DataFrame:
     return sales.where((F.col("dt") == F.lit(day)) & matches_all_terms("sku_name", keyword))
 
 
+def _page(matches: DataFrame, offset: int, size: int) -> DataFrame:
+    if size not in PAGE_SIZES:
+        raise ValueError(f"page size must be one of {PAGE_SIZES}, got {size}")
+    if offset < 0:
+        raise ValueError("offset must be 0 or more")
+    return matches.orderBy("order_detail_id").offset(offset).limit(size)
+
+
 def page_sales(matches: DataFrame, offset: int = 0, size: int = 20) -> DataFrame:
     """One page of matches ordered by ``order_detail_id``, with ``total``, the count of all matches.
 
     The page is a top-k over the matches; the total is a scalar subquery, so no
     row is joined to every other.
     """
-    if size not in PAGE_SIZES:
-        raise ValueError(f"page size must be one of {PAGE_SIZES}, got {size}")
-    if offset < 0:
-        raise ValueError("offset must be 0 or more")
     total = matches.agg(F.count(F.lit(1)))
-    page = matches.orderBy("order_detail_id").offset(offset).limit(size)
-    return page.withColumn("total", total.scalar())
+    return _page(matches, offset, size).withColumn("total", total.scalar())
+
+
+def sale_page(matches: DataFrame, offset: int = 0, size: int = 20) -> DataFrame:
+    """All the sale page shows, in one row: ``total, age_options, gender_options, detail``.
+
+    The options count the matches of all pages by age band and by gender; ``detail`` holds
+    the lines of one page. Without matches the arrays are empty.
+    """
+    labels = {"age": age_band("user_age"), "gender": F.coalesce("user_gender", F.lit("unknown"))}
+    named = matches.select(F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("name"))
+                                              for kind, name in labels.items()])))
+    counts = named.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("value"))
+
+    def options(kind: str):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("name", "value")))).alias(f"{kind}_options")
+
+    total = F.coalesce(F.sum(F.when(F.col("kind") == "age", F.col("value"))), F.lit(0)).alias("total")
+    detail = _page(matches, offset, size).agg(F.sort_array(F.collect_list(F.struct(*PAGE_COLUMNS))))
+    return counts.agg(total, options("age"), options("gender")).withColumn("detail", detail.scalar())
 
 
 def shares_by(matches: DataFrame, label) -> DataFrame:

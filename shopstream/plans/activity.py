@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.functions import percent_change, report_dates
 from shopstream.operators import activity as act
 from shopstream.operators import logs as lg
+from shopstream.operators import sessions
 from shopstream.sources import read_app_logs
 
 DEFAULT_DAY = "2025-11-11"
@@ -144,3 +145,8 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str) -> DataFrame:
 def device_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per date of first launch, the share of new devices that launch again on each later day."""
     return act.device_retention(lg.startup_logs(read_app_logs(spark, folder)))
+
+
+def app_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage sessions of each device, with duration, pages and clicks."""
+    return sessions.app_sessions(lg.usable_logs(read_app_logs(spark, folder)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shopstream.operators import changes as ch
 from shopstream.operators import sales as sl
 from shopstream.operators.logs import event_logs
 from shopstream.plans.activity import DEFAULT_DAY
+from shopstream.session import checkpoint_dir
 from shopstream.sources import read_app_logs, read_change_entries
 
 DEFAULT_KEYWORD = "ceramic mug"
@@ -56,6 +59,20 @@ def sale_search_page(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
     return sl.page_sales(_matches(spark, folder, date, keyword), offset, size)
 
 
+def sale_page_response(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
+                       keyword: str = "", offset: int = 0, size: int = 20) -> DataFrame:
+    """The sale page of a day: total, age and gender breakdowns, and one page of lines.
+
+    Sale lines are stored by date first; the answer reads one date of that table.
+    """
+    day = parse_day(date)
+    lines = sale_details(spark, folder)
+    table = f"{checkpoint_dir(spark).rstrip('/')}/sale-lines-{uuid.uuid4().hex}"
+    lines.hint("rebalance", "dt").write.partitionBy("dt").parquet(table)
+    stored = spark.read.schema(lines.schema).parquet(table)
+    return sl.sale_page(sl.search_sales(stored, day, keyword), offset, size)
+
+
 def sale_gender_shares(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
                        keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Count and share of a day's keyword-matching sale lines by buyer gender."""
