@@ -2,7 +2,7 @@
 
 A seed looks at eight words in a row and ignores fixed ones among them, so two passages
 still meet where a word was replaced. All seeds of the benchmark are joined with those of
-the documents; around each meeting the aligned words are compared.
+the documents; where they meet, the aligned words are compared over the whole item.
 """
 
 from __future__ import annotations
@@ -36,15 +36,20 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
 
 
 def matched_words(words: Column, hit: Column) -> Column:
-    """How many words of the item's stretch around a hit stand at the same places in ``words``.
+    """The most words of one stretch of the item that stand at the same places in ``words``.
 
-    The stretch lies around the seed, moved to stay inside the item.
+    Item and text are aligned by the hit's ``shift``; a running count over the whole item,
+    from which the word that leaves the stretch is taken again, sees every stretch.
     """
-    size = stretch_size(hit)
-    first = F.greatest(F.lit(0), F.least(hit["item_at"] - (STRETCH - SPAN) // 2, F.size(hit["item"]) - size))
-    shift = hit["at"] - hit["item_at"]
-    pairs = F.transform(F.sequence(first, first + size - 1), lambda i: F.get(hit["item"], i) == F.get(words, i + shift))
-    return F.size(F.filter(pairs, lambda same: same))
+    def same(i: Column) -> Column:
+        return F.coalesce(F.get(hit["item"], i) == F.get(words, i + hit["shift"]), F.lit(False)).cast("int")
+
+    def move(seen: Column, i: Column) -> Column:
+        now = seen["now"] + same(i) - same(i - STRETCH)
+        return F.struct(now.alias("now"), F.greatest(seen["most"], now).alias("most"))
+
+    none = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(hit["item"]) - 1), none, move, lambda seen: seen["most"])
 
 
 def stretch_size(hit: Column) -> Column:
@@ -64,11 +69,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     known = seeds(items, "item_key").withColumnRenamed("at", "item_at")
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", word_hashes(F.col("text")).alias("words"))
 
-    # Of the seeds that meet at one offset of item and document, the first stands for all within a stretch.
+    # All seeds that meet at one offset of item and document lead to the same comparison.
     hits = seeds(texts, "doc_id").join(broadcast_small(known, 1_000_000), "seed")
-    near = [F.col("item_key"), (F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / SPAN)]
-    hits = hits.groupBy("doc_id", *near).agg(F.min("item_at").alias("item_at")).withColumn("at", F.col("item_at") + F.col("shift"))
-    hits = hits.join(broadcast_small(items.withColumnRenamed("words", "item"), 100_000), "item_key").select("doc_id", F.struct("item_id", "item", "item_at", "at").alias("hit"))
+    hits = hits.select("doc_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = hits.join(broadcast_small(items.withColumnRenamed("words", "item"), 100_000), "item_key").select("doc_id", F.struct("item_id", "item", "shift").alias("hit"))
     hits = cut_lineage(hits)
 
     found = texts.join(broadcast_small(hits, 100_000), "doc_id").where(matched_words(F.col("words"), F.col("hit")) >= least * stretch_size(F.col("hit")))

@@ -68,6 +68,21 @@ def test_leaks_survive_replaced_words(spark):
     assert found == {0: [7], 1: [7], 4: [8], 5: [7]}
 
 
+def test_leaks_in_parts_of_long_items_equal_brute_force(spark):
+    draw = random.Random(4)
+    item, texts = prose(draw, 60), []
+    for i in range(200):
+        first = draw.randrange(37)
+        part = item[first:first + 24]
+        for place in draw.sample(range(24), i % 6):
+            part[place] = "other"
+        texts.append(prose(draw, i % 4) + part + prose(draw, i % 3))
+    most = [max(sum(a == b for a, b in zip(item[k:k + 24], t[at:])) for k in range(37) for at in range(len(t) - 23)) for t in texts]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.find_leaks(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), benchmark).collect()
+    assert {r.doc_id: r.matched_words for r in found} == {i: n for i, n in enumerate(most) if n >= 20}
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(prose(draw, draw.randrange(40))), draw.choice(["a", "b", "c", "c", "c", "c", None])) for i in range(600)]
