@@ -112,6 +112,18 @@ def test_mix_reaches_its_targets(spark):
     assert copies == {i: r.copies for i, r in found.items() if r.copies}
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    draw = random.Random(5)
+    rows = [(10 * s + i, " ".join(prose(draw, draw.choice([3, 5, 20, 60, 400]))), f"s{s:02}") for s in range(40) for i in range(10)]
+    source, short, left = {i: s for i, _, s in rows}, {}, collections.defaultdict(list)
+    for r in mixing.mix(documents(spark, rows)).collect():
+        short[source[r.doc_id]] = short.get(source[r.doc_id], r.target) - r.taken
+        if r.copies == int(r.target / r.source_size):
+            left[source[r.doc_id]].append(r.size)
+    # One more document would miss the target by as much or more.
+    assert all(2 * short[s] <= min(sizes) for s, sizes in left.items() if short[s] < sum(sizes))
+
+
 def test_archives_return_what_was_written(spark):
     html = ["<p>é</p>", "same\r\n\r\nWARC/1.1\r\n", "same\r\n\r\nWARC/1.1\r\n", None, "", "last"]
     rows = [(i, None if i == 5 else f"http://example.org/{i} x\n", h) for i, h in enumerate(html)]
