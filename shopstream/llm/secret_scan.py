@@ -86,8 +86,7 @@ def encode(text: str, start: int, end: int) -> np.ndarray:
 def fit(codes: np.ndarray, secret: np.ndarray, recall: float, rounds: int = 60) -> Network:
     """Train on four fifths of the rows and set the threshold on the secrets among the rest.
 
-    The threshold is the highest that still finds the share ``recall`` of them, but never
-    under one half: a candidate more likely harmless than secret is no finding.
+    The threshold is the highest that still finds the share ``recall`` of them.
     """
     draw = np.random.default_rng(0)
     order = draw.permutation(len(codes))
@@ -121,7 +120,7 @@ def fit(codes: np.ndarray, secret: np.ndarray, recall: float, rounds: int = 60)
             model.shift -= float(steps[3])
     known = np.sort(model.chance(codes[held & secret]))
     if len(known):
-        model.threshold = max(0.5, float(known[int((1 - recall) * len(known))]))
+        model.threshold = float(known[int((1 - recall) * len(known))])
     return model
 
 
