@@ -7,7 +7,9 @@ records that refer to it.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 from collections.abc import Iterator
 
@@ -91,7 +93,11 @@ def parse_archive(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], byt
 
 
 def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the archives in ``folder``, with the size and digest of the full payload."""
+    """The records of the archives in ``folder``, with the size and digest of the full payload.
+
+    Both are computed from a stored payload as it is read back; a ``revisit`` record, which
+    stores none, has them in its headers.
+    """
     def number(address: str | None) -> int | None:
         name = (address or "").strip("<>").rpartition(":")[2]
         return int(name) if name not in ("", "none") else None
@@ -102,9 +108,12 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
             for content in batch.column("content"):
                 rows, size = [], 0
                 for head, body in parse_archive(gzip.open(io.BytesIO(content.as_buffer()))):
-                    payload = body.partition(b"\r\n\r\n")[2].decode() if with_payload and head["WARC-Type"] == "response" else None
-                    rows.append((number(head["WARC-Record-ID"]), head["WARC-Target-URI"], int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].partition(":")[2],
-                                 head["WARC-Type"], number(head.get("WARC-Refers-To")), payload))
+                    length, digest, payload = int(head["X-Payload-Length"]), head["WARC-Payload-Digest"].partition(":")[2], None
+                    if head["WARC-Type"] == "response":
+                        stored = body.partition(b"\r\n\r\n")[2]
+                        length, digest = len(stored), base64.b32encode(hashlib.sha1(stored).digest()).decode()
+                        payload = stored.decode(errors="replace") if with_payload else None
+                    rows.append((number(head["WARC-Record-ID"]), head["WARC-Target-URI"], length, digest, head["WARC-Type"], number(head.get("WARC-Refers-To")), payload))
                     size += len(body)
                     if size > 4_000_000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import collections
+import gzip
 import hashlib
 import random
 import zlib
@@ -139,6 +140,17 @@ def test_archives_return_what_was_written(spark):
         assert found[i].payload == ((h or "") if i == original else None)
 
 
+def test_damaged_payloads_show_in_size_and_digest(spark, scratch_dir):
+    # A record made up for the test: its headers promise the payload "whole", of which "hole" is stored.
+    digest = base64.b32encode(hashlib.sha1(b"whole").digest()).decode()
+    body = b"HTTP/1.1 200 OK\r\n\r\nhole"
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Target-URI: x\r\nWARC-Payload-Digest: sha1:{digest}\r\nX-Payload-Length: 5\r\nContent-Length: {len(body)}\r\n\r\n"
+    with gzip.open(f"{scratch_dir}/one.gz", "wb") as file:
+        file.write(head.encode() + body + b"\r\n\r\n")
+    row = warc.read_archive(spark, scratch_dir, with_payload=False).first()
+    assert (row.payload_bytes, row.payload_digest) == (4, base64.b32encode(hashlib.sha1(b"hole").digest()).decode())
+
+
 def test_stored_tokens_keep_order_and_ids(spark):
     rows = [(i, t, None) for i, t in [(5, "five words are in here"), (1, None), (3, "three"), (3, "another three"), (None, "none")]]
     folder = shared_folder(spark, "token-test")
