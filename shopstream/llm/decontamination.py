@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shopstream.llm.shared import broadcast_small, cut_lineage
 
 SPAN = 8
-MASKS = [(0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7), (0, 1, 2, 5, 6)]
+# With up to a fifth of 8 to 24 words replaced, wherever they stand, one of these still meets.
+MASKS = [(1, 3, 4, 5, 6), (0, 1, 2, 6, 7), (0, 3, 4, 6, 7), (0, 1, 2, 3, 4, 5, 7)]
 STRETCH = 24
 
 

@@ -6,6 +6,7 @@ import base64
 import collections
 import gzip
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -69,6 +70,13 @@ def test_leaks_survive_replaced_words(spark):
     assert found == {0: [7], 1: [7], 4: [8], 5: [7]}
 
 
+def test_seeds_meet_whatever_words_are_replaced():
+    for size in range(decontamination.SPAN, decontamination.STRETCH + 1):
+        places = [{at + step for step in mask} for at in range(size - decontamination.SPAN + 1) for mask in decontamination.MASKS]
+        for replaced in itertools.combinations(range(size), size // 5):
+            assert any(seen.isdisjoint(replaced) for seen in places)
+
+
 def test_leaks_in_parts_of_long_items_equal_brute_force(spark):
     draw = random.Random(4)
     item, texts = prose(draw, 60), []
