@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, chats, decontamination, licences, mixing, near_duplicates, quality, secret_scan, token_store, warc
+from shopstream.llm import (bpe, chats, decontamination, licences, mixing, near_duplicates, part_codes, quality, secret_scan,
+                            token_store, tree_bpe, warc, whitening)
 from shopstream.llm.batches import read_table
-from shopstream.llm.shared import shared_folder
+from shopstream.llm.shared import cut_lineage, join_hot, shared_folder
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +67,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents, and which document of each to keep."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def coded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under byte-level BPE, and hashes of its ids and of the decoded bytes."""
+    return tree_bpe.code_texts(read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding and its error, also summed by label, and a hash of the codebooks."""
+    codes, books = part_codes.compress(read_table(spark, folder, "embeddings"))
+    codes = cut_lineage(codes.select("vec_id", F.struct("label").alias("of"), F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"), "error"))
+    sums = codes.groupBy("of").agg(F.sum("error").alias("label_error"))
+    book = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_hot(codes, sums, ["of"]).select("vec_id", "code", "error", "label_error", F.lit(book).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place along the main directions of all, scaled to variance one; a row for each direction."""
+    found, model, error = whitening.whiten(read_table(spark, folder, "embeddings"))
+    shares = F.lit([float(v / model.variance) for v in model.variances]).cast("array<double>")
+    rows = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                       F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))

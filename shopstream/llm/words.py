@@ -6,6 +6,7 @@ handled as one byte buffer, so no step loops over words in Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +64,46 @@ def words(data: np.ndarray, starts: np.ndarray) -> Pieces:
     return cut(data, starts, ~SPACE[data])
 
 
+class WordIds:
+    """Token ids of texts whose pieces are encoded each on its own.
+
+    ``encode`` turns distinct pieces into their ids end to end and the number of each.
+    Pieces are remembered, up to about ``most``, so that a frequent one is encoded once.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int):
+        self.encode, self.most = encode, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def __call__(self, pieces: Pieces, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text starts (and the last ends).
+
+        The id ``last``, if any, closes each text.
+        """
+        distinct = pieces.values.to_pylist()
+        if len(self.known) > self.most:
+            self.forget()
+        fresh = [w for w in distinct if w not in self.known]
+        if fresh:
+            ids, sizes = self.encode(fresh)
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        first, size, ids = self.ends[at], self.ends[at + 1] - self.ends[at], self.ids
+        codes, bounds = pieces.codes, pieces.bounds
+        if last is not None:
+            first, size, ids = np.append(first, len(ids)), np.append(size, 1), np.append(ids, np.int32(last))
+            codes, bounds = np.insert(codes, bounds[1:], len(distinct)), bounds + np.arange(len(bounds))
+        length = size[codes]
+        ends = np.append(0, np.cumsum(length))
+        return ids[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], length)], ends[bounds]
+
+
 def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two bounds."""
     return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds])
