@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +18,63 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopstream.llm.batches import per_text
+from shopstream.llm.bpe import LETTER, OTHER, PreTokenizer
 from shopstream.llm.shared import running_total
-from shopstream.llm.words import text_bytes, words
+from shopstream.llm.words import SPACE, Pieces, WordIds, cut, text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
 
 
+SIGNS = np.isin(np.arange(256), [c for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) not in "'<|>"])
+MARK = "\x01"  # stands between words that are encoded together
+
+
 class Encoder:
-    """Token ids of texts, for a vocabulary that drops white space.
+    """Token ids of texts, for a vocabulary that drops white space and keeps letters and signs apart.
 
-    Then the ids of a text are those of its words in turn, so each distinct word is encoded
-    once and remembered, up to ``remembered`` words.
+    Then the ids of a text are those of its words in turn, and those of a word are those of
+    its letters and signs, so each distinct piece is encoded once and remembered.
     """
 
-    def __init__(self, path: str, end: int, remembered: int = 100_000):
+    def __init__(self, path: str, end: int, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.end, self.remembered, self.known = Tokenizer.from_file(path), end, remembered, {}
+        self.tokenizer, self.end = Tokenizer.from_file(path), end
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.kinds, self.known = PreTokenizer([]), WordIds(self.encode_pieces, remembered)
+        self.kinds.kinds[ord("İ")] = OTHER  # in lower case it ends in a dot of its own, which joins the signs after it
+
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces end to end, and the number of each; a hundred are encoded together."""
+        texts = [p.decode() for p in pieces]
+        if any(MARK in t for t in texts):
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return np.concatenate([np.array(e.ids, np.int32) for e in found]), np.array([len(e) for e in found])
+        joined = [f" {MARK} ".join([*texts[i:i + 100], ""]) for i in range(0, len(texts), 100)]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def cut(self, texts: pa.Array) -> Pieces:
+        """The words of the texts, cut between letters and plain signs.
+
+        Signs of contractions and special tokens stay with their letters, and so do characters
+        outside ASCII that are no letters, since they may combine with what is before them.
+        """
+        data, starts = text_bytes(texts)
+        letters, signs = self.kinds.kinds_of(data) == LETTER, SIGNS[data]
+        between = np.zeros(len(data), bool)
+        between[1:] = letters[1:] & signs[:-1] | signs[1:] & letters[:-1]
+        return cut(data, starts, ~SPACE[data], between)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        found = words(*text_bytes(texts))
-        distinct = found.values.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        fresh = [w for w in distinct if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(fresh, encoded))
-        ids = [self.known[w] for w in distinct]
-        size = np.array([len(i) // 4 for i in ids] + [1], np.int64)
-        flat = np.append(np.frombuffer(b"".join(ids), np.int32), np.int32(self.end))
-        codes = np.insert(found.codes, found.bounds[1:], len(distinct))  # the end id closes each text
-        length = size[codes]
-        ends = np.cumsum(length)
-        places = np.arange(length.sum()) + np.repeat((np.cumsum(size) - size)[codes] - (ends - length), length)
-        bounds = np.append(0, ends)[found.bounds + np.arange(len(found.bounds))]
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat[places]))
+        ids, bounds = self.known(self.cut(texts), self.end)
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str, end: int) -> Encoder:
+    """The encoder of a file, which a Python worker keeps from task to task with all it remembers."""
+    return Encoder(path, end)
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary: str | None = None, end: int = 2) -> None:
@@ -63,7 +87,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str | None = None, en
     ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR.
     """
     def start():
-        encode = Encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), end)
+        encode = encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), end)
         return lambda texts: {"tokens": encode(texts)}
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
