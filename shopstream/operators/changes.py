@@ -202,28 +202,35 @@ def change_rejects(entries: DataFrame) -> DataFrame:
                       F.col("m")[F.col("column")].alias("raw_value")).dropDuplicates(["seq", "row_index"])
 
 
-def shop_records(entries: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders, order lines and users of one scan: ``(orders, details, users)``.
-
-    Valid order and line inserts and user inserts/updates are reduced in one
-    aggregate to the latest version per (table, id); each result then selects
-    its table.  The selection reads a copy of the table name carried in the
-    aggregate value, so it is not pushed below the aggregate and all three
-    share a single scan and shuffle.  Each result has ``id``, ``arrival_ts`` and
-    those of ``fields`` that its table has; no other field is shuffled.
-    """
+RECORD_FIELDS = tuple(dict.fromkeys((*ORDER_FIELDS, *DETAIL_FIELDS, *USER_FIELDS)))
+
+
+def record_versions(entries: DataFrame, *fields: str) -> DataFrame:
+    """Every usable version of orders, order lines and users, from one scan: ``kind`` (the table),
+    ``m`` (``id`` and ``fields`` as text), ``arrival_ts, seq, row_index``."""
     msgs = shop_messages(entries, {ORDER_TABLE: ("INSERT",), DETAIL_TABLE: ("INSERT",),
                                    USER_TABLE: ("INSERT", "UPDATE")})
     table = F.col("table_name")
     valid = (((table == ORDER_TABLE) & order_check().isNull())
              | ((table == DETAIL_TABLE) & detail_check().isNull())
              | ((table == USER_TABLE) & _field("id").isNotNull()))
+    kept = F.struct(*[_field(c).alias(c) for c in dict.fromkeys(("id", *fields))])
+    return msgs.where(valid).select(table.alias("kind"), kept.alias("m"), "arrival_ts", "seq", "row_index")
+
+
+def latest_records(versions: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(orders, details, users)`` of :func:`record_versions`, the newest version of each id.
+
+    One aggregate reduces all three; each result then selects its table.  The selection
+    reads a copy of the table name carried in the aggregate value, so it is not pushed below
+    the aggregate and all three share a single scan and shuffle.  Each result has ``id``,
+    ``arrival_ts`` and those of ``fields`` that its table has; no other field is shuffled.
+    """
     # ``id`` is read back from the value rather than the grouping key, so join
     # filters on it stay above the shared aggregate.
-    kept = F.struct(*[_field(c).alias(c) for c in ("id", *fields)])
-    latest = msgs.where(valid).groupBy("table_name", _field("id").alias("id")).agg(
-        F.max_by(F.struct(F.col("table_name").alias("kind"), kept.alias("m"), "arrival_ts"),
-                 F.struct("seq", "row_index")).alias("v")).select("v.*")
+    kept = F.struct(*[F.col("m")[c].alias(c) for c in dict.fromkeys(("id", *fields))])
+    latest = versions.groupBy("kind", F.col("m")["id"].alias("id")).agg(
+        F.max_by(F.struct("kind", kept.alias("m"), "arrival_ts"), F.struct("seq", "row_index")).alias("v")).select("v.*")
 
     def pick(name: str, columns, known: tuple[str, ...]) -> DataFrame:
         names = tuple(c for c in known if c == "id" or c in fields)
@@ -233,6 +240,11 @@ def shop_records(entries: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame
             pick(USER_TABLE, user_columns, USER_FIELDS))
 
 
+def shop_records(entries: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, order lines and users of one scan of the change entries, the newest version of each id."""
+    return latest_records(record_versions(entries, *fields), *fields)
+
+
 # ---------------------------------------------------------------- users
 
 def user_columns(names: tuple[str, ...] = USER_FIELDS) -> list[Column]:

@@ -43,11 +43,21 @@ def _is_json_object(value: Column, body: Column) -> Column:
     return body.isNotNull() & value.rlike(r"^\s*\{") & _is_one_value(value)
 
 
+def _closing_mark(value: Column) -> Column:
+    """A hash of the body, which no body holds itself.
+
+    Readers of JSON stop where a value ends, so text after it would pass unseen.  The body
+    is therefore read as the first of two elements of an array: only if it is one whole value
+    does this mark come second.
+    """
+    return F.hex(F.xxhash64(value))
+
+
 def _is_one_value(value: Column) -> Column:
-    """Strict JSON and nothing after it.  Readers of a single value stop at its end; within
-    brackets the whole text must be an array of one."""
-    values = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    """Strict JSON and nothing after it."""
+    mark = _closing_mark(value)
+    values = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == mark), F.lit(False))
 
 
 def _integer_text(text: Column) -> Column:
@@ -76,9 +86,11 @@ def _fields(logs: DataFrame) -> DataFrame:
     """Add ``j``, the body's fields, and ``usable``: the body is a JSON object whose
     ``mid`` is a non-empty JSON string.  Bodies that are not JSON objects (cut off,
     arrays, scalars) parse to null fields."""
-    bodies = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{LOG_FIELDS}>", STRICT)
+    mark = _closing_mark(F.col("value"))
+    bodies = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"type":"'), mark, F.lit('"}]')), f"array<{LOG_FIELDS}>", STRICT)
     parsed = compute_once(logs, bodies, "bodies")
-    parsed = parsed.withColumn("j", F.when(F.size("bodies") == 1, F.get("bodies", F.lit(0)))).drop("bodies")
+    whole = (F.size("bodies") == 2) & (F.get("bodies", F.lit(1))["type"] == mark)
+    parsed = parsed.withColumn("j", F.when(whole, F.get("bodies", F.lit(0)))).drop("bodies")
     mid = F.col("j.mid")
     usable = F.coalesce(
         (F.schema_of_variant(mid) == F.lit("STRING"))

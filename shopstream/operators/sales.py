@@ -16,8 +16,17 @@ from shopstream.functions import age_band, age_years, matches_all_terms, utc_dat
 
 SALE_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
                 "user_gender", "user_age", "user_level", "sku_price", "sku_name", "dt")
+SALE_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time timestamp, user_id string, "
+               "sku_id string, user_gender string, user_age int, user_level string, sku_price decimal(18,2), "
+               "sku_name string, dt date")
 SAME_BATCH_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
                       "sku_price", "sku_name", "dt")
+# What a sale line takes from the order, from its line and from the buyer.
+ORDER_SIDE = ("order_status", "create_time", "user_id")
+LINE_SIDE = ("order_id", "sku_id", "sku_name", "order_price")
+BUYER_SIDE = ("gender", "user_level", "birthday")
+# Seconds either side by which an order and its line may arrive apart.
+TOLERANCE_SECONDS = 300
 PAGE_SIZES = (10, 20, 50, 100)
 PAGE_COLUMNS = ("order_detail_id", "order_id", "user_id", "sku_id", "user_gender", "user_age", "user_level",
                 "sku_price", "sku_name", "dt")
@@ -96,6 +105,61 @@ def enrich_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     return lines.join(dim, same, "left").withColumn("user_age", age_years("birthday", "dt")).drop("birthday", "_buyer")
 
 
+def sale_details(orders: DataFrame, details: DataFrame, users: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+    """Sale lines of orders and lines that arrived at most ``tolerance_seconds`` apart, with the buyer."""
+    return enrich_users(pair_lines(orders, details, tolerance_seconds), users).select(*SALE_COLUMNS)
+
+
+def next_arrivals(times: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``after, next_ts``: for each distinct time ``after``, the first arrival later than it, null if there is none.
+
+    Times and arrivals meet minute by minute.  Where a minute has no later arrival, the
+    first one of the next minute that has any is the answer; that needs a row per minute only.
+    """
+    minute = F.floor(F.unix_micros("at") / F.lit(60_000_000))
+    points = (arrivals.select(F.col("arrival_ts").alias("at"), F.lit(True).alias("arrived"))
+              .unionByName(times.select(F.col("after").alias("at"), F.lit(False).alias("arrived"))).distinct().withColumn("minute", minute))
+    arrival = F.when(F.col("arrived"), F.col("at"))
+    # At equal times arrivals come first, so that only later ones follow.
+    later = Window.partitionBy("minute").orderBy("at", F.col("arrived").desc()).rowsBetween(1, Window.unboundedFollowing)
+    minutes = points.groupBy("minute").agg(F.min(arrival).alias("first")).select(
+        "minute", F.min("first").over(Window.orderBy("minute").rowsBetween(1, Window.unboundedFollowing)).alias("beyond"))
+    found = points.withColumn("within", F.min(arrival).over(later)).where(~F.col("arrived"))
+    return found.join(minutes, "minute").select(F.col("at").alias("after"), F.coalesce("within", "beyond").alias("next_ts"))
+
+
+WAIT_COLUMNS = ("order_id", "order_detail_id", "match_state", "order_status", "create_time", "user_id", "sku_id",
+                "sku_price", "sku_name", "dt", "first_arrival_ts", "released_ts", "wait_ms")
+
+
+def match_waits(orders: DataFrame, details: DataFrame, arrivals: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+    """Pairs of orders and lines, orders and lines without a partner, and how long each waited.
+
+    A pair is released when its later side arrives.  A side without a partner is released by
+    the first arrival of anything (``arrivals``, column ``arrival_ts``) more than
+    ``tolerance_seconds`` after its own; until then ``released_ts`` and ``wait_ms`` are null.
+    Rows without an id are left out.
+    """
+    gap = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
+    o, d = _order_side(orders.where("id is not null")), _detail_side(details.where("id is not null"))
+    near = F.col("detail_arrival_ts").between(F.col("order_arrival_ts") - gap, F.col("order_arrival_ts") + gap)
+    # A line has one order at most.  Lines without an order id are dealt out by their own id.
+    lines = d.withColumn("_key", F.coalesce("d_order_id", F.concat(F.lit("line "), "order_detail_id")))
+    sides = lines.join(o, (lines["_key"] == o["order_id"]) & F.col("d_order_id").isNotNull() & near, "left")
+    paired = F.col("order_id").isNotNull()
+    sides = sides.withColumn("match_state", F.when(paired, "matched").otherwise("detail_only"))
+    lone = o.join(sides.where(paired).select(F.col("order_id").alias("_paired")).distinct(), F.col("order_id") == F.col("_paired"), "left_anti")
+    rows = sides.withColumn("order_id", F.coalesce("order_id", "d_order_id")).drop("_key", "d_order_id").unionByName(
+        lone.withColumn("match_state", F.lit("order_only")), allowMissingColumns=True)
+    rows = rows.select("*", utc_date("create_time").alias("dt"), F.least("order_arrival_ts", "detail_arrival_ts").alias("first_arrival_ts"),
+                       F.greatest("order_arrival_ts", "detail_arrival_ts").alias("last_arrival_ts"))
+    pairs, waiting = rows.where("match_state = 'matched'"), rows.where("match_state <> 'matched'").withColumn("after", F.col("first_arrival_ts") + gap)
+    released = waiting.join(next_arrivals(waiting.select("after"), arrivals), "after", "left").withColumn("released_ts", F.col("next_ts"))
+    every = pairs.withColumn("released_ts", F.col("last_arrival_ts")).unionByName(released.drop("after", "next_ts"))
+    wait = F.floor((F.unix_micros("released_ts") - F.unix_micros("first_arrival_ts")) / F.lit(1000)).cast("bigint")
+    return every.withColumn("wait_ms", wait).select(*WAIT_COLUMNS)
+
+
 def search_sales(sales: DataFrame, day, keyword: str = "") -> DataFrame:
     """Sale lines of ``day`` whose ``sku_name`` holds every term of ``keyword``, ignoring case."""
     return sales.where((F.col("dt") == F.lit(day)) & matches_all_terms("sku_name", keyword))

@@ -16,13 +16,6 @@ from shopstream.session import checkpoint_dir
 from shopstream.sources import read_app_logs, read_change_entries
 
 DEFAULT_KEYWORD = "ceramic mug"
-# Seconds either side by which an order and its line may arrive apart.
-JOIN_TOLERANCE_SECONDS = 300
-
-
-ORDER_SIDE = ("order_status", "create_time", "user_id")
-LINE_SIDE = ("order_id", "sku_id", "sku_name", "order_price")
-BUYER_SIDE = ("gender", "user_level", "birthday")
 
 
 def _sides(spark: SparkSession, folder: str, *fields: str):
@@ -38,14 +31,18 @@ def order_detail_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_details(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of orders and lines arriving at most 300 s apart, with the buyer's gender, level and age."""
-    orders, details, users = _sides(spark, folder, *ORDER_SIDE, *LINE_SIDE, *BUYER_SIDE)
-    lines = sl.pair_lines(orders, details, JOIN_TOLERANCE_SECONDS)
-    return sl.enrich_users(lines, users).select(*sl.SALE_COLUMNS)
+    return sl.sale_details(*_sides(spark, folder, *sl.ORDER_SIDE, *sl.LINE_SIDE, *sl.BUYER_SIDE))
+
+
+def sale_details_stream_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of orders and order lines, those left without a partner, and how long each side waited."""
+    orders, details, _ = _sides(spark, folder, *sl.ORDER_SIDE, *sl.LINE_SIDE)
+    return sl.match_waits(orders, details, read_change_entries(spark, folder).select("arrival_ts"))
 
 
 def sale_details_same_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Sale lines of orders and lines arriving in the same 5-second batch."""
-    orders, details, _ = _sides(spark, folder, *ORDER_SIDE, *LINE_SIDE)
+    orders, details, _ = _sides(spark, folder, *sl.ORDER_SIDE, *sl.LINE_SIDE)
     return sl.pair_same_batch(orders, details, 5).select(*sl.SAME_BATCH_COLUMNS)
 
 
@@ -59,18 +56,27 @@ def sale_search_page(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
     return sl.page_sales(_matches(spark, folder, date, keyword), offset, size)
 
 
-def sale_page_response(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
-                       keyword: str = "", offset: int = 0, size: int = 20) -> DataFrame:
+def write_sale_table(lines: DataFrame, path: str) -> None:
+    """Store sale lines by date, for the sale page to read."""
+    lines.hint("rebalance", "dt").write.partitionBy("dt").parquet(path)
+
+
+def stored_sale_page(spark: SparkSession, path: str, date: str = DEFAULT_DAY, keyword: str = "",
+                     offset: int = 0, size: int = 20) -> DataFrame:
     """The sale page of a day: total, age and gender breakdowns, and one page of lines.
 
-    Sale lines are stored by date first; the answer reads one date of that table.
+    Reads one date of the table that :func:`write_sale_table` stored; orders and lines are
+    not joined again.
     """
-    day = parse_day(date)
-    lines = sale_details(spark, folder)
+    return sl.sale_page(sl.search_sales(spark.read.schema(sl.SALE_SCHEMA).parquet(path), parse_day(date), keyword), offset, size)
+
+
+def sale_page_response(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,
+                       keyword: str = "", offset: int = 0, size: int = 20) -> DataFrame:
+    """The sale page of a day, from a table of sale lines that is stored first."""
     table = f"{checkpoint_dir(spark).rstrip('/')}/sale-lines-{uuid.uuid4().hex}"
-    lines.hint("rebalance", "dt").write.partitionBy("dt").parquet(table)
-    stored = spark.read.schema(lines.schema).parquet(table)
-    return sl.sale_page(sl.search_sales(stored, day, keyword), offset, size)
+    write_sale_table(sale_details(spark, folder), table)
+    return stored_sale_page(spark, table, date, keyword, offset, size)
 
 
 def sale_gender_shares(spark: SparkSession, folder: str, date: str = DEFAULT_DAY,

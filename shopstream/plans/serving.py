@@ -1,16 +1,12 @@
 """Dashboard answers from the tables the streaming jobs maintain.
 
-The streaming jobs keep the daily active device table (partitioned by
-``log_date``, one row per device and day) and the order table (partitioned by
-``create_date``, one row per order).  A dashboard request reads only the
-partitions of the report date and the day before, so its cost does not grow
-with history.
+The streaming jobs keep the daily active device table by ``log_date`` and the order
+table by ``create_date``.  A dashboard request reads the report date and the day before;
+of other dates it reads at most the keys, to leave out orders that have moved to another date.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +14,15 @@ from shopstream.functions import report_dates
 from shopstream.functions.json import hourly_json, totals_json
 from shopstream.operators import activity as act
 from shopstream.plans.dashboard import AMOUNT, TOTAL_TILES
+from shopstream.streaming import jobs
 
 DEFAULT_DAY = "2025-11-11"
 
 
-def read_day(spark: SparkSession, path: str, partition_col: str, day: dt.date) -> DataFrame:
-    """One date partition of a served table; the equality on the partition column prunes the rest."""
-    return spark.read.parquet(path).where(F.col(partition_col) == F.lit(day))
-
-
-def _days(spark: SparkSession, path: str, partition_col: str, day: dt.date, yesterday: dt.date) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(partition_col).isin(day, yesterday))
-
-
 def served_hourly_dau(spark: SparkSession, dau_path: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Devices per first-seen hour of ``date`` and the day before, 24 rows, from the DAU table."""
     day, yesterday = report_dates(date)
-    counts = (_days(spark, dau_path, "log_date", day, yesterday)
+    counts = (jobs.read_daily_active(spark, dau_path, [day, yesterday])
               .groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("devices")))
     pair = act.today_vs_yesterday(counts, day, yesterday, "log_date", "log_hour", "devices", 0)
     return pair.select("hour", F.col("today").cast("bigint").alias("today"),
@@ -44,7 +32,7 @@ def served_hourly_dau(spark: SparkSession, dau_path: str, date: str = DEFAULT_DA
 def served_hourly_gmv(spark: SparkSession, orders_path: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Order amount per creation hour of ``date`` and the day before, 24 rows, from the order table."""
     day, yesterday = report_dates(date)
-    sums = (_days(spark, orders_path, "create_date", day, yesterday)
+    sums = (jobs.read_placed_orders(spark, orders_path, [day, yesterday])
             .groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("amount")))
     pair = act.today_vs_yesterday(sums, day, yesterday, "create_date", "create_hour", "amount", 0)
     return pair.select("hour", F.col("today").cast(AMOUNT).alias("today"),
@@ -58,10 +46,10 @@ def served_totals(spark: SparkSession, dau_path: str, first_seen_path: str, orde
     ``first_seen_path`` is a device first-seen table (``mid, first_date, ...``).
     """
     day, _ = report_dates(date)
-    dau = read_day(spark, dau_path, "log_date", day).agg(F.count(F.lit(1)).cast(AMOUNT).alias("value"))
-    new_mid = (spark.read.parquet(first_seen_path).where(F.col("first_date") == F.lit(day))
+    dau = jobs.read_daily_active(spark, dau_path, [day]).agg(F.count(F.lit(1)).cast(AMOUNT).alias("value"))
+    new_mid = (jobs.read_first_seen(spark, first_seen_path, [day])
                .agg(F.count(F.lit(1)).cast(AMOUNT).alias("value")))
-    amount = read_day(spark, orders_path, "create_date", day).agg(
+    amount = jobs.read_placed_orders(spark, orders_path, [day]).agg(
         F.sum("total_amount").cast(AMOUNT).alias("value"))
     parts = [value.select(F.lit(pos).cast("int").alias("pos"), F.lit(tile).alias("id"),
                           F.lit(name).alias("name"), "value")

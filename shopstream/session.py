@@ -43,11 +43,13 @@ def build_session(master: str | None = None, app_name: str = "shopstream",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
-    Only a session without the setting (local runs and tests) gets a fresh
-    temporary folder.
+    Without the setting a local session gets a fresh temporary folder.  On a
+    cluster, whose machines would not find each other's files there, it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="shopstream-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

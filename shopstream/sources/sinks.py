@@ -1,17 +1,7 @@
-"""Sinks: key-merged Parquet tables, alert documents, log archive, topics, console.
-
-Parquet has no row-level upsert, so a merge rewrites the partitions a batch
-touches: the batch's rows are unioned with the stored rows of those
-partitions, one row per key is kept, the result is staged under the table
-folder, and the touched partitions are replaced from the stage (dynamic
-partition overwrite).  Merges keep the smallest or largest row per key by an
-ordering of the caller's choice, so replaying a batch changes nothing.  One
-writer per table is assumed.
-"""
+"""Sinks of the ingest jobs: log archive and topics, each batch in folders of its own."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +21,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _remove_own_stage(spark: SparkSession, stage: str) -> None:
-    fs, hpath = _fs_and_path(spark, stage)
-    fs.delete(hpath, True)
-
-
-def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty DataFrame of ``schema`` if none was written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
 
 
 def keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -49,62 +33,6 @@ def keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_partitions(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[Column],
-                     partition_by: str, drop: DataFrame | None = None, prefer_batch: bool = False) -> None:
-    """Merge ``batch`` into the Parquet table at ``path``, partitioned by ``partition_by``.
-
-    Per key the first row by ``order_by`` among stored and new rows is kept;
-    with ``prefer_batch`` a batch row always replaces a stored one.
-    ``drop`` (rows with the key columns) removes stored rows before the merge;
-    callers keep a row in every touched partition (a tombstone if need be),
-    since a partition left with no rows is not replaced.  Only partitions
-    holding batch rows (or dropped rows) are rewritten.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        touched_df = batch.select(partition_by)
-        if drop is not None:
-            touched_df = touched_df.unionByName(drop.select(partition_by))
-        # Partition values of one micro-batch: a handful of dates.
-        touched = [r[0] for r in touched_df.distinct().collect()]
-        if not touched:
-            return
-        stored = read_if_exists(spark, path, batch.schema).where(F.col(partition_by).isin(touched))
-        if drop is not None:
-            stored = stored.join(drop.select(*keys).distinct(), list(keys), "left_anti")
-        both = stored.withColumn("_stored", F.lit(1)).unionByName(batch.withColumn("_stored", F.lit(0)))
-        ranking = [F.col("_stored")] + list(order_by) if prefer_batch else list(order_by)
-        merged = keep_one(both, keys, ranking).drop("_stored")
-        stage = f"{path}/_stage/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(partition_by).parquet(stage)
-        staged = spark.read.schema(batch.schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(path))
-        _remove_own_stage(spark, stage)
-    finally:
-        batch.unpersist()
-
-
-def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[Column],
-                 partition_by: str, prefer_batch: bool = False) -> None:
-    """Upsert: the same key keeps one row, the first by ``order_by`` (or the batch's row)."""
-    merge_partitions(batch, path, keys, order_by, partition_by, prefer_batch=prefer_batch)
-
-
-def upsert_documents(batch: DataFrame, path: str, id_col: str, partition_by: str,
-                     order_by: Sequence[Column] | None = None, batch_id: int = 0) -> None:
-    """Save documents by id: the same id overwrites, a null id always inserts, an empty batch does nothing.
-
-    A null id gets a key made from the batch id and the row's content, so a
-    replayed batch does not insert it twice.
-    """
-    order_by = order_by or [F.col(id_col).desc()]
-    keyed = batch.withColumn("_doc_key", F.coalesce(
-        F.col(id_col), F.concat(F.lit(f"_batch{batch_id}_"), F.sha2(F.to_json(F.struct(*batch.columns)), 256))))
-    merge_partitions(keyed, path, ["_doc_key"], order_by, partition_by)
-
-
 def archive_json_lines(df: DataFrame, path: str, text_col: str, partition_by: str, batch_id: int) -> None:
     """Keep ``text_col`` as JSON lines under ``path``, one folder per ``partition_by`` value."""
     write_batch_partitions(df.select(F.col(text_col).alias("value"), partition_by), path,

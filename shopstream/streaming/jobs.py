@@ -1,23 +1,23 @@
 """The streaming jobs.
 
 Each stateful job runs ``foreachBatch`` over the same DataFrame operators as
-the batch queries and merges the micro-batch into Parquet tables keyed the way
-the queries are, keeping the first row per key by a total order (time, then
-position).  That makes the result independent of arrival order and batching,
-lets late rows revise earlier answers, and makes a replayed batch a no-op, so
-a restart from the checkpoint neither loses nor repeats rows.
+the batch queries and appends the micro-batch to tables of row versions (see
+``sources.versions``).  Readers keep one version per key by a total order (time,
+then position) and then apply the operators that need more than one key, such as
+first-order flags or the join of orders and their lines.  So the result does not
+depend on arrival order or batching, late rows revise earlier answers, and a
+restart from the checkpoint, which repeats a batch, neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shopstream.functions import mask_phone, utc_date, utc_timestamp_from_text
+from shopstream.functions import utc_date
 from shopstream.operators import activity as act
 from shopstream.operators import alerts as al
 from shopstream.operators import changes as ch
@@ -25,8 +25,8 @@ from shopstream.operators import logs as lg
 from shopstream.operators import order_history as oh
 from shopstream.operators import orders as od
 from shopstream.operators import sales as sl
-from shopstream.session import checkpoint_dir
 from shopstream.sources import sinks
+from shopstream.sources.versions import VersionTable, document_table, save_documents
 
 MICRO_BATCH = "5 seconds"
 
@@ -48,50 +48,61 @@ def start(df: DataFrame, handler, checkpoint: str, name: str, trigger: str | Non
 
 # ---------------------------------------------------------------- app logs
 
-def _reject_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("reject_date", utc_date("received_ts"))
+def save_log_rejects(rejects: DataFrame, rejects_path: str, batch_id: int) -> None:
+    """Quarantine unusable bodies, once per ``seq``."""
+    log_reject_table(rejects_path).append(rejects.withColumn("reject_date", utc_date("received_ts")), batch_id)
 
 
-def save_log_rejects(batch: DataFrame, rejects_path: str) -> None:
-    """Quarantine unusable bodies, once per ``seq``."""
-    rejects = _reject_date(lg.log_rejects(batch))
-    sinks.upsert_table(rejects, rejects_path, ["seq"], [F.col("seq")], "reject_date")
+def log_reject_table(path: str) -> VersionTable:
+    return VersionTable(path, ("seq",), ("seq",), "reject_date")
+
+
+def read_log_rejects(spark, path: str) -> DataFrame:
+    """The quarantined bodies with the reason."""
+    return log_reject_table(path).read(spark, "seq bigint, value string, received_ts timestamp, reason string, reject_date date").drop("reject_date")
+
+
+def daily_active_table(path: str) -> VersionTable:
+    """Launches by date and device, of which the earliest counts."""
+    return VersionTable(path, ("log_date", "mid"), ("received_ts", "seq"), "log_date", earliest=True)
+
 
+def first_seen_table(path: str) -> VersionTable:
+    return VersionTable(path, ("mid",), ("first_ts", "first_seq"), "first_date", earliest=True)
 
-def _dau_order():
-    return [F.col("received_ts"), F.col("seq")]
 
+DAU_SCHEMA = ("mid string, uid string, appid string, area string, os string, ch string, vs string, log_type string, "
+              "log_date date, log_hour string, ts bigint, received_ts timestamp, seq bigint")
+FIRST_SEEN_SCHEMA = "mid string, first_date date, first_ts bigint, first_seq bigint"
 
-def daily_active_batch(batch: DataFrame, table_path: str, rejects_path: str,
+
+def daily_active_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str,
                        first_seen_path: str | None = None) -> None:
-    """Merge one batch of app logs into the daily active device table and, if given,
-    the device first-seen table (earliest launch ever per device)."""
+    """Add one batch of app logs to the daily active device table and, if given,
+    to the device first-seen table (earliest launch ever per device)."""
     startups = lg.startup_logs(batch)
-    rows = act.first_launch(startups, keep_order=True)
-    sinks.upsert_table(rows, table_path, ["log_date", "mid"], _dau_order(), "log_date")
+    daily_active_table(table_path).append(act.first_launch(startups, keep_order=True), batch_id)
     if first_seen_path:
-        first = act.device_first_seen(startups).withColumn(
-            "bucket", F.pmod(F.xxhash64("mid"), F.lit(USER_BUCKETS)).cast("int"))
-        sinks.upsert_table(first, first_seen_path, ["mid"], [F.col("first_ts"), F.col("first_seq")], "bucket")
-    save_log_rejects(batch, rejects_path)
+        first_seen_table(first_seen_path).append(act.device_first_seen(startups), batch_id)
+    save_log_rejects(lg.log_rejects(batch), rejects_path, batch_id)
 
 
 def daily_active_stream(logs: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
                         first_seen_path: str | None = None, **start_args) -> StreamingQuery:
     """Stream app logs into the daily active device table (one row per date and device)
     and optionally the device first-seen table."""
-    return start(logs, lambda b, i: daily_active_batch(b, table_path, rejects_path, first_seen_path),
+    return start(logs, lambda b, i: daily_active_batch(b, i, table_path, rejects_path, first_seen_path),
                  checkpoint, "daily_active_devices", **start_args)
 
 
-def read_first_seen(spark, path: str) -> DataFrame:
-    """The device first-seen table with its served columns."""
-    return spark.read.parquet(path).select("mid", "first_date", "first_ts", "first_seq")
+def read_first_seen(spark, path: str, days: list | None = None) -> DataFrame:
+    """Each device's earliest launch, or the devices first seen on ``days`` alone."""
+    return first_seen_table(path).read(spark, FIRST_SEEN_SCHEMA, days).select("mid", "first_date", "first_ts", "first_seq")
 
 
-def read_daily_active(spark, table_path: str) -> DataFrame:
-    """The daily active device table with its served columns."""
-    return spark.read.parquet(table_path).select(*act.DAU_COLUMNS)
+def read_daily_active(spark, table_path: str, days: list | None = None) -> DataFrame:
+    """The daily active device table with its served columns, of all days or of ``days`` alone."""
+    return daily_active_table(table_path).read(spark, DAU_SCHEMA, days).select(*act.DAU_COLUMNS)
 
 
 def log_collector_batch(batch: DataFrame, batch_id: int, archive_path: str, topics_path: str,
@@ -103,8 +114,7 @@ def log_collector_batch(batch: DataFrame, batch_id: int, archive_path: str, topi
     sinks.write_topics(stamped.select("topic", "seq", F.col("stamped").alias("value"), "log_date"),
                        topics_path, "log_date", batch_id)
     stamped.unpersist()
-    rejects = _reject_date(lg.stamp_rejects(batch))
-    sinks.upsert_table(rejects, rejects_path, ["seq"], [F.col("seq")], "reject_date")
+    save_log_rejects(lg.stamp_rejects(batch), rejects_path, batch_id)
 
 
 def log_collector_stream(logs: DataFrame, archive_path: str, topics_path: str, rejects_path: str,
@@ -116,64 +126,62 @@ def log_collector_stream(logs: DataFrame, archive_path: str, topics_path: str, r
 
 # ---------------------------------------------------------------- alerts
 
-def _pane_range(events: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """Per device in the batch, the epoch minutes of window ends its new events can change."""
-    k = size_ms // slide_ms
+ALERT_SCHEMA = ("id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
+                "ts bigint, active boolean, alert_date date")
+
+
+def _minute(ts_ms: Column) -> Column:
+    return F.floor(ts_ms / F.lit(60_000))
+
+
+def _dates(minutes: DataFrame) -> list:
+    """The UTC dates of ``minute`` values: those of one micro-batch, a handful."""
+    return [r[0] for r in minutes.select(utc_date(F.timestamp_millis(F.col("minute") * 60_000))).distinct().collect()]
+
+
+def touched_minutes(events: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """``mid, minute``: the minutes of window ends that these events can change."""
     pane = F.floor(F.col("ts") / F.lit(slide_ms))
-    spans = events.groupBy("mid").agg(F.min(pane).alias("p_lo"), F.max(pane).alias("p_hi"))
-    return spans.select("mid",
-                        F.floor((F.col("p_lo") + 1) * F.lit(slide_ms) / F.lit(60000)).alias("m_lo"),
-                        F.floor((F.col("p_hi") + k) * F.lit(slide_ms) / F.lit(60000)).alias("m_hi"))
+    ends = [_minute((pane + k) * F.lit(slide_ms)) for k in (1, size_ms // slide_ms)]
+    return events.select("mid", F.explode(F.sequence(*ends)).alias("minute")).distinct()
 
 
 def coupon_alert_batch(batch: DataFrame, batch_id: int, events_path: str, alerts_path: str,
                        rejects_path: str, size_ms: int, slide_ms: int, min_accounts: int) -> None:
-    """Store one batch of events and recompute the alerts of the device-minutes it touches.
+    """Store one batch of events and decide the alerts of the device-minutes it touches anew.
 
-    A batch without usable events changes no alert; its rejected bodies are still saved.
+    Only events within a window's length of such a minute are read again, so a late event
+    costs that much however late it is.  A batch without usable events changes no alert; its
+    rejected bodies are still saved.
     """
-    save_log_rejects(batch, rejects_path)
+    save_log_rejects(lg.log_rejects(batch), rejects_path, batch_id)
     spark = batch.sparkSession
     events = lg.event_logs(batch).select("mid", "uid", "evid", "itemid", "received_ts", "seq", "ts",
                                          "log_date").persist()
-    ranges = _pane_range(events, size_ms, slide_ms).persist()
+    touched = touched_minutes(events, size_ms, slide_ms).persist()
     try:
         sinks.write_batch_partitions(events, events_path, ["log_date"], batch_id)
-        bounds = ranges.agg(F.min("m_lo"), F.max("m_hi")).collect()[0]
-        if bounds[0] is None:
+        alert_dates = _dates(touched)
+        if not alert_dates:
             return
-        lo_ms, hi_ms = int(bounds[0]) * 60000 - size_ms, (int(bounds[1]) + 1) * 60000
-        lo_day = utc_date(F.timestamp_millis(F.lit(lo_ms)))
-        hi_day = utc_date(F.timestamp_millis(F.lit(hi_ms)))
-        stored = (spark.read.parquet(events_path)
-                  .where(F.col("log_date").between(lo_day, hi_day))
-                  .join(ranges, "mid")
-                  .where((F.col("ts") >= F.col("m_lo") * 60000 - size_ms) & (F.col("ts") < (F.col("m_hi") + 1) * 60000))
+        needed = touched.select("mid", F.explode(F.sequence(F.col("minute") - F.lit(-(-size_ms // 60_000)), "minute")).alias("minute")).distinct()
+        stored = (spark.read.parquet(events_path).where(F.col("log_date").isin(_dates(needed)))
+                  .withColumn("minute", _minute(F.col("ts"))).join(needed, ["mid", "minute"], "left_semi")
                   .select("mid", "uid", "evid", "itemid", "received_ts", "seq", "ts"))
-        fresh = al.coupon_alerts(stored, size_ms, slide_ms, min_accounts)
-        minute = F.floor(F.col("ts") / F.lit(60000))
-        fresh = (fresh.join(ranges, "mid").where(minute.between(F.col("m_lo"), F.col("m_hi")))
-                 .drop("m_lo", "m_hi"))
-        docs = fresh.select("*", F.lit(True).alias("active"))
-        # Stored alerts of the recomputed minutes that no longer hold become tombstones.
-        old = sinks.read_if_exists(spark, alerts_path, _alert_schema(spark))
-        old = old.where(F.col("alert_date").between(lo_day, hi_day))
-        old = (old.join(ranges, "mid").where(minute.between(F.col("m_lo"), F.col("m_hi")))
-               .drop("m_lo", "m_hi").where(F.col("active")))
-        retracted = old.join(docs.select("id"), "id", "left_anti").withColumn("active", F.lit(False))
-        merged = docs.unionByName(retracted.select(*docs.columns))
-        merged = merged.withColumn("alert_date", utc_date(F.timestamp_millis("ts"))).withColumn(
-            "version", F.lit(batch_id).cast("bigint"))
-        sinks.upsert_table(merged, alerts_path, ["id"], [F.col("active").desc()], "alert_date",
-                           prefer_batch=True)
-    finally:
-        ranges.unpersist()
-        events.unpersist()
 
+        def of_touched(alerts: DataFrame) -> DataFrame:
+            return alerts.withColumn("minute", _minute(F.col("ts"))).join(touched, ["mid", "minute"], "left_semi").drop("minute")
 
-def _alert_schema(spark):
-    return ("id string, mid string, uids array<string>, item_ids array<string>, events array<string>, "
-            "ts bigint, active boolean, version bigint, alert_date date")
+        fresh = of_touched(al.coupon_alerts(stored, size_ms, slide_ms, min_accounts)).withColumn("active", F.lit(True))
+        # Stored alerts of these minutes that no longer hold are saved again as withdrawn.
+        table = document_table(alerts_path, "id", "alert_date")
+        earlier = table.newest(table.versions(spark, ALERT_SCHEMA).where(F.col("alert_date").isin(alert_dates) & (F.col("batch_id") < batch_id)))
+        withdrawn = of_touched(earlier.where("active")).join(fresh.select("id"), "id", "left_anti").withColumn("active", F.lit(False))
+        both = fresh.unionByName(withdrawn.select(*fresh.columns))
+        save_documents(both.withColumn("alert_date", utc_date(F.timestamp_millis("ts"))), alerts_path, "id", "alert_date", batch_id)
+    finally:
+        touched.unpersist()
+        events.unpersist()
 
 
 def coupon_alert_stream(logs: DataFrame, events_path: str, alerts_path: str, rejects_path: str,
@@ -187,7 +195,7 @@ def coupon_alert_stream(logs: DataFrame, events_path: str, alerts_path: str, rej
 
 def read_alerts(spark, alerts_path: str) -> DataFrame:
     """The alert documents in force."""
-    return (spark.read.schema(_alert_schema(spark)).parquet(alerts_path).where(F.col("active"))
+    return (document_table(alerts_path, "id", "alert_date").read(spark, ALERT_SCHEMA).where("active")
             .select("id", "mid", "uids", "item_ids", "events", "ts"))
 
 
@@ -207,118 +215,86 @@ def change_capture_stream(entries: DataFrame, topics_path: str, checkpoint: str,
                  checkpoint, "capture_db_changes", **start_args)
 
 
-USER_BUCKETS = 64
+BUCKETS = 64
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
 
+USER_SCHEMA = ("id string, seq bigint, row_index int, login_name string, user_level string, birthday date, "
+               "gender string, bucket int")
 
-def user_dimension_batch(batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of user versions into the user table (latest version per id)."""
+
+def user_table(path: str) -> VersionTable:
+    return VersionTable(path, ("id",), ("seq", "row_index"), "bucket")
+
+
+def user_dimension_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add one batch of user versions to the user table."""
     versions = ch.parse_user_versions(batch).where(F.col("id").isNotNull())
     latest = ch.latest_per_id(versions.select("id", "seq", "row_index", "login_name", "user_level",
                                               "birthday", "gender"))
-    latest = latest.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)))
-    sinks.upsert_table(latest, table_path, ["id"], [F.col("seq").desc(), F.col("row_index").desc()], "bucket")
+    user_table(table_path).append(latest.withColumn("bucket", _bucket("id")), batch_id)
 
 
 def user_dimension_stream(entries: DataFrame, table_path: str, checkpoint: str, **start_args) -> StreamingQuery:
     """Maintain the user dimension from user inserts and updates."""
-    return start(entries, lambda b, i: user_dimension_batch(b, table_path), checkpoint,
+    return start(entries, lambda b, i: user_dimension_batch(b, i, table_path), checkpoint,
                  "user_latest_versions", **start_args)
 
 
 def read_users(spark, table_path: str) -> DataFrame:
     """The user dimension with its served columns."""
-    return spark.read.parquet(table_path).select("id", "login_name", "user_level", "birthday", "gender",
-                                                 F.col("seq").alias("version_seq"))
+    return user_table(table_path).read(spark, USER_SCHEMA).select(
+        "id", "login_name", "user_level", "birthday", "gender", F.col("seq").alias("version_seq"))
 
 
-def _latest_first():
-    return [F.col("seq").desc(), F.col("row_index").desc()]
+ORDER_KINDS = {"total_amount": "decimal(18,2)", "create_time": "timestamp"}
+ORDER_SCHEMA = ", ".join([*[f"{c} {ORDER_KINDS.get(c, 'string')}" for c in ch.ORDER_FIELDS],
+                          "seq bigint, row_index int, arrival_ts timestamp, create_date date, create_hour string"])
+CHANGE_REJECT_SCHEMA = "seq bigint, row_index int, table_name string, `column` string, raw_value string"
 
 
-def first_order_batch(batch: DataFrame, orders_path: str, buyers_path: str, rejects_path: str) -> None:
-    """Merge one batch of order inserts into the order table and the first-order key table.
+def placed_order_table(path: str) -> VersionTable:
+    """Order inserts by id, of which the newest counts, whatever date it has."""
+    return VersionTable(path, ("id",), ("seq", "row_index"), "create_date")
 
-    Only buyers present in the batch can change their first order; when one
-    does, the partition of their previous first order is rewritten too, so its
-    flag turns to 0.  Stored rows are read only from the partitions touched.
-    """
-    spark = batch.sparkSession
-    rejects = ch.change_rejects(batch).where(F.col("table_name") == ch.ORDER_TABLE)
-    sinks.upsert_table(rejects, rejects_path, ["seq", "row_index"], [F.col("seq")], "table_name")
-    new = ch.orders(batch).persist()
-    try:
-        order_schema = StructType(new.schema.fields + [StructField("order_flag", IntegerType())])
-        stored_orders = sinks.read_if_exists(spark, orders_path, order_schema)
-        batch_dates = [r[0] for r in new.select("create_date").distinct().collect()]
-        if not batch_dates:
-            return
-        batch_users = new.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        stored_buyers = sinks.read_if_exists(spark, buyers_path, BUYER_SCHEMA).join(batch_users, "user_id")
-        # Ids this batch adds for the first time count towards the buyer's orders.
-        known = (stored_orders.where(F.col("create_date").isin(batch_dates))
-                 .join(new.select("id"), "id", "left_semi").select("id"))
-        added = new.join(known, "id", "left_anti").where(F.col("user_id").isNotNull())
-        batch_added = added.groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
-        batch_first = new.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-            F.min(F.struct("create_time", "id")).alias("bf"))
-        merged = batch_first.join(batch_added, "user_id", "left").join(stored_buyers, "user_id", "left")
-        stored_first = F.when(F.col("first_order_id").isNotNull(), F.struct(
-            F.col("first_create_time").alias("create_time"), F.col("first_order_id").alias("id")))
-        best = F.least(F.col("bf"), stored_first)
-        buyers = merged.select(
-            "user_id", best.alias("f"),
-            (F.coalesce("orders", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("bigint").alias("orders"),
-            F.col("first_create_time").alias("old_time"), F.col("first_order_id").alias("old_id"),
-        ).select("user_id", F.col("f.id").alias("first_order_id"), F.col("f.create_time").alias("first_create_time"),
-                 "orders", "old_time", "old_id")
-        # Writing the order table re-caches plans that read it; a reliable checkpoint
-        # pins the merged buyers to what they were before this batch's writes.
-        checkpoint_dir(spark)
-        buyers = buyers.checkpoint(eager=True)
-        # Partitions to rewrite: the batch's dates and those of first orders that were displaced.
-        displaced = buyers.where(F.col("old_id").isNotNull() & (F.col("old_id") != F.col("first_order_id")))
-        extra = [r[0] for r in displaced.select(utc_date("old_time")).distinct().collect()]
-        dates = sorted(set(batch_dates) | set(extra))
-        in_dates = stored_orders.where(F.col("create_date").isin(dates))
-        rows = sinks.keep_one(
-            in_dates.drop("order_flag").withColumn("_stored", F.lit(1))
-            .unionByName(new.select(*[c for c in order_schema.fieldNames() if c != "order_flag"])
-                         .withColumn("_stored", F.lit(0))),
-            ["id"], [F.col("_stored"), *_latest_first()]).drop("_stored")
-        old_flags = in_dates.select("id", F.col("order_flag").alias("old_flag"))
-        keys = buyers.select("user_id", "first_order_id")
-        flagged = rows.join(keys, "user_id", "left").join(old_flags, "id", "left").withColumn(
-            "order_flag",
-            F.when(F.col("first_order_id").isNotNull(), (F.col("id") == F.col("first_order_id")).cast("int"))
-            .otherwise(F.coalesce(F.col("old_flag"), F.lit(0)))).drop("first_order_id", "old_flag")
-        sinks.upsert_table(flagged.select(*order_schema.fieldNames()), orders_path, ["id"], [F.lit(0)],
-                           "create_date", prefer_batch=True)
-        buyer_rows = buyers.select("user_id", "first_order_id", "first_create_time", "orders",
-                                   F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket"))
-        sinks.upsert_table(buyer_rows, buyers_path, ["user_id"], [F.lit(0)], "bucket", prefer_batch=True)
-    finally:
-        new.unpersist()
 
+def change_reject_table(path: str) -> VersionTable:
+    return VersionTable(path, ("seq", "row_index"), ("seq",), "table_name")
 
-BUYER_SCHEMA = "user_id string, first_order_id string, first_create_time timestamp, orders bigint, bucket int"
+
+def first_order_batch(batch: DataFrame, batch_id: int, orders_path: str, rejects_path: str) -> None:
+    """Add one batch of order inserts to the order table; unusable ones go to the rejects."""
+    rejects = ch.change_rejects(batch).where(F.col("table_name") == ch.ORDER_TABLE)
+    change_reject_table(rejects_path).append(rejects, batch_id)
+    placed_order_table(orders_path).append(ch.orders(batch), batch_id)
 
 
-def first_order_stream(entries: DataFrame, orders_path: str, buyers_path: str, rejects_path: str,
-                       checkpoint: str, **start_args) -> StreamingQuery:
-    """Stream order inserts into the order table with first-order flags."""
-    return start(entries, lambda b, i: first_order_batch(b, orders_path, buyers_path, rejects_path),
+def first_order_stream(entries: DataFrame, orders_path: str, rejects_path: str, checkpoint: str, **start_args) -> StreamingQuery:
+    """Stream order inserts into the order table that decides first orders."""
+    return start(entries, lambda b, i: first_order_batch(b, i, orders_path, rejects_path),
                  checkpoint, "first_order_flags", **start_args)
 
 
+def read_placed_orders(spark, orders_path: str, days: list | None = None) -> DataFrame:
+    """One row per order, of all creation dates or of ``days`` alone, without flags."""
+    return placed_order_table(orders_path).read(spark, ORDER_SCHEMA, days)
+
+
 def read_orders(spark, orders_path: str) -> DataFrame:
-    """The served order table: masked phone, date, hour and first-order flag."""
-    return (spark.read.parquet(orders_path).withColumn("consignee_tel", mask_phone("consignee_tel"))
-            .select(*od.ORDER_TABLE_COLUMNS))
+    """The served order table: masked phone, date, hour and first-order flag.
+
+    Flags follow from the stored orders, so when a buyer's first order changes, both the old
+    and the new one are right at once.
+    """
+    return od.order_table(read_placed_orders(spark, orders_path))
 
 
-def read_buyers(spark, buyers_path: str) -> DataFrame:
-    """The first-order key table."""
-    return spark.read.parquet(buyers_path).select("user_id", "first_order_id", "first_create_time", "orders")
+def read_buyers(spark, orders_path: str) -> DataFrame:
+    """Each buyer's first order and number of orders."""
+    return od.first_orders(read_placed_orders(spark, orders_path))
 
 
 def print_rows(batch: DataFrame, batch_id: int) -> None:
@@ -341,7 +317,7 @@ def _parsed_order_rows(entries: DataFrame) -> DataFrame:
 def scratch_paths(root: str) -> dict[str, str]:
     """Conventional table and checkpoint folders of the jobs under one root."""
     names = ["dau", "first_seen", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
-             "users", "orders", "buyers", "order_rejects", "sales", "order_table"]
+             "users", "orders", "order_rejects", "sales", "order_table"]
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})
     return paths
@@ -349,80 +325,77 @@ def scratch_paths(root: str) -> dict[str, str]:
 
 # ---------------------------------------------------------------- order table
 
-def order_table_batch(batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of order inserts, updates and deletes into the stored order table.
+REPLICA_SCHEMA = ", ".join([*[f"{c} {ORDER_KINDS.get(c, 'string')}" for c in ch.ORDER_FIELDS],
+                            "event_type string, exec_ts timestamp, seq bigint, row_index int, bucket int"])
+
+
+def replica_table(path: str) -> VersionTable:
+    return VersionTable(path, ("id",), oh.COMMIT_ORDER, "bucket")
+
 
-    The last change in commit order wins.  Deleted orders stay as marked rows, so an older
+def order_table_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add one batch of order inserts, updates and deletes to the stored order table.
+
+    The last change in commit order counts.  Deleted orders stay as marked rows, so an older
     change that arrives late does not bring them back.
     """
-    last = oh.last_changes(batch).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(USER_BUCKETS)).cast("int"))
-    sinks.upsert_table(last, table_path, ["id"], [F.col(c).desc() for c in oh.COMMIT_ORDER], "bucket")
+    replica_table(table_path).append(oh.last_changes(batch).withColumn("bucket", _bucket("id")), batch_id)
 
 
 def order_table_stream(entries: DataFrame, table_path: str, checkpoint: str, **start_args) -> StreamingQuery:
     """Keep a replica of the shop's order table."""
-    return start(entries, lambda b, i: order_table_batch(b, table_path), checkpoint, "order_table_sync", **start_args)
+    return start(entries, lambda b, i: order_table_batch(b, i, table_path), checkpoint, "order_table_sync", **start_args)
 
 
 def read_order_table(spark, table_path: str) -> DataFrame:
     """The orders that are not deleted."""
-    return oh.live_orders(spark.read.parquet(table_path))
+    return oh.live_orders(replica_table(table_path).read(spark, REPLICA_SCHEMA))
 
 
 # ---------------------------------------------------------------- sale lines
 
-def _order_messages(entries: DataFrame) -> DataFrame:
-    msgs = ch.table_messages(entries, ch.ORDER_TABLE).where(ch.order_check().isNull())
-    return msgs.select(F.col("seq").alias("o_seq"), F.col("row_index").alias("o_row"),
-                       F.col("m")["id"].alias("order_id"), F.col("m")["order_status"].alias("order_status"),
-                       utc_timestamp_from_text(F.col("m")["create_time"]).alias("create_time"),
-                       F.col("m")["user_id"].alias("user_id"), F.col("arrival_ts").alias("order_arrival_ts"))
-
-
-def _detail_messages(entries: DataFrame) -> DataFrame:
-    msgs = ch.table_messages(entries, ch.DETAIL_TABLE).where(ch.detail_check().isNull())
-    return msgs.select(F.col("seq").alias("d_seq"), F.col("row_index").alias("d_row"),
-                       F.col("m")["id"].alias("order_detail_id"), F.col("m")["order_id"].alias("d_order_id"),
-                       F.col("m")["sku_id"].alias("sku_id"), F.col("m")["sku_name"].alias("sku_name"),
-                       F.col("m")["order_price"].try_cast("decimal(18,2)").alias("sku_price"),
-                       F.col("arrival_ts").alias("detail_arrival_ts"))
-
-
-def sale_lines_batch(pairs: DataFrame, users_path: str, sales_path: str) -> None:
-    """Enrich one batch of matched pairs with the buyer and merge them into the sale table."""
-    spark = pairs.sparkSession
-    users = sinks.read_if_exists(
-        spark, users_path,
-        "id string, seq bigint, row_index int, login_name string, user_level string, birthday date, "
-        "gender string, bucket int")
-    lines = pairs.withColumn("dt", utc_date("create_time"))
-    enriched = sl.enrich_users(lines, users.select("id", "gender", "user_level", "birthday"))
-    # The latest versions of an order and of its line win, as in the batch query.
-    order = [F.col("d_seq").desc(), F.col("d_row").desc(), F.col("o_seq").desc(), F.col("o_row").desc()]
-    sinks.upsert_table(enriched.select(*sl.SALE_COLUMNS, "d_seq", "d_row", "o_seq", "o_row"), sales_path,
-                       ["order_detail_id"], order, "dt")
-
-
-def sale_details_stream(entries: DataFrame, users_path: str, sales_path: str, checkpoint: str,
-                        tolerance_seconds: int = 300, lateness: str = "1 minute", **start_args) -> StreamingQuery:
-    """Join order and order line messages arriving at most ``tolerance_seconds`` apart.
-
-    Both sides are watermarked on arrival time, which follows the stream
-    position, so ``lateness`` only covers skew between source partitions; an
-    unmatched side is dropped from state once the watermark passes its arrival
-    plus the tolerance.
+SALE_FIELDS = (*sl.ORDER_SIDE, *sl.LINE_SIDE, *sl.BUYER_SIDE)
+SIDE_SCHEMA = ("kind string, id string, m struct<" + ", ".join(f"{c}: string" for c in ("id", *SALE_FIELDS))
+               + ">, arrival_ts timestamp, seq bigint, row_index int")
+
+
+def sale_side_table(path: str) -> VersionTable:
+    """Orders, order lines and users by table and id."""
+    return VersionTable(f"{path}/sides", ("kind", "id"), ("seq", "row_index"), "kind")
+
+
+def arrival_table(path: str) -> VersionTable:
+    """The times at which anything arrived, which is the clock of the join."""
+    return VersionTable(f"{path}/arrivals", ("arrival_date", "arrival_ts"), ("arrival_ts",), "arrival_date")
+
+
+def sale_sides_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the orders, order lines and users of one batch, and its arrival times."""
+    versions = ch.record_versions(batch, *SALE_FIELDS).withColumn("id", F.col("m")["id"]).dropDuplicates(["seq", "row_index"])
+    sale_side_table(path).append(versions, batch_id)
+    arrival_table(path).append(batch.select("arrival_ts", utc_date("arrival_ts").alias("arrival_date")).distinct(), batch_id)
+
+
+def sale_details_stream(entries: DataFrame, path: str, checkpoint: str, **start_args) -> StreamingQuery:
+    """Store both sides of the join of orders and their lines, and the buyers, as they arrive.
+
+    A side waits in the table, not in memory, so a partner may stall for hours, and a newer
+    version of an order, a line or a user counts for all its sale lines at once.
     """
-    orders = _order_messages(entries).withWatermark("order_arrival_ts", lateness)
-    details = _detail_messages(entries).withWatermark("detail_arrival_ts", lateness)
-    gap = F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
-    cond = ((details["d_order_id"] == orders["order_id"])
-            & (details["detail_arrival_ts"] >= orders["order_arrival_ts"] - gap)
-            & (details["detail_arrival_ts"] <= orders["order_arrival_ts"] + gap))
-    pairs = orders.join(details, cond, "inner")
-    return start(pairs, lambda b, i: sale_lines_batch(b, users_path, sales_path), checkpoint,
-                 "sale_details", **start_args)
-
-
-def read_sales(spark, sales_path: str) -> DataFrame:
-    """The served sale lines."""
-    return spark.read.parquet(sales_path).select(*sl.SALE_COLUMNS)
+    return start(entries, lambda b, i: sale_sides_batch(b, i, path), checkpoint, "sale_details", **start_args)
+
+
+def _sale_sides(spark, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return ch.latest_records(sale_side_table(path).versions(spark, SIDE_SCHEMA), *SALE_FIELDS)
+
+
+def read_sales(spark, path: str, tolerance_seconds: int = sl.TOLERANCE_SECONDS) -> DataFrame:
+    """The sale lines of all orders and lines that arrived at most ``tolerance_seconds`` apart."""
+    return sl.sale_details(*_sale_sides(spark, path), tolerance_seconds)
+
+
+def read_sale_waits(spark, path: str, tolerance_seconds: int = sl.TOLERANCE_SECONDS) -> DataFrame:
+    """Pairs and unmatched sides, with the time that each waited (see ``operators.sales.match_waits``)."""
+    orders, details, _ = _sale_sides(spark, path)
+    arrivals = arrival_table(path).versions(spark, "arrival_ts timestamp, arrival_date date").select("arrival_ts")
+    return sl.match_waits(orders, details, arrivals, tolerance_seconds)

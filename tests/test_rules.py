@@ -260,11 +260,11 @@ def test_malformed_bodies_are_rejected(spark):
     from shopstream.operators import logs as lg
 
     # Deliberately malformed bodies, made up for the test.
-    bodies = ['{"mid":"a"} junk', '{"mid":"a"}{"mid":"b"}', "{'mid':'a'}", '{"mid":"a","ts":NaN}', '{"mid":"a"},{"mid":"b"}', '{"mid":"a"}']
+    bodies = ['{"mid":"b"}]', '{"mid":"c"}] junk', '{"mid":"f"}]{"x":1}', '{"mid":"a"},{"type":"x"}', '{"mid":"a"} junk', '{"mid":"a"}{"mid":"b"}', "{'mid':'a'}", '{"mid":"a","ts":NaN}', '{"mid":"a"},{"mid":"b"}', '{"mid":"a"}']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "seq long, value string").selectExpr("*", "timestamp'2025-11-01' received_ts")
-    assert [r.seq for r in lg.usable_logs(rows).collect()] == [5]
-    assert {r.seq: r.reason for r in lg.log_rejects(rows).collect()} == {i: "not_json" for i in range(5)}
-    assert [r.seq for r in lg.stamp_logs(rows).collect()] == [5]
+    assert [r.seq for r in lg.usable_logs(rows).collect()] == [9]
+    assert {r.seq: r.reason for r in lg.log_rejects(rows).collect()} == {i: "not_json" for i in range(9)}
+    assert [r.seq for r in lg.stamp_logs(rows).collect()] == [9]
 
 
 def test_amounts_with_a_line_break_are_no_numbers(spark):
@@ -279,3 +279,14 @@ def test_totals_without_orders_keep_their_value_key(spark):
 
     totals = spark.createDataFrame([(1, "gmv", "Amount", None)], "pos int, id string, name string, value double")
     assert totals_json(totals).first().json == '[{"id":"gmv","name":"Amount","value":null}]'
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from shopstream.session import checkpoint_dir
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(session)

@@ -1,4 +1,4 @@
-"""Key-merged Parquet sinks and the console preview job."""
+"""Tables of row versions, saved documents and the console preview job."""
 
 from __future__ import annotations
 
@@ -8,42 +8,56 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopstream.sources import sinks
+from shopstream.sources.versions import VersionTable, document_table, save_documents
 from shopstream.streaming import jobs
 from shopstream.streaming.sources import CHANGE_ENTRY_SCHEMA, read_file_stream
 
 SCHEMA = "id string, v int, day string"
 
 
-def _ids(spark, path):
-    return sorted(((r.id, r.v) for r in spark.read.parquet(path).collect()), key=lambda t: (t[0] is not None, t))
+def _ids(rows):
+    return sorted(((r.id, r.v) for r in rows.collect()), key=lambda t: t[1])
 
 
-def test_upsert_documents(spark, scratch_dir):
+def test_saved_documents(spark, scratch_dir):
     path = os.path.join(scratch_dir, "docs")
-    first = spark.createDataFrame([("a", 1, "d1"), ("a", 2, "d1"), (None, 3, "d1"), (None, 4, "d1")], SCHEMA)
-    sinks.upsert_documents(first, path, "id", "day", order_by=[F.col("v").desc()], batch_id=0)
-    got = _ids(spark, path)
-    assert got == [(None, 3), (None, 4), ("a", 2)]
+
+    def stored():
+        return [(i if len(i) == 1 else None, v) for i, v in _ids(document_table(path, "id", "day").read(spark, SCHEMA))]
+
+    first = spark.createDataFrame([("a", 2, "d1"), (None, 3, "d1"), (None, 4, "d1")], SCHEMA)
+    save_documents(first, path, "id", "day", 0)
+    assert stored() == [("a", 2), (None, 3), (None, 4)]
     # Replaying the batch and saving an empty one change nothing.
-    sinks.upsert_documents(first, path, "id", "day", order_by=[F.col("v").desc()], batch_id=0)
-    sinks.upsert_documents(spark.createDataFrame([], SCHEMA), path, "id", "day", batch_id=1)
-    assert _ids(spark, path) == got
-    later = spark.createDataFrame([("a", 9, "d1"), ("b", 5, "d2")], SCHEMA)
-    sinks.upsert_documents(later, path, "id", "day", order_by=[F.col("v").desc()], batch_id=2)
-    assert _ids(spark, path) == [(None, 3), (None, 4), ("a", 9), ("b", 5)]
-
-
-def test_upsert_table_keeps_first_by_order_and_prefers_batch(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    sinks.upsert_table(spark.createDataFrame([("a", 5, "d1"), ("b", 1, "d2")], SCHEMA), path, ["id"],
-                       [F.col("v")], "day")
-    sinks.upsert_table(spark.createDataFrame([("a", 7, "d1")], SCHEMA), path, ["id"], [F.col("v")], "day")
-    assert sorted((r.id, r.v) for r in spark.read.parquet(path).collect()) == [("a", 5), ("b", 1)]
-    sinks.upsert_table(spark.createDataFrame([("a", 7, "d1")], SCHEMA), path, ["id"], [F.col("v")], "day",
-                       prefer_batch=True)
-    assert sorted((r.id, r.v) for r in spark.read.parquet(path).collect()) == [("a", 7), ("b", 1)]
-    assert not [p for p in os.listdir(path) if p.startswith("_stage") and os.listdir(os.path.join(path, p))]
+    save_documents(first, path, "id", "day", 0)
+    save_documents(spark.createDataFrame([], SCHEMA), path, "id", "day", 1)
+    assert stored() == [("a", 2), (None, 3), (None, 4)]
+    save_documents(spark.createDataFrame([("a", 9, "d1"), ("b", 5, "d2")], SCHEMA), path, "id", "day", 2)
+    assert stored() == [(None, 3), (None, 4), ("b", 5), ("a", 9)]
+
+
+def test_versions_count_by_their_order_not_by_batch(spark, scratch_dir):
+    batches = [[("a", 5, "d1"), ("b", 1, "d2")], [("a", 7, "d1"), ("c", 4, "d1")], [("b", 3, "d1")], [("b", 2, "d3")]]
+    for earliest, want in ((True, [("b", 1), ("c", 4), ("a", 5)]), (False, [("b", 3), ("c", 4), ("a", 7)])):
+        for merged in (None, 0, 2):
+            table = VersionTable(os.path.join(scratch_dir, f"t{earliest}{merged}"), ("id",), ("v",), "day", earliest)
+            assert table.read(spark, SCHEMA).count() == 0
+            for i, rows in enumerate(batches):
+                table.append(spark.createDataFrame(rows, SCHEMA), i)
+                if i == merged:
+                    table.merge(spark, SCHEMA)
+            assert _ids(table.read(spark, SCHEMA)) == want
+            by_day = {day: _ids(table.read(spark, SCHEMA, [day])) for day in ("d1", "d2", "d3")}
+            assert sorted(sum(by_day.values(), [])) == sorted(want)
+            assert by_day["d1"] == [w for w in want if not (earliest and w[0] == "b")]
+
+
+def test_a_batch_writes_its_own_rows_only(spark, scratch_dir):
+    table = VersionTable(os.path.join(scratch_dir, "t"), ("id",), ("v",), "day")
+    table.append(spark.createDataFrame([(str(i), i, "d1") for i in range(500)], SCHEMA), 0)
+    table.append(spark.createDataFrame([("1", 1000, "d1")], SCHEMA), 1)
+    assert spark.read.parquet(os.path.join(scratch_dir, "t", "batches", "batch_id=1")).count() == 1
+    assert table.read(spark, SCHEMA).count() == 500
 
 
 def test_order_preview_prints_batches(spark, small_folder, scratch_dir):
@@ -78,4 +92,4 @@ def test_alert_batch_without_events_keeps_alerts_and_saves_rejects(spark, scratc
                                    "arrival_ts timestamp").withColumn("received_ts", F.current_timestamp())
     jobs.coupon_alert_batch(broken, 1, p["alert_events"], p["alerts"], p["log_rejects"], 5_000, 5_000, 3)
     assert sorted(r.id for r in jobs.read_alerts(spark, p["alerts"]).collect()) == before
-    assert [r.seq for r in spark.read.parquet(p["log_rejects"]).collect()] == [9]
+    assert [r.seq for r in jobs.read_log_rejects(spark, p["log_rejects"]).collect()] == [9]

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from shopstream.operators import alerts as al
+from shopstream.operators import changes as ch
+from shopstream.operators import logs as lg
+from shopstream.operators import orders as od
 from shopstream.plans import activity, alerts, orders
 from shopstream.streaming import jobs
 from shopstream.streaming.sources import APP_LOG_SCHEMA, CHANGE_ENTRY_SCHEMA, read_file_stream
 from tests.compare import normalize_rows
-from tests.rows import changes_df, entry, log, logs_df, order
+from tests.rows import at, changes_df, detail, entry, image, log, logs_df, order
 
 
 def _split(source: str, folder: str, parts: int) -> list[str]:
@@ -45,8 +50,7 @@ def test_daily_active_stream_equals_batch(spark, small_folder, scratch_dir):
     _run(jobs.daily_active_stream(stream, p["dau"], p["log_rejects"], p["ckpt_dau"], available_now=True))
     want = _rows(activity.daily_active_devices(spark, small_folder))
     assert _rows(jobs.read_daily_active(spark, p["dau"])) == want
-    rejects = spark.read.parquet(p["log_rejects"]).select("seq", "value", "received_ts", "reason")
-    assert _rows(rejects) == _rows(activity.log_parse_rejects(spark, small_folder))
+    assert _rows(jobs.read_log_rejects(spark, p["log_rejects"])) == _rows(activity.log_parse_rejects(spark, small_folder))
     # Every batch delivered again under a new checkpoint changes nothing.
     again = read_file_stream(spark, inbox, APP_LOG_SCHEMA, max_files_per_trigger=3)
     _run(jobs.daily_active_stream(again, p["dau"], p["log_rejects"], p["ckpt_dau"] + "-replay", available_now=True))
@@ -75,17 +79,17 @@ def test_first_order_stream_equals_batch(spark, small_folder, scratch_dir):
     _split(os.path.join(small_folder, "change_entries.parquet"), inbox, 5)
     p = jobs.scratch_paths(scratch_dir)
     stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
-    _run(jobs.first_order_stream(stream, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"],
+    _run(jobs.first_order_stream(stream, p["orders"], p["order_rejects"], p["ckpt_orders"],
                                  available_now=True))
     want_orders = _rows(orders.first_order_flags(spark, small_folder))
     want_buyers = _rows(orders.first_order_per_buyer(spark, small_folder))
     assert _rows(jobs.read_orders(spark, p["orders"])) == want_orders
-    assert _rows(jobs.read_buyers(spark, p["buyers"])) == want_buyers
+    assert _rows(jobs.read_buyers(spark, p["orders"])) == want_buyers
     again = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=2)
-    _run(jobs.first_order_stream(again, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"] + "-replay",
+    _run(jobs.first_order_stream(again, p["orders"], p["order_rejects"], p["ckpt_orders"] + "-replay",
                                  available_now=True))
     assert _rows(jobs.read_orders(spark, p["orders"])) == want_orders
-    assert _rows(jobs.read_buyers(spark, p["buyers"])) == want_buyers
+    assert _rows(jobs.read_buyers(spark, p["orders"])) == want_buyers
 
 
 def test_user_dimension_stream_equals_batch(spark, small_folder, scratch_dir):
@@ -140,11 +144,12 @@ def test_sale_details_stream_equals_batch(spark, small_folder, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     _split(os.path.join(small_folder, "change_entries.parquet"), inbox, 4)
     p = jobs.scratch_paths(scratch_dir)
-    users = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=4)
-    _run(jobs.user_dimension_stream(users, p["users"], p["ckpt_users"], available_now=True))
     stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
-    _run(jobs.sale_details_stream(stream, p["users"], p["sales"], p["ckpt_sales"], available_now=True))
+    _run(jobs.sale_details_stream(stream, p["sales"], p["ckpt_sales"], available_now=True))
     assert _rows(jobs.read_sales(spark, p["sales"])) == _rows(sales.sale_details(spark, small_folder))
+    waits = _rows(jobs.read_sale_waits(spark, p["sales"]))
+    assert waits == _rows(sales.sale_details_stream_lateness(spark, small_folder))
+    assert len({row[2] for row in waits}) == 3
 
 
 def test_served_tables_answer_like_the_batch_queries(spark, small_folder, scratch_dir):
@@ -159,7 +164,7 @@ def test_served_tables_answer_like_the_batch_queries(spark, small_folder, scratc
     changes_inbox = os.path.join(scratch_dir, "changes")
     _split(os.path.join(small_folder, "change_entries.parquet"), changes_inbox, 3)
     stream = read_file_stream(spark, changes_inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
-    _run(jobs.first_order_stream(stream, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"],
+    _run(jobs.first_order_stream(stream, p["orders"], p["order_rejects"], p["ckpt_orders"],
                                  available_now=True))
     assert _rows(jobs.read_first_seen(spark, p["first_seen"])) == _rows(activity.device_first_seen(spark, small_folder))
     for day in ("2025-11-11", "2025-11-28"):
@@ -183,10 +188,6 @@ def test_first_order_flags_revised_by_late_earlier_orders(spark, scratch_dir):
 
     from pyspark.sql import functions as F
 
-    from shopstream.operators import changes as ch
-    from shopstream.operators import orders as od
-    from tests.rows import changes_df, entry, order
-
     rnd = random.Random(11)
     # Made-up orders of three buyers over three days, delivered in shuffled order.
     specs = []
@@ -206,7 +207,7 @@ def test_first_order_flags_revised_by_late_earlier_orders(spark, scratch_dir):
         os.link(os.path.join(out, part), os.path.join(inbox, f"part-{n:04d}.parquet"))
     p = jobs.scratch_paths(scratch_dir)
     stream = read_file_stream(spark, inbox, CHANGE_ENTRY_SCHEMA, max_files_per_trigger=1)
-    _run(jobs.first_order_stream(stream, p["orders"], p["buyers"], p["order_rejects"], p["ckpt_orders"],
+    _run(jobs.first_order_stream(stream, p["orders"], p["order_rejects"], p["ckpt_orders"],
                                  available_now=True))
     want = od.order_table(ch.orders(changes_df(spark, entries)))
     assert _rows(jobs.read_orders(spark, p["orders"])) == _rows(want)
@@ -258,5 +259,75 @@ def test_order_table_stream_equals_batch(spark, small_folder, scratch_dir):
     want = _rows(orders.order_table_sync(spark, small_folder))
     assert _rows(jobs.read_order_table(spark, p["order_table"])) == want
     late = spark.read.parquet(os.path.join(inbox, "part-0000.parquet"))
-    jobs.order_table_batch(late, p["order_table"])
+    jobs.order_table_batch(late, 3, p["order_table"])
     assert _rows(jobs.read_order_table(spark, p["order_table"])) == want
+
+
+def test_order_versions_with_other_dates_and_times_equal_batch(spark, scratch_dir):
+    # Made-up orders: 1 moves to an earlier date, 2 to a later time, so that the buyer's first order changes twice.
+    batches = [
+        [entry(1, "order_info", "INSERT", [order("1", "u", "2025-11-11 10:00:00")]), entry(2, "order_info", "INSERT", [order("2", "u", "2025-11-11 09:00:00")], 1)],
+        [entry(3, "order_info", "INSERT", [order("1", "u", "2025-11-10 10:00:00", "7.00")], 2)],
+        [entry(5, "order_info", "INSERT", [order("1", "u", "2025-11-12 10:00:00", "8.00")], 4), entry(6, "order_info", "INSERT", [order("3", None, "2025-11-12 10:00:00")], 5)],
+        [entry(4, "order_info", "INSERT", [order("1", "w", "2025-11-11 01:00:00", "9.00")], 3)],  # an older version, late
+    ]
+    p = jobs.scratch_paths(scratch_dir)
+    for i, _ in enumerate(batches):
+        jobs.first_order_batch(changes_df(spark, batches[i]), i, p["orders"], p["order_rejects"])
+        if i == 1:  # the same batch again, as after a stop before its commit
+            jobs.first_order_batch(changes_df(spark, batches[i]), i, p["orders"], p["order_rejects"])
+        if i == 2:
+            jobs.placed_order_table(p["orders"]).merge(spark, jobs.ORDER_SCHEMA)
+        seen = changes_df(spark, [row for batch in batches[:i + 1] for row in batch])
+        want = ch.orders(seen)
+        assert _rows(jobs.read_orders(spark, p["orders"])) == _rows(od.order_table(want))
+        assert _rows(jobs.read_buyers(spark, p["orders"])) == _rows(od.first_orders(want))
+        for day in (10, 11, 12):
+            found = jobs.read_placed_orders(spark, p["orders"], [dt.date(2025, 11, day)])
+            assert _rows(found.select("id", "total_amount")) == _rows(want.where(want.create_date == dt.date(2025, 11, day)).select("id", "total_amount"))
+
+
+def test_waits_follow_the_clock_of_all_arrivals(spark, scratch_dir):
+    # Made-up entries: a line 300 s after its order, one 301 s after, one without order, then nothing for two hours.
+    def heartbeat(seq, seconds):
+        return (seq, "TRANSACTIONBEGIN", "", "", None, [], at(seconds), at(seconds))
+
+    batches = [
+        [entry(1, "order_info", "INSERT", [order("1", "u", "2025-11-11 10:00:00"), order("2", "u", "2025-11-11 10:00:01")]),
+         entry(2, "user_info", "INSERT", [image(id="u", user_level="1", birthday="2000-01-01", gender="F")], 1)],
+        [entry(3, "order_detail", "INSERT", [detail("11", "1")], 300), entry(4, "order_detail", "INSERT", [detail("12", "2"), detail("13", None)], 301)],
+        [heartbeat(5, 601)], [heartbeat(6, 7500)],
+        [entry(7, "user_info", "UPDATE", [image(id="u", user_level="5", birthday="2000-01-01", gender="F")], 7600)],
+    ]
+    released = {  # after each batch: milliseconds waited, by order and line
+        0: {("1", None): None, ("2", None): None},
+        1: {("1", "11"): 300_000, ("2", None): 301_000, ("2", "12"): None, (None, "13"): None},
+        2: {("1", "11"): 300_000, ("2", None): 301_000, ("2", "12"): None, (None, "13"): None},
+        3: {("1", "11"): 300_000, ("2", None): 301_000, ("2", "12"): 7_199_000, (None, "13"): 7_199_000},
+    }
+    p = jobs.scratch_paths(scratch_dir)
+    for i, rows in enumerate(batches):
+        jobs.sale_sides_batch(changes_df(spark, rows), i, p["sales"])
+        jobs.sale_sides_batch(changes_df(spark, rows), i, p["sales"])
+        found = {(r.order_id, r.order_detail_id): r.wait_ms for r in jobs.read_sale_waits(spark, p["sales"]).collect()}
+        assert found == released.get(i, released[3])
+    # The buyer's later level counts for the earlier sale.
+    assert [r.user_level for r in jobs.read_sales(spark, p["sales"]).collect()] == ["5"]
+
+
+def test_late_event_raises_its_alert_only(spark, scratch_dir):
+    def coupon(seq, seconds, uid):
+        return log(seq, seconds, type="event", mid="m", uid=uid, evid="coupon", itemid=1)
+
+    p = jobs.scratch_paths(scratch_dir)
+    args = (p["alert_events"], p["alerts"], p["log_rejects"], 300_000, 5_000, 3)
+    early = [coupon(1, 0, "a"), coupon(2, 10, "b")]
+    later = [coupon(10 + i, 108_000 + 20 * i, u) for i, u in enumerate("abc")]
+    late = [coupon(5, 250, "c"), log(20, 108_050, type="event", mid="m", uid="a", evid="clickItem", itemid=1)]
+    for i, rows in enumerate([early, later, late]):
+        jobs.coupon_alert_batch(logs_df(spark, rows), i, *args)
+        seen = lg.event_logs(logs_df(spark, [r for b in [early, later, late][:i + 1] for r in b]))
+        want = _rows(al.coupon_alerts(seen))
+        assert _rows(jobs.read_alerts(spark, p["alerts"])) == want and bool(want) == (i > 0)
+    touched = jobs.touched_minutes(lg.event_logs(logs_df(spark, late)), 300_000, 5_000)
+    assert touched.count() <= 12  # not the 30 hours between the two events
