@@ -82,6 +82,24 @@ def dedup_counts(startups: DataFrame) -> DataFrame:
     return daily.select("log_date", "launches", "kept", (F.col("launches") - F.col("kept")).alias("dropped"))
 
 
+def arrival_counts(startups: DataFrame, batch_seconds: int = 5) -> DataFrame:
+    """Launches by time of arrival, before and after dropping devices already seen on their day:
+    ``batch_start, received, unseen, added``.
+
+    A batch takes the launches that arrive within ``batch_seconds``, counted from the epoch.
+    ``unseen`` are those of devices that no earlier batch has for the same ``log_date``, and
+    ``added`` is the number of such devices.
+    """
+    width = batch_seconds * 1_000_000
+    batch = F.floor(F.unix_micros("arrival_ts") / F.lit(width))
+    per_device = startups.groupBy("log_date", "mid", batch.alias("batch")).agg(F.count_distinct("seq").alias("n"))
+    # A device has a row for each batch of a day at most, however many launches it sends.
+    first = F.col("batch") == F.min("batch").over(Window.partitionBy("log_date", "mid"))
+    counts = per_device.withColumn("first", first).groupBy("batch").agg(
+        F.sum("n").alias("received"), F.sum(F.when(F.col("first"), F.col("n")).otherwise(0)).alias("unseen"), F.count_if("first").alias("added"))
+    return counts.select(F.timestamp_micros(F.col("batch") * F.lit(width)).alias("batch_start"), "received", "unseen", "added")
+
+
 def launch_activity(startups: DataFrame) -> DataFrame:
     """Per day and hour before dedup: ``log_date, log_hour, launches, active_devices``."""
     per_device = _launches_per_device(startups, "log_date", "log_hour")

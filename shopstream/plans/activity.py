@@ -41,6 +41,11 @@ def dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
     return act.dedup_counts(lg.startup_logs(read_app_logs(spark, folder)))
 
 
+def dau_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 5 seconds of arrival, launches received, those of devices not seen before, and devices added."""
+    return act.arrival_counts(lg.startup_logs(read_app_logs(spark, folder)))
+
+
 def launch_activity_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Launches and distinct launching devices per day and hour, before dedup."""
     return act.launch_activity(lg.startup_logs(read_app_logs(spark, folder)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts as al
 from shopstream.operators import logs as lg
+from shopstream.operators import rings
 from shopstream.sources import read_app_logs
 
 
@@ -42,3 +43,9 @@ def alerts_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 def alerts_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per coupon account, the devices and minutes of the alerts it appears in."""
     return al.account_alerts(coupon_abuse_alerts(spark, folder))
+
+
+def farming_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device and account tied to an alerting device by coupon claims, directly or over others."""
+    events = _events(spark, folder)
+    return rings.farming_rings(events, al.alert_windows(events))

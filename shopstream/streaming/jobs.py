@@ -73,14 +73,24 @@ def first_seen_table(path: str) -> VersionTable:
 
 DAU_SCHEMA = ("mid string, uid string, appid string, area string, os string, ch string, vs string, log_type string, "
               "log_date date, log_hour string, ts bigint, received_ts timestamp, seq bigint")
+LAUNCH_SCHEMA = "seq bigint, mid string, log_date date, arrival_ts timestamp, arrival_date date"
 FIRST_SEEN_SCHEMA = "mid string, first_date date, first_ts bigint, first_seq bigint"
 
 
+def launch_table(path: str) -> VersionTable:
+    """Launches by ``seq``, so that one delivered again counts once."""
+    return VersionTable(path, ("seq",), ("arrival_ts",), "arrival_date")
+
+
 def daily_active_batch(batch: DataFrame, batch_id: int, table_path: str, rejects_path: str,
-                       first_seen_path: str | None = None) -> None:
-    """Add one batch of app logs to the daily active device table and, if given,
-    to the device first-seen table (earliest launch ever per device)."""
+                       first_seen_path: str | None = None, launches_path: str | None = None) -> None:
+    """Add one batch of app logs to the daily active device table and, if given, to the device
+    first-seen table (earliest launch ever per device) and to the launches behind the counts
+    of :func:`read_arrival_counts`."""
     startups = lg.startup_logs(batch)
+    if launches_path:
+        launches = startups.select("seq", "mid", "log_date", "arrival_ts", utc_date("arrival_ts").alias("arrival_date"))
+        launch_table(launches_path).append(launches, batch_id)
     daily_active_table(table_path).append(act.first_launch(startups, keep_order=True), batch_id)
     if first_seen_path:
         first_seen_table(first_seen_path).append(act.device_first_seen(startups), batch_id)
@@ -88,10 +98,10 @@ def daily_active_batch(batch: DataFrame, batch_id: int, table_path: str, rejects
 
 
 def daily_active_stream(logs: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-                        first_seen_path: str | None = None, **start_args) -> StreamingQuery:
+                        first_seen_path: str | None = None, launches_path: str | None = None, **start_args) -> StreamingQuery:
     """Stream app logs into the daily active device table (one row per date and device)
-    and optionally the device first-seen table."""
-    return start(logs, lambda b, i: daily_active_batch(b, i, table_path, rejects_path, first_seen_path),
+    and optionally the device first-seen table and the table of launches."""
+    return start(logs, lambda b, i: daily_active_batch(b, i, table_path, rejects_path, first_seen_path, launches_path),
                  checkpoint, "daily_active_devices", **start_args)
 
 
@@ -100,6 +110,11 @@ def read_first_seen(spark, path: str, days: list | None = None) -> DataFrame:
     return first_seen_table(path).read(spark, FIRST_SEEN_SCHEMA, days).select("mid", "first_date", "first_ts", "first_seq")
 
 
+def read_arrival_counts(spark, launches_path: str) -> DataFrame:
+    """What the running stream has received and added, per 5 seconds of arrival."""
+    return act.arrival_counts(launch_table(launches_path).versions(spark, LAUNCH_SCHEMA))
+
+
 def read_daily_active(spark, table_path: str, days: list | None = None) -> DataFrame:
     """The daily active device table with its served columns, of all days or of ``days`` alone."""
     return daily_active_table(table_path).read(spark, DAU_SCHEMA, days).select(*act.DAU_COLUMNS)
@@ -316,7 +331,7 @@ def _parsed_order_rows(entries: DataFrame) -> DataFrame:
 
 def scratch_paths(root: str) -> dict[str, str]:
     """Conventional table and checkpoint folders of the jobs under one root."""
-    names = ["dau", "first_seen", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
+    names = ["dau", "first_seen", "launches", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
              "users", "orders", "order_rejects", "sales", "order_table"]
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})

@@ -47,7 +47,8 @@ def test_daily_active_stream_equals_batch(spark, small_folder, scratch_dir):
     _split(os.path.join(small_folder, "app_logs.parquet"), inbox, 6)
     p = jobs.scratch_paths(scratch_dir)
     stream = read_file_stream(spark, inbox, APP_LOG_SCHEMA, max_files_per_trigger=2)
-    _run(jobs.daily_active_stream(stream, p["dau"], p["log_rejects"], p["ckpt_dau"], available_now=True))
+    _run(jobs.daily_active_stream(stream, p["dau"], p["log_rejects"], p["ckpt_dau"], launches_path=p["launches"], available_now=True))
+    assert _rows(jobs.read_arrival_counts(spark, p["launches"])) == _rows(activity.dau_stream_counts(spark, small_folder))
     want = _rows(activity.daily_active_devices(spark, small_folder))
     assert _rows(jobs.read_daily_active(spark, p["dau"])) == want
     assert _rows(jobs.read_log_rejects(spark, p["log_rejects"])) == _rows(activity.log_parse_rejects(spark, small_folder))
