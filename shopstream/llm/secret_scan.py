@@ -1,16 +1,18 @@
-"""Find secrets in texts: fixed patterns, then a character network over other candidates.
-
-The patterns give the certain findings. Every other long run of key-like characters is a
-candidate: a small convolutional network, in numpy, reads its characters and those around
-it. The network learns from the documents' own findings against look-alikes that are none,
-and its threshold is set on held-out findings, for a fixed recall.
+"""Find secrets in texts: fixed patterns, then a character network over all other candidates.
+
+The patterns give the certain findings. Every other run of key-like characters is a
+candidate, short or long: a small convolutional network, in numpy, reads all its characters
+and those around it. It learns from labelled findings and from look-alikes that are none,
+both also with their values exchanged for others of many forms, so that it goes by what a
+random key looks like and not by the few kinds that the patterns know. Its chances are
+calibrated, and its threshold set for a fixed recall, on documents held out from the fit.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,41 +21,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import per_text
+from shopstream.llm.quality import calibrate
 
 KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 NAMED = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 COLUMNS = "n_assign bigint, n_access bigint, n_hex bigint, n_learned bigint, base_sha256 string, spans string"
 
-# What the network reads: 16 characters before a candidate, its first 48, and 16 after them.
-BEFORE, INSIDE, AFTER = 16, 48, 16
-WIDTH, FILTERS = 5, 24
-GROUPS = ["", " \t\n", "aeiou", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "0123456789", "=:", "\"'", "-_", "+/", ".,;", "@", "#*$%&|<>!?"]
-GROUP_OF = np.full(128, len(GROUPS), np.int64)
-for _group, _characters in reversed(list(enumerate(GROUPS))):
+SHORTEST = 6
+AROUND = 16  # characters read on each side of a candidate
+WIDTH, FILTERS = 5, 16
+EDGE = WIDTH // 2
+BLOCK = 20_000  # characters convolved at once
+GROUPS = ["", " \t\n", "aeiou", "bcdf", "ghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "=:", "\"'", "-", "_", "+/", ".,;", "@", "#*$%&|<>!?"]
+GROUP_OF = np.full(129, len(GROUPS), np.uint8)  # the last is any character outside ASCII
+for _group, _characters in enumerate(GROUPS):
     GROUP_OF[[ord(c) for c in _characters]] = _group
+KEY_LIKE = np.zeros(129, bool)
+KEY_LIKE[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
 
 
 @dataclass
 class Network:
-    """One convolution, its strongest and its mean response, and a logistic output."""
+    """One convolution; its strongest and mean response before, in and after a candidate; a logistic output."""
 
     filters: np.ndarray  # place in the filter, character group, filter
     bias: np.ndarray
     output: np.ndarray
-    shift: float
+    shift: float = 0.0
+    slope: float = 1.0  # from here on the calibration and the threshold
+    level: float = 0.0
     threshold: float = 0.5
 
     def respond(self, codes: np.ndarray) -> np.ndarray:
-        steps = codes.shape[1] - WIDTH + 1
-        return np.maximum(sum(self.filters[i][codes[:, i:i + steps]] for i in range(WIDTH)) + self.bias, 0)
-
-    def chance(self, codes: np.ndarray) -> np.ndarray:
-        heat = self.respond(codes)
-        return 1 / (1 + np.exp(-(np.concatenate([heat.max(1), heat.mean(1)], 1) @ self.output + self.shift)))
+        """The responses centred on all characters but the first and last ``EDGE``."""
+        # Three places are looked up together, then two, in tables of all their combinations.
+        f, groups, codes = self.filters, len(self.filters[0]), codes.astype(np.int32)
+        three = (f[0][:, None, None] + f[1][:, None] + f[2]).reshape(-1, FILTERS)
+        two = (f[3][:, None] + f[4] + self.bias).reshape(-1, FILTERS)
+        pairs = codes[:-1] * groups + codes[1:]
+        heat = three.take(pairs[:-3] * groups + codes[2:-2], 0)
+        heat += two.take(pairs[3:], 0)
+        return np.maximum(heat, 0, out=heat)
+
+    def pool(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """What the output reads of neighbouring candidates ``first`` to ``last``: strongest, then mean responses.
+
+        Characters are convolved in pieces, so a candidate may be of any length.
+        """
+        low, high = int(first[0]) - AROUND, int(last[-1]) + AROUND
+        bounds = np.stack([first - AROUND, first, last, last + AROUND], 1) - low
+        pooled = np.zeros((len(first), 6, FILTERS), np.float32)
+        for start in range(0, high - low, BLOCK):
+            stop = min(high - low, start + BLOCK)
+            heat = np.concatenate([self.respond(codes[low + start - EDGE:low + stop + EDGE]), np.zeros((1, FILTERS), np.float32)])
+            inside = np.clip(bounds, start, stop) - start
+            pairs = np.stack([inside[:, :3], inside[:, 1:]], 2).ravel()  # even places start a region
+            some = (inside[:, 1:] > inside[:, :3])[..., None]
+            top, total = (np.where(some, f.reduceat(heat, pairs)[::2].reshape(-1, 3, FILTERS), 0) for f in (np.maximum, np.add))
+            np.maximum(pooled[:, :3], top, out=pooled[:, :3])
+            pooled[:, 3:] += total
+        pooled[:, 3:] /= np.diff(bounds, axis=1)[..., None]
+        return pooled.reshape(-1, 6 * FILTERS)
+
+    def score(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The output for each candidate, taking about ``BLOCK`` characters at a time."""
+        found, at = [np.zeros(0)], 0
+        while at < len(first):
+            end = max(at + 1, int(np.searchsorted(last, first[at] + BLOCK - 2 * AROUND)))
+            found.append(self.pool(codes, first[at:end], last[at:end]) @ self.output.astype(np.float32) + self.shift)
+            at = end
+        return np.concatenate(found)
+
+    def chance(self, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The calibrated probability that each candidate is a secret."""
+        return 1 / (1 + np.exp(-(self.slope * self.score(codes, first, last) + self.level)))
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -65,116 +109,146 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Other runs of key-like characters with a digit and a letter."""
-    for m in RUN.finditer(text):
-        a, b = m.span()
-        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and not any(s < b and a < e for s, _, e in taken):
-            yield a, b
+def lay_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in one array (128 for any outside ASCII), with room between them, and where each starts."""
+    room = np.zeros(AROUND + EDGE, np.uint8)
+    parts = [np.minimum(np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32), 128).astype(np.uint8) for t in texts]
+    starts = np.cumsum([len(room)] + [len(p) + len(room) for p in parts])[:-1]
+    return np.concatenate([room, *[x for p in parts for x in (p, room)]]), starts.astype(np.int64)
+
+
+def candidates(points: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place (exclusive) of the key-like runs that touch no place of ``taken``."""
+    steps = np.diff(KEY_LIKE[points].astype(np.int8), prepend=0, append=0)
+    first, last = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
+    seen = np.append(0, np.cumsum(taken))
+    kept = (last - first >= SHORTEST) & (seen[last] == seen[first])
+    return first[kept], last[kept]
+
 
+def made_up_secret(draw: np.random.Generator) -> str:
+    """A random key: letters and digits of some alphabet, at times after a short prefix or in groups."""
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabet = [lower + upper + digits, lower + upper + digits, lower + digits, upper + digits, lower + upper + digits + "+/", lower + upper + digits + "-_"][draw.integers(6)]
+    value = "".join(draw.choice(list(alphabet), int(draw.integers(16, 65))))
+    grouped = "-".join([str(draw.integers(10**9, 10**13)), value[:32]])
+    prefix = "".join(draw.choice(list(lower), int(draw.integers(2, 5)))) + str(draw.choice(["_", "-"]))
+    return [value, value, value + "=", prefix + value, prefix + grouped, prefix + "".join(draw.choice(list(lower), 4)) + prefix[-1] + value][draw.integers(6)]
 
-def encode(text: str, start: int, end: int) -> np.ndarray:
-    """The character groups in and around a candidate; group 0 fills what is missing."""
-    def codes(part: str, size: int, right: bool = False) -> np.ndarray:
-        points = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32)
-        own = np.where(points < 128, GROUP_OF[np.minimum(points, 127)], len(GROUPS))
-        return np.pad(own, (size - len(own), 0) if right else (0, size - len(own)))
 
-    return np.concatenate([codes(text[max(0, start - BEFORE):start], BEFORE, True), codes(text[start:min(end, start + INSIDE)], INSIDE), codes(text[end:end + AFTER], AFTER)])
+def made_up_look_alike(draw: np.random.Generator, words: list[str]) -> str:
+    """A value that is no secret: an identifier, path, date, version, number, UUID or checksum."""
+    raw, some = draw.bytes(32), [str(w) for w in draw.choice(words, 4)]
+    number = str(draw.integers(10**6, 10**12))
+    return [
+        str(uuid.UUID(bytes=raw[:16])), str(uuid.UUID(bytes=raw[:16])).upper(), raw[:int(draw.choice([4, 8, 10, 11]))].hex(), raw[:int(draw.choice([16, 20, 32]))].hex().upper(),
+        "/".join(["", *some, some[1] + number[:1], "-".join(some[:2])]), "/".join(some[:3]) + "/" + number[:4], "_".join(some[:3]), "-".join(some), "".join(w.capitalize() for w in some[:3]), some[0] + number[:3],
+        f"20{number[:2]}-{number[2:4]}-{number[4:6]}T{number[:2]}", number, "-".join([number[:3], number[3:6], number]), some[0].upper() + "_" + some[1].upper(), "=" * 20, "-" * 30,
+    ][draw.integers(16)]
 
 
-def fit(codes: np.ndarray, secret: np.ndarray, recall: float, rounds: int = 60) -> Network:
-    """Train on four fifths of the rows and set the threshold on the secrets among the rest.
+def examples(text: str, number: int, most: int = 24) -> list[tuple[bytes, bool]]:
+    """What the network learns from a text: characters in and around a value, and whether it is a secret.
 
-    The threshold is the highest that still finds the share ``recall`` of them.
+    Values are the certain findings but plain hexadecimal ones, which checksums share, and up
+    to ``most`` other candidates, evenly spread. Each place is also used with made-up values.
     """
-    draw = np.random.default_rng(0)
-    order = draw.permutation(len(codes))
-    codes, secret = codes[order], secret[order]
-    held = np.arange(len(codes)) % 5 == 4
-    model = Network(draw.normal(0, 0.2, (WIDTH, len(GROUPS) + 1, FILTERS)), np.zeros(FILTERS), draw.normal(0, 0.1, 2 * FILTERS), 0.0)
-    x, y = codes[~held], secret[~held].astype(float)
-    weight = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
-    seen = [np.zeros_like(model.filters), np.zeros(FILTERS), np.zeros(2 * FILTERS), np.zeros(())]
+    draw = np.random.default_rng(number % 2**32)
+    spans = base_spans(text)
+    found = [(end - len(ASSIGN.match(text, start)[2]) if kind == 0 else start, end) for start, kind, end in spans if kind != 2]
+    points, _ = lay_out([text])
+    taken = np.zeros(len(points), bool)
+    for start, _, end in spans:
+        taken[AROUND + EDGE + start:AROUND + EDGE + end] = True
+    first, last = candidates(points, taken)
+    chosen = np.unique(np.linspace(0, len(first) - 1, min(most, len(first))).astype(int))
+    others = [(int(first[i]) - AROUND - EDGE, int(last[i]) - AROUND - EDGE) for i in chosen]
+    words = [w for w in re.findall(r"[a-z]{3,9}", text)[:500]] or ["name"]
+    rows = [(text[a:b], a, b, True) for a, b in found if HEX.fullmatch(text[a:b]) is None] + [(text[a:b], a, b, False) for a, b in others]
+    for a, b in [*found * 4, *others[::4]]:
+        rows += [(made_up_secret(draw), a, b, True), (made_up_look_alike(draw, words), a, b, False)]
+    room = AROUND + EDGE
+    windows = [(text[max(0, a - room):a].rjust(room, "\0") + value + text[b:b + room].ljust(room, "\0"), secret) for value, a, b, secret in rows]
+    return [(lay_out([w])[0][room:-room].tobytes(), secret) for w, secret in windows]
+
+
+def fit(windows: list[bytes], secret: np.ndarray, held: np.ndarray, recall: float, rounds: int = 12) -> Network:
+    """Train on the rows outside ``held``; calibrate and set the threshold on those in it.
+
+    The threshold is the highest that still finds the share ``recall`` of the held-out secrets.
+    """
+    draw, room = np.random.default_rng(0), AROUND + EDGE
+    model = Network(draw.normal(0, 0.2, (WIDTH, len(GROUPS) + 1, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), draw.normal(0, 0.1, 6 * FILTERS))
+    codes, size = [GROUP_OF[np.frombuffer(w, np.uint8)] for w in windows], np.array([len(w) for w in windows])
+
+    def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(size[rows])
+        return np.concatenate([codes[i] for i in rows]), ends - size[rows] + room, ends - room
+
+    weight = np.where(secret, 0.5 / max(1, secret[~held].sum()), 0.5 / max(1, (~secret)[~held].sum())) * (~held).sum()
+    seen = [np.zeros_like(model.filters), np.zeros(FILTERS), np.zeros(6 * FILTERS), np.zeros(())]
+    known = np.eye(len(GROUPS) + 1, dtype=np.float32)
     for _ in range(rounds):
-        for part in np.array_split(draw.permutation(len(x)), max(1, len(x) // 256)):
-            heat = model.respond(x[part])
-            pooled = np.concatenate([heat.max(1), heat.mean(1)], 1)
-            error = weight[part] * (1 / (1 + np.exp(-(pooled @ model.output + model.shift))) - y[part]) / len(part)
-            back = error[:, None] * model.output
-            slope = np.repeat(back[:, None, FILTERS:] / heat.shape[1], heat.shape[1], 1)
-            np.put_along_axis(slope, heat.argmax(1)[:, None], np.take_along_axis(slope, heat.argmax(1)[:, None], 1) + back[:, None, :FILTERS], 1)
-            slope *= heat > 0
-            filters = np.zeros_like(model.filters)
-            for i in range(WIDTH):
-                known = np.eye(len(GROUPS) + 1)[x[part][:, i:i + heat.shape[1]]]
-                filters[i] = np.tensordot(known, slope, ([0, 1], [0, 1]))
-            steps = []
-            for s, g in zip(seen, (filters, slope.sum((0, 1)), pooled.T @ error, error.sum())):
+        order = draw.permutation(np.flatnonzero(~held))
+        for rows in np.array_split(order, max(1, len(order) // 256)):
+            flat, first, last = gathered(rows)
+            bounds = np.stack([first - AROUND, first, last], 1).ravel() - EDGE
+            lengths = np.stack([np.full_like(first, AROUND), last - first, np.full_like(first, AROUND)], 1).ravel()
+            heat = model.respond(flat)
+            places = np.arange(lengths.sum()) + np.repeat(bounds - (np.cumsum(lengths) - lengths), lengths)
+            own = heat[places]  # the responses of all regions, end to end
+            starts = np.cumsum(lengths) - lengths
+            top, mean = np.maximum.reduceat(own, starts), np.add.reduceat(own, starts) / lengths[:, None]
+            pooled = np.concatenate([top.reshape(-1, 3 * FILTERS), mean.reshape(-1, 3 * FILTERS)], 1)
+            error = weight[rows] * (1 / (1 + np.exp(-(pooled @ model.output + model.shift))) - secret[rows]) / len(rows)
+            back = (error[:, None] * model.output).reshape(-1, 2, 3, FILTERS)
+            to_top, to_mean = (back[:, i].reshape(-1, FILTERS) for i in range(2))
+            slope = (own == np.repeat(top, lengths, 0)) * np.repeat(to_top, lengths, 0) + np.repeat(to_mean / lengths[:, None], lengths, 0)
+            slope = (slope * (own > 0)).astype(np.float32)
+            steps = (np.stack([known[flat[places + i]].T @ slope for i in range(WIDTH)]), slope.sum(0), pooled.T @ error, error.sum())
+            parts = []
+            for s, g in zip(seen, steps):
                 s *= 0.95
                 s += 0.05 * g * g
-                steps.append(0.01 * g / (np.sqrt(s) + 1e-6))
-            model.filters -= steps[0]
-            model.bias -= steps[1]
-            model.output -= steps[2]
-            model.shift -= float(steps[3])
-    known = np.sort(model.chance(codes[held & secret]))
-    if len(known):
-        model.threshold = float(known[int((1 - recall) * len(known))])
+                parts.append(0.01 * g / (np.sqrt(s) + 1e-6))
+            model.filters -= parts[0]
+            model.bias -= parts[1]
+            model.output -= parts[2]
+            model.shift -= float(parts[3])
+    rows = np.flatnonzero(held)
+    model.slope, model.level = calibrate(model.score(*gathered(rows)), secret[rows])
+    hits = np.sort(model.chance(*gathered(rows[secret[rows]])))
+    model.threshold = float(hits[int((1 - recall) * len(hits))])
     return model
 
 
-def labelled_findings(text: str) -> tuple[list[np.ndarray], list[bool]]:
-    """Certain findings, and look-alikes that are none, as the network reads them.
+def train(docs: DataFrame, rows: int = 600, recall: float = 0.95) -> Network | None:
+    """A network from at most ``rows`` documents with findings and half as many of any kind.
 
-    A finding is the secret value itself. Look-alikes are long words, addresses, numbers and
-    codes of signs around them. Each finding comes twice, the second time without what stands
-    around it, so that neither the value nor its surroundings alone decide.
+    Documents are chosen by the hash of their id, so reruns agree; only then are their texts
+    fetched, and only the windows around values, as character codes, reach the driver. A
+    fifth of the documents is held out from the fit. Without secrets or look-alikes in both
+    parts there is no network.
     """
-    codes, secret = [], []
-    taken = base_spans(text)
-    for start, kind, end in taken:
-        if kind == 0:
-            start = end - len(ASSIGN.match(text, start)[2])
-        whole = encode(text, start, end)
-        alone = whole.copy()
-        alone[:BEFORE] = alone[BEFORE + INSIDE:] = GROUP_OF[ord(" ")]
-        codes += [whole, alone]
-        secret += [True, True]
-    for m in list(re.finditer(r"[^\s]{12,}", text))[:20]:
-        if not any(s < m.end() and m.start() < e for s, _, e in taken):
-            codes.append(encode(text, *m.span()))
-            secret.append(False)
-    return codes, secret
-
-
-def train(docs: DataFrame, rows: int = 1500, recall: float = 0.95) -> Network | None:
-    """A network from at most ``rows`` documents with findings and as many of any kind.
-
-    The rows are those with the lowest hashes, so reruns agree. Fewer than ten findings or
-    look-alikes give no network.
-    """
-    hints = f"(?i){NAMED.pattern}|AKIA[A-Z0-9]{{16}}|{HEX.pattern}"
-    rank = F.xxhash64("doc_id", "text")
-    usable = docs.select("doc_id", "text").where(F.length("text") > 0)
-    chosen = [usable.where(F.col("text").rlike(hints)).orderBy(rank).limit(rows), usable.where(F.pmod(rank, F.lit(16)) == 0).orderBy(rank).limit(rows)]
+    hints = f"(?i){NAMED.pattern}|(?-i:{ACCESS.pattern})"
+    ranked = docs.where(F.col("doc_id").isNotNull() & (F.length("text") > 0)).select("doc_id", F.xxhash64("doc_id").alias("rank"), F.col("text").rlike(hints).alias("hinted"))
+    chosen = ranked.where("hinted").orderBy("rank", "doc_id").limit(rows).unionByName(ranked.orderBy("rank", "doc_id").limit(rows // 2)).select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most 1.5 * rows ids
 
     def start():
         def compute(texts: pa.Array) -> dict:
-            found = [labelled_findings(t) for t in texts.to_pylist()]
-            return {"codes": pa.array([b"".join(c.astype(np.uint8).tobytes() for c in codes) for codes, _ in found], pa.binary()),
-                    "secret": pa.array([bytes(secret) for _, secret in found], pa.binary())}
+            found = [examples(t or "", int.from_bytes(hashlib.sha256((t or "").encode()).digest()[:8])) for t in texts.to_pylist()]
+            return {"windows": pa.array([[w for w, _ in f] for f in found], pa.list_(pa.binary())), "secret": pa.array([[s for _, s in f] for f in found], pa.list_(pa.bool_()))}
 
         return compute
 
-    found = per_text(chosen[0].unionByName(chosen[1]), start, "codes binary, secret binary").drop("doc_id").toArrow()
-    codes = np.frombuffer(b"".join(found["codes"].to_pylist()), np.uint8).reshape(-1, BEFORE + INSIDE + AFTER).astype(np.int64)
-    secret = np.frombuffer(b"".join(found["secret"].to_pylist()), np.uint8) == 1
-    if min(secret.sum(), (~secret).sum()) < 10:
+    found = sorted(per_text(texts, start, "windows array<binary>, secret array<boolean>").toArrow().to_pylist(), key=lambda r: (r["doc_id"], r["windows"]))
+    windows = [w for r in found for w in r["windows"]]
+    secret = np.array([s for r in found for s in r["secret"]], bool)
+    held = np.repeat(np.arange(len(found)) % 5 == 4, [len(r["windows"]) for r in found])
+    if min([(secret & held).sum(), (secret & ~held).sum(), (~secret & held).sum(), (~secret & ~held).sum()], default=0) < 5:
         return None
-    few = np.concatenate([np.flatnonzero(s)[:3000] for s in (secret, ~secret)])
-    order = few[np.lexsort([codes[few][:, i] for i in range(codes.shape[1])])]  # not the order of arrival
-    return fit(codes[order], secret[order], recall)
+    return fit(windows, secret, held, recall)
 
 
 def find_secrets(docs: DataFrame, model: Network | None) -> DataFrame:
@@ -187,18 +261,25 @@ def find_secrets(docs: DataFrame, model: Network | None) -> DataFrame:
     def listed(spans: list[tuple[int, int, int]]) -> str:
         return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
+    def learned(texts: list[str], base: list[list[tuple[int, int, int]]]) -> list[tuple[int, int, int]]:
+        """Number of the text, start and end of the candidates that the network takes for secrets."""
+        points, starts = lay_out(texts)
+        taken = np.zeros(len(points), bool)
+        for at, spans in zip(starts, base):
+            for start, _, end in spans:
+                taken[at + start:at + end] = True
+        first, last = candidates(points, taken)
+        likely = model.chance(GROUP_OF[points], first, last) >= model.threshold
+        of = np.searchsorted(starts, first[likely], "right") - 1
+        return list(zip(of.tolist(), (first[likely] - starts[of]).tolist(), (last[likely] - starts[of]).tolist()))
+
     def start():
         def compute(texts: pa.Array) -> dict:
             texts = [t or "" for t in texts.to_pylist()]
             base = [base_spans(t) for t in texts]
             every = [list(b) for b in base]
-            if model:
-                places = [(i, a, b) for i, t in enumerate(texts) for a, b in candidates(t, base[i])]
-                for some in (places[i:i + 2000] for i in range(0, len(places), 2000)):
-                    chance = model.chance(np.stack([encode(texts[i], a, b) for i, a, b in some]))
-                    for (i, a, b), likely in zip(some, chance >= model.threshold):
-                        if likely:
-                            every[i].append((a, 3, b))
+            for i, a, b in learned(texts, base) if model and texts else []:
+                every[i].append((a, 3, b))
             counts = np.array([np.bincount([kind for _, kind, _ in spans], minlength=4) for spans in every]).reshape(-1, 4)
             return {f"n_{kind}": counts[:, i] for i, kind in enumerate(KINDS)} | {
                 "base_sha256": [hashlib.sha256(listed(b).encode()).hexdigest() for b in base],
