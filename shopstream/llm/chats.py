@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.shared import join_hot, running_total
+from shopstream.llm.shared import cut_lineage, join_hot, running_total
 
 BLOCK = 1024
 PART = 256
@@ -27,17 +27,17 @@ def number_turns(turns: DataFrame) -> DataFrame:
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Add ``prefix``: two sums of hashes over each turn and those before it.
+    """``conv_id, place, prefix``: two sums of hashes over each turn and those before it.
 
     A turn's hash covers its place, so equal sums mean equal turns in equal order. The sums
     are modulo 2^31 twice over (62 bits) and cannot overflow.
     """
+    parts = [F.pmod(F.xxhash64(F.lit(i), "place", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))), F.lit(2**31)) for i in range(2)]
+    turns = turns.select("conv_id", "place", "block", *[part.alias(f"hash{i}") for i, part in enumerate(parts)])  # the texts stay behind
     for i in range(2):
-        part = F.pmod(F.xxhash64(F.lit(i), "place", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))), F.lit(2**31))
-        turns = turns.withColumn(f"hash{i}", part)
-        turns = running_total(turns, f"hash{i}", "block", [F.col("place")], ["conv_id"], f"before{i}")
+        turns = cut_lineage(running_total(turns, f"hash{i}", "block", [F.col("place")], ["conv_id"], f"before{i}"))
     sums = [F.pmod(F.col(f"before{i}") + F.col(f"hash{i}"), F.lit(2**31)) for i in range(2)]
-    return turns.withColumn("prefix", F.shiftleft(sums[0], 31) + sums[1])
+    return turns.select("conv_id", "place", (F.shiftleft(sums[0], 31) + sums[1]).alias("prefix"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the one with the smallest id stays.
     """
-    hashed = prefix_hashes(turns).select("conv_id", "place", "prefix")
+    hashed = prefix_hashes(turns)
     whole = hashed.groupBy("conv_id").agg(F.max(F.struct("place", "prefix")).alias("last")).select("conv_id", "last.*")
     first = whole.groupBy("place", "prefix").agg(F.min("conv_id").alias("conv_id"))
     # A conversation goes on after a prefix if the prefix is not its last turn.
@@ -67,8 +67,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
     without ``conv_id`` belong to no conversation; a null role reads "unknown", a null text
     is empty.
     """
-    turns = number_turns(turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull()).distinct())
-    kept = join_hot(turns.select("conv_id", "place", "role", "text"), maximal_conversations(turns), ["conv_id"])
+    turns = cut_lineage(turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull()).distinct())
+    turns = cut_lineage(number_turns(turns))
+    kept = join_hot(turns.select("conv_id", "place", "role", "text"), cut_lineage(maximal_conversations(turns)), ["conv_id"])
     lines = F.array_sort(F.collect_list(F.struct("place", render_turn(F.col("role"), F.col("text")).alias("line"))))
     return (kept.groupBy("conv_id", F.floor(F.col("place") / PART).alias("part"))
             .agg(F.max("n_turns").alias("n_turns"), F.array_join(lines["line"], "").alias("text")))
