@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm.shared import broadcast_small, cut_lineage, join_hot, running_total
+from shopstream.llm.shared import cut_lineage, join_hot, running_total
 from shopstream.llm.words import WORD
 
 SYMBOLS = "#*$%&|<>"
@@ -47,25 +47,25 @@ def source_targets(sizes: DataFrame, most: int = 3) -> DataFrame:
     return levels.select("source", "source_size", F.when(F.col("full"), limit).otherwise(share * F.col("weight")).cast("double").alias("target"))
 
 
-def fill_gaps(ordered: DataFrame, gaps: DataFrame, group: list[str]) -> DataFrame:
-    """``gap, rows`` for each source: the later documents that still fit, and what they leave open.
+def fill_gaps(ordered: DataFrame, gaps: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The later documents that still fit, as ``row``, and what they leave open, as ``gaps`` again.
 
-    Documents that do not fit are passed over, in key order. Of equally long ones the first
-    are taken, so no more of a length than fill the gap alone need a look; that bounds the
-    list of a source by its gap, however many documents it has.
+    Documents that do not fit are passed over, in key order. Each round takes the documents
+    up to the first that does not fit what is left, by running sums over blocks, and then
+    drops all longer than the rest, so no list of a source's documents meets in one row.
     """
-    later = join_hot(ordered.where(~F.col("fits") & (F.col("size") > 0)), gaps, group).where("size <= gap")
-    later = later.select(*group, "size", "block", "key", "doc_id", "row", "gap")
-    later = running_total(later, "size", "block", [F.col("key"), F.col("doc_id"), F.col("row")], [*group, "size"], "alike").where("alike + size <= gap")
-
-    def take(seen: Column, doc: Column) -> Column:
-        more = F.struct((seen["gap"] - doc["size"]).alias("gap"), F.concat(seen["rows"], F.array(doc["row"])).alias("rows"))
-        return F.when(doc["size"] <= seen["gap"], more).otherwise(seen)
-
-    none = F.array().cast("array<bigint>")
-    found = later.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("key", "doc_id", "row", "size"))).alias("docs"))
-    end = F.aggregate("docs", F.struct("gap", none.alias("rows")), take)  # null for a source without such documents
-    return gaps.join(found, group, "left").select(*group, F.coalesce(end["gap"], "gap").alias("gap"), end["rows"].alias("rows"))
+    left = ordered.where(~F.col("fits") & (F.col("size") > 0)).select(*group, "size", "block", "key", "doc_id", "row")
+    taken = left.select("row").limit(0)
+    while True:
+        left = cut_lineage(join_hot(left, gaps, group).where("size <= gap"))
+        if left.isEmpty():
+            return taken, gaps
+        summed = running_total(left, "size", "block", [F.col("key"), F.col("doc_id"), F.col("row")], group, "earlier")
+        summed = cut_lineage(summed.withColumn("fits", F.col("earlier") + F.col("size") <= F.col("gap")).drop("earlier", "gap"))
+        more, left = summed.where("fits"), summed.where("not fits").drop("fits")
+        taken = taken.unionByName(more.select("row"))
+        used = more.groupBy(*group).agg(F.sum("size").alias("used"))
+        gaps = cut_lineage(gaps.join(used, group, "left").select(*group, (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")))
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -95,11 +95,10 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     ordered = ordered.withColumn("fits", F.col("earlier") + F.col("size") <= F.col("rest"))
     ordered = cut_lineage(ordered)
     gaps = ordered.groupBy(*group).agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap"))
-    filled = cut_lineage(fill_gaps(ordered, gaps, group))
-    more = broadcast_small(filled.select(F.explode("rows").alias("row"), F.lit(True).alias("more")), 1_000_000)
-    ordered = ordered.join(more, "row", "left").withColumn("fits", F.col("fits") | F.coalesce("more", F.lit(False))).drop("more")
+    taken, gaps = fill_gaps(ordered, cut_lineage(gaps), group)
+    ordered = ordered.join(taken.withColumn("more", F.lit(True)), "row", "left").withColumn("fits", F.col("fits") | F.coalesce("more", F.lit(False))).drop("more")
     off = F.abs(F.col("size") - F.col("gap"))
-    last = (join_hot(ordered.where(~F.col("fits")), filled.drop("rows"), group).where(off < F.col("gap"))
+    last = (join_hot(ordered.where(~F.col("fits")), gaps, group).where(off < F.col("gap"))
             .groupBy(*group).agg(F.min(F.struct(off, F.col("key"), F.col("row")))["row"].alias("last")))
     copies = F.col("epochs") + (F.col("fits") | F.coalesce(F.col("row") == F.col("last"), F.lit(False))).cast("bigint")
     return (join_hot(ordered, last, group, "left").withColumn("copies", copies)
