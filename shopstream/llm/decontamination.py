@@ -73,9 +73,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     # All seeds that meet at one offset of item and document lead to the same comparison.
     hits = seeds(texts, "doc_id").join(broadcast_small(known, 1_000_000), "seed")
     hits = hits.select("doc_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    hits = hits.join(broadcast_small(items.withColumnRenamed("words", "item"), 100_000), "item_key").select("doc_id", F.struct("item_id", "item", "shift").alias("hit"))
-    hits = cut_lineage(hits)
+    hits = cut_lineage(hits)  # three numbers each
 
-    found = texts.join(broadcast_small(hits, 100_000), "doc_id").where(matched_words(F.col("words"), F.col("hit")) >= least * stretch_size(F.col("hit")))
+    # The item's words join where they are compared, to the few documents with a hit.
+    found = texts.join(broadcast_small(hits, 1_000_000), "doc_id").join(items.withColumnRenamed("words", "item"), "item_key")
+    found = found.select("doc_id", "words", F.struct("item_id", "item", "shift").alias("hit"))
+    found = found.where(matched_words(F.col("words"), F.col("hit")) >= least * stretch_size(F.col("hit")))
     return (found.select("doc_id", "hit.item_id", matched_words(F.col("words"), F.col("hit")).alias("matched")).groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("matched").cast("bigint").alias("matched_words")))
