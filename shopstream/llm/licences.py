@@ -143,6 +143,10 @@ for _kind, (_name, _versions) in GNU.items():
         _number = _version.removesuffix(".0")
         add_gnu_notices(f"{_kind}-{_version}", f"GNU {_name} Public License", _number)
         _forms = [f"{_long}{_v}{_n}" for _long in (f"GNU {_name} Public License ", f"GNU {_kind} ", f"{_kind} ", _kind) for _v in ("version ", "v", "v. ", "") for _n in dict.fromkeys([_number, _version])]
+        for _n in dict.fromkeys([_number, _version]):
+            state(f"{_kind}-{_version}", f"under version {_n} of the GNU {_name} Public License")
+            for _later in LATER:
+                state(f"{_kind}-{_version}-or-later", f"under version {_n} of the GNU {_name} Public License {_later}")
         NAMES[f"{_kind}-{_version}"] = _forms
         NAMES[f"{_kind}-{_version}-or-later"] = [f"{_form} {_later}" for _form in _forms for _later in LATER] + [f"{_kind}-{_version}-or-later"]
 add_gnu_notices("LGPL-2.0", "GNU Library General Public License", "2")
@@ -156,6 +160,9 @@ for _licence, _names in NAMES.items():
             for _name in [*_names, _licence]:
                 state(_licence, f"{_verb} {_link} {_name}")
 
+RESERVED = "all-rights-reserved"
+NEAR = 200  # characters; a licence this close after reserved rights grants them
+
 WORD = re.compile(r"[^\W_]+")
 DECLARED = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.:+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.:+-]*[\w+]\)*)*)")
 
@@ -225,7 +232,8 @@ class Recogniser:
                 result.append((self.rules[names[at:at + size]], found[at][0], found[at + size - 1][1]))
             at += size or 1
         result += [(licence, start, end) for start, end, licence in declared_licences(text)]
-        return sorted(result, key=lambda r: r[1:])
+        result.sort(key=lambda r: r[1:])
+        return [r for r, after in zip(result, [*result[1:], None]) if r[0] != RESERVED or not after or after[0] == RESERVED or after[1] - r[2] > NEAR]
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES) -> DataFrame:
@@ -233,7 +241,8 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     Places are in characters, the end exclusive. Repeated notices and repeated rows each
     count; texts that are null, empty or without a notice give no row. Sentences of a known
-    licence that follow no rule (a lone condition, say) are not a notice.
+    licence that follow no rule (a lone condition, say) are not a notice, and neither are
+    reserved rights right before a licence.
     """
     def start():
         known = Recogniser(sentences, rules)

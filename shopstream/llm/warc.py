@@ -48,7 +48,7 @@ def find_originals(heads: DataFrame, least: int = 0) -> DataFrame:
 def write_archive(pages: DataFrame, folder: str, least: int = 0) -> None:
     """Write each row of ``pages`` (``page_id, url, html``) as a WARC record to ``folder``.
 
-    The files are gzipped, each a sequence of records. A null html is an empty payload; a
+    The files are gzipped, each a sequence of up to 10,000 records. A null html is an empty payload; a
     null url becomes the record's own id.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -64,7 +64,7 @@ def write_archive(pages: DataFrame, folder: str, least: int = 0) -> None:
     fields = [
         ("WARC-Type", F.when(repeats, "revisit").otherwise("response")),
         ("WARC-Record-ID", F.concat(F.lit("<"), own, F.lit(">"))),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", address),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         ("X-Payload-Length", F.col("payload_bytes").cast("string")),
@@ -76,7 +76,7 @@ def write_archive(pages: DataFrame, folder: str, least: int = 0) -> None:
     head = [F.concat(F.lit(f"{name}: "), value, F.lit(BREAK)) for name, value in fields]  # null where there is no value
     record = F.concat(F.lit(f"WARC/1.1{BREAK}"), F.concat_ws("", *head), F.lit(BREAK), F.col("body"))
     # Two breaks end a record, as the line separator of a text file.
-    records.withColumn("body", body).select(record.alias("value")).write.option("lineSep", BREAK * 2).option("compression", "gzip").text(folder)
+    records.withColumn("body", body).select(record.alias("value")).write.option("maxRecordsPerFile", 10_000).option("lineSep", BREAK * 2).option("compression", "gzip").text(folder)
 
 
 def parse_archive(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -186,6 +186,21 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert texts[7, 2].startswith("<|user|>\n512\n") and texts[7, 2].endswith("\n599\n")
 
 
+def test_maximal_conversations_equal_brute_force(spark):
+    draw = random.Random(8)
+    # Short conversations of few words, made up for the test, so that many continue or repeat others.
+    talks = {i: [(draw.choice(["user", None]), draw.choice(["a", "b", None])) for _ in range(draw.randrange(1, 7))] for i in range(400)}
+    rows = [(i, k, role, text) for i, turns in talks.items() for k, (role, text) in enumerate(turns)]
+    found = chats.format_chats(spark.createDataFrame(rows * 2, "conv_id bigint, turn bigint, role string, text string")).collect()
+
+    def plain(turns):  # a null text is an empty one, a null role another than "unknown" only in name
+        return tuple((role or "", text or "") for role, text in turns)
+
+    known = [(i, plain(t)) for i, t in talks.items()]
+    kept = {i for i, t in known if not any(o[:len(t)] == t and (len(o) > len(t) or k < i) for k, o in known if k != i)}
+    assert {r.conv_id for r in found} == kept and len(found) == len(kept) < 300
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [(1, "x", "y")]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
