@@ -95,6 +95,13 @@ def table_messages(entries: DataFrame, table: str, events=("INSERT",)) -> DataFr
     return compute_once(rows, F.map_from_entries("after"), "m").drop("after")
 
 
+def topic_messages(published: DataFrame) -> DataFrame:
+    """Messages read back from a topic (``seq, row_index, message, arrival_ts``), as
+    :func:`table_messages` gives them."""
+    rows = published.select("seq", "row_index", "arrival_ts", "message")
+    return compute_once(rows, F.from_json("message", "map<string,string>"), "m").drop("message")
+
+
 def _field(name: str) -> Column:
     return F.col("m")[name]
 
@@ -148,7 +155,12 @@ def orders(entries: DataFrame, *columns: str) -> DataFrame:
     Name the ``columns`` a query needs: versions are shuffled whole, and addresses and
     comments run to kilobytes.  Without names all columns are kept.
     """
-    msgs = table_messages(entries, ORDER_TABLE).where(order_check().isNull())
+    return newest_orders(table_messages(entries, ORDER_TABLE), *columns)
+
+
+def newest_orders(messages: DataFrame, *columns: str) -> DataFrame:
+    """:func:`orders` of order messages."""
+    msgs = messages.where(order_check().isNull())
     typed = msgs.select("seq", "row_index", *order_columns(), "arrival_ts",
                         text_date(_field("create_time")).alias("create_date"),
                         text_hour(_field("create_time")).alias("create_hour"))
@@ -173,7 +185,12 @@ def detail_columns(names: tuple[str, ...] = DETAIL_FIELDS) -> list[Column]:
 
 def parse_order_details(entries: DataFrame) -> DataFrame:
     """Order line insert messages that parse, one row per ``(seq, row_index)``."""
-    msgs = table_messages(entries, DETAIL_TABLE).where(detail_check().isNull())
+    return typed_details(table_messages(entries, DETAIL_TABLE))
+
+
+def typed_details(messages: DataFrame) -> DataFrame:
+    """:func:`parse_order_details` of order line messages."""
+    msgs = messages.where(detail_check().isNull())
     return msgs.select("seq", "row_index", *detail_columns(), "arrival_ts").dropDuplicates(["seq", "row_index"])
 
 
@@ -247,6 +264,11 @@ def shop_records(entries: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame
 
 # ---------------------------------------------------------------- users
 
+def user_check() -> Column:
+    """``id`` for a user message without one, else null."""
+    return F.when(_field("id").isNull(), F.lit("id"))
+
+
 def user_columns(names: tuple[str, ...] = USER_FIELDS) -> list[Column]:
     """Typed user columns from ``m``; a birthday that is not a valid date is null."""
     birthday = _field("birthday") if "birthday" in names else None
@@ -257,9 +279,12 @@ def user_columns(names: tuple[str, ...] = USER_FIELDS) -> list[Column]:
 def parse_user_versions(entries: DataFrame) -> DataFrame:
     """Every user insert and update as a typed version: ``seq, row_index, id, login_name,
     user_level, birthday, gender, arrival_ts``; a birthday that is not a valid date is null."""
-    msgs = table_messages(entries, USER_TABLE, events=("INSERT", "UPDATE"))
-    typed = msgs.select("seq", "row_index", *user_columns(), "arrival_ts")
-    return typed.dropDuplicates(["seq", "row_index"])
+    return typed_users(table_messages(entries, USER_TABLE, events=("INSERT", "UPDATE")))
+
+
+def typed_users(messages: DataFrame) -> DataFrame:
+    """:func:`parse_user_versions` of user messages."""
+    return messages.select("seq", "row_index", *user_columns(), "arrival_ts").dropDuplicates(["seq", "row_index"])
 
 
 def latest_users(versions: DataFrame) -> DataFrame:

@@ -191,13 +191,14 @@ def _json_objects(logs: DataFrame) -> DataFrame:
     return parsed.withColumn("is_object", F.coalesce(_is_json_object(F.col("value"), F.col("body")), F.lit(False)))
 
 
-def stamp_logs(logs: DataFrame) -> DataFrame:
+def stamp_logs(logs: DataFrame, keep_received: bool = False) -> DataFrame:
     """Stamp each JSON-object body with its receipt time and route it.
 
     Output ``seq, topic, stamped, ts, log_date``: ``stamped`` is the body with key
     ``ts`` set to the receipt time in epoch ms (a client ``ts`` is replaced, every
     other key and JSON value kept).  Bodies that are not JSON objects are left
-    out (see :func:`stamp_rejects`).  Copies of one ``seq`` are kept.
+    out (see :func:`stamp_rejects`).  Copies of one ``seq`` are kept.  With
+    ``keep_received``, ``received_ts`` follows: the stamp has only milliseconds.
     """
     objects = _json_objects(logs).where(F.col("is_object"))
     b = F.col("body")
@@ -213,6 +214,7 @@ def stamp_logs(logs: DataFrame) -> DataFrame:
         F.to_json(stamped).alias("stamped"),
         ts.alias("ts"),
         utc_date("received_ts").alias("log_date"),
+        *(["received_ts"] if keep_received else []),
     )
 
 

@@ -123,10 +123,10 @@ def read_daily_active(spark, table_path: str, days: list | None = None) -> DataF
 def log_collector_batch(batch: DataFrame, batch_id: int, archive_path: str, topics_path: str,
                         rejects_path: str) -> None:
     """Stamp, archive and route one batch of received logs, each ``seq`` once over all batches."""
-    stamped = lg.once_per_seq(lg.stamp_logs(batch))
+    stamped = lg.once_per_seq(lg.stamp_logs(batch, keep_received=True))
     stamped = sinks.unpublished(stamped, topics_path, "log_date", batch_id).persist()
     sinks.archive_json_lines(stamped, archive_path, "stamped", "log_date", batch_id)
-    sinks.write_topics(stamped.select("topic", "seq", F.col("stamped").alias("value"), "log_date"),
+    sinks.write_topics(stamped.select("topic", "seq", F.col("stamped").alias("value"), "received_ts", "log_date"),
                        topics_path, "log_date", batch_id)
     stamped.unpersist()
     save_log_rejects(lg.stamp_rejects(batch), rejects_path, batch_id)
@@ -238,7 +238,7 @@ def _bucket(key: str) -> Column:
 
 
 USER_SCHEMA = ("id string, seq bigint, row_index int, login_name string, user_level string, birthday date, "
-               "gender string, bucket int")
+               "gender string, arrival_ts timestamp, bucket int")
 
 
 def user_table(path: str) -> VersionTable:
@@ -246,10 +246,13 @@ def user_table(path: str) -> VersionTable:
 
 
 def user_dimension_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add the users of one batch of change entries to the user table."""
+    save_users(ch.parse_user_versions(batch), batch_id, table_path)
+
+
+def save_users(versions: DataFrame, batch_id: int, table_path: str) -> None:
     """Add one batch of user versions to the user table."""
-    versions = ch.parse_user_versions(batch).where(F.col("id").isNotNull())
-    latest = ch.latest_per_id(versions.select("id", "seq", "row_index", "login_name", "user_level",
-                                              "birthday", "gender"))
+    latest = ch.latest_per_id(versions.where(F.col("id").isNotNull()))
     user_table(table_path).append(latest.withColumn("bucket", _bucket("id")), batch_id)
 
 

@@ -22,6 +22,24 @@ def read_file_stream(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
+LOG_TOPIC_SCHEMA = "seq bigint, value string, received_ts timestamp"
+CHANGE_TOPIC_SCHEMA = "seq bigint, row_index int, message string, arrival_ts timestamp"
+
+
+def read_topic(spark: SparkSession, topics_path: str, topic: str, schema: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The messages that another job publishes to ``topic`` under ``topics_path``, as a stream.
+
+    The topic may still be empty.  A publisher that repeats its last batch replaces that
+    batch's files: the new files are read as new messages, the old ones may be gone.
+    """
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("ignoreMissingFiles", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{topics_path}/topic={topic}/*")
+
+
 def read_log_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """App log records of a Kafka topic as ``seq, value, received_ts, arrival_ts``.
 

@@ -10,7 +10,7 @@ import pytest
 from shopstream.plans.reference_sql import available, reference_sql, register_tables
 from tests.compare import assert_same
 
-PLAN_MODULES = ["activity", "alerts", "capture", "collect", "dashboard", "orders", "sales"]
+PLAN_MODULES = ["activity", "alerts", "capture", "collect", "dashboard", "orders", "sales", "topics"]
 
 
 def _query(name):
