@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import changes as ch
+from shopstream.operators import deadlines
 from shopstream.operators import order_history as oh
 from shopstream.operators import orders as od
+from shopstream.operators import suspects
 from shopstream.plans.activity import estimated_distinct
+from shopstream.plans.alerts import coupon_abuse_alerts
 from shopstream.sources import read_change_entries, read_provinces
 
 
@@ -108,3 +111,16 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many orders moved from one status to another."""
     return oh.status_changes(read_change_entries(spark, folder))
+
+
+def payment_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each order was paid in time, paid late, cancelled or expired, as of the last database change."""
+    entries = read_change_entries(spark, folder)
+    clock = entries.agg(F.max("exec_ts")).scalar()
+    return deadlines.payment_outcomes(deadlines.payment_facts(entries), clock)
+
+
+def suspect_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed by accounts after they took part in a coupon-farming alert."""
+    orders = _orders(spark, folder, "user_id", "create_time", "total_amount")
+    return suspects.suspect_orders(orders, coupon_abuse_alerts(spark, folder))

@@ -21,10 +21,12 @@ from shopstream.functions import utc_date
 from shopstream.operators import activity as act
 from shopstream.operators import alerts as al
 from shopstream.operators import changes as ch
+from shopstream.operators import deadlines as dl
 from shopstream.operators import logs as lg
 from shopstream.operators import order_history as oh
 from shopstream.operators import orders as od
 from shopstream.operators import sales as sl
+from shopstream.operators import suspects
 from shopstream.sources import sinks
 from shopstream.sources.versions import VersionTable, document_table, save_documents
 
@@ -335,7 +337,8 @@ def _parsed_order_rows(entries: DataFrame) -> DataFrame:
 def scratch_paths(root: str) -> dict[str, str]:
     """Conventional table and checkpoint folders of the jobs under one root."""
     names = ["dau", "first_seen", "launches", "log_rejects", "archive", "log_topics", "alert_events", "alerts", "change_topics",
-             "users", "orders", "order_rejects", "sales", "order_table"]
+             "users", "orders", "order_rejects", "sales", "order_table",
+             "payments", "suspects"]
     paths = {n: os.path.join(root, n) for n in names}
     paths.update({f"ckpt_{n}": os.path.join(root, "_checkpoints", n) for n in names})
     return paths
@@ -370,6 +373,60 @@ def read_order_table(spark, table_path: str) -> DataFrame:
     return oh.live_orders(replica_table(table_path).read(spark, REPLICA_SCHEMA))
 
 
+# ---------------------------------------------------------------- order reviews
+
+SUSPECT_SCHEMA = ("id string, user_id string, create_time timestamp, total_amount decimal(18,2), alerts bigint, devices bigint, "
+                  "last_alert_id string, seconds_since bigint, create_date date")
+
+
+def payment_table(path: str) -> VersionTable:
+    """What each batch said about the payment of its orders."""
+    return VersionTable(f"{path}/facts", ("id", "batch_id"), ("batch_id",), "bucket")
+
+
+def payment_clock(path: str) -> VersionTable:
+    """The latest commit time of each batch, whatever it changed."""
+    return VersionTable(f"{path}/clock", ("clock",), ("clock",), "clock_date")
+
+
+def payment_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store what one batch of change entries says about payments, and how far time has come."""
+    payment_table(path).append(dl.payment_facts(batch).withColumn("bucket", _bucket("id")), batch_id)
+    clock = batch.agg(F.max("exec_ts").alias("clock")).where(F.col("clock").isNotNull())
+    payment_clock(path).append(clock.withColumn("clock_date", utc_date("clock")), batch_id)
+
+
+def payment_stream(entries: DataFrame, path: str, checkpoint: str, **start_args) -> StreamingQuery:
+    """Watch the payment deadlines of orders."""
+    return start(entries, lambda b, i: payment_batch(b, i, path), checkpoint, "payment_deadlines", **start_args)
+
+
+def read_payment_outcomes(spark, path: str) -> DataFrame:
+    """The outcome of each order by now: one expires as the clock passes its deadline, without a change of its own."""
+    facts = dl.merge_facts(payment_table(path).versions(spark, f"{dl.FACT_SCHEMA}, bucket int"))
+    clock = payment_clock(path).versions(spark, "clock timestamp, clock_date date").agg(F.max("clock"))
+    return dl.payment_outcomes(facts, clock.scalar())
+
+
+def save_suspect_orders(spark, orders_path: str, alerts_path: str, path: str, run_id: int) -> None:
+    """Bring the table of suspect orders up to date with the stored orders and alerts.
+
+    Only orders whose row has changed are written.  One that is no longer suspect, because a
+    late click withdrew its alert, is saved with no alerts.  Run ids must rise.
+    """
+    table = document_table(path, "id", "create_date")
+    before = table.newest(table.versions(spark, SUSPECT_SCHEMA).where(F.col("batch_id") < run_id)).drop("batch_id")
+    found = suspects.suspect_orders(read_placed_orders(spark, orders_path), read_alerts(spark, alerts_path))
+    found = found.withColumn("create_date", utc_date("create_time"))
+    withdrawn = before.where("alerts > 0").join(found.select("id"), "id", "left_anti").withColumn("alerts", F.lit(0).cast("bigint"))
+    table.append(found.unionByName(withdrawn).select(*before.columns).subtract(before), run_id)
+
+
+def read_suspect_orders(spark, path: str) -> DataFrame:
+    """Orders to hold for review."""
+    return document_table(path, "id", "create_date").read(spark, SUSPECT_SCHEMA).where("alerts > 0").drop("create_date")
+
+
 # ---------------------------------------------------------------- sale lines
 
 SALE_FIELDS = (*sl.ORDER_SIDE, *sl.LINE_SIDE, *sl.BUYER_SIDE)
