@@ -33,6 +33,15 @@ def keep_one(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of each output folder together, in parts of a good size for a file.
+
+    Without it every task writes a file to every folder: thousands of small ones, which cost
+    more than their rows, here and in each job that reads them.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def archive_json_lines(df: DataFrame, path: str, text_col: str, partition_by: str, batch_id: int) -> None:
     """Keep ``text_col`` as JSON lines under ``path``, one folder per ``partition_by`` value."""
     write_batch_partitions(df.select(F.col(text_col).alias("value"), partition_by), path,
@@ -46,7 +55,7 @@ def write_batch_partitions(df: DataFrame, path: str, partition_by: Sequence[str]
     Only this batch's partitions are replaced, so a replayed batch overwrites
     its own output instead of adding a second copy.
     """
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    (by_folder(df, partition_by).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id")
      .format(fmt).save(path))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.sources.sinks import keep_one, list_folders, path_exists
+from shopstream.sources.sinks import by_folder, keep_one, list_folders, path_exists
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class VersionTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch; a second try of the batch replaces the first."""
-        rows.write.mode("overwrite").partitionBy(self.partition_by).parquet(f"{self.path}/batches/batch_id={batch_id}")
+        by_folder(rows, [self.partition_by]).write.mode("overwrite").partitionBy(self.partition_by).parquet(f"{self.path}/batches/batch_id={batch_id}")
 
     def _merged_up_to(self, spark: SparkSession) -> int:
         done = [name for name in list_folders(spark, f"{self.path}/merged") if path_exists(spark, f"{self.path}/merged/{name}/_SUCCESS")]
@@ -78,7 +78,7 @@ class VersionTable:
         batches = [int(name.partition("=")[2]) for name in list_folders(spark, f"{self.path}/batches")]
         if batches and max(batches) > self._merged_up_to(spark):
             rows = self.newest(self.versions(spark, schema))
-            rows.write.mode("overwrite").partitionBy(self.partition_by).parquet(f"{self.path}/merged/upto={max(batches)}")
+            by_folder(rows, [self.partition_by]).write.mode("overwrite").partitionBy(self.partition_by).parquet(f"{self.path}/merged/upto={max(batches)}")
 
 
 def document_table(path: str, id_col: str, partition_by: str) -> VersionTable:

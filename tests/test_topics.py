@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from shopstream.operators import changes as ch
@@ -77,3 +80,14 @@ def test_no_messages_at_all(spark, scratch_dir):
     _fill(spark, p, scratch_dir)
     assert _account(spark, p, scratch_dir).collect() == []
     assert topics.read_events(spark, scratch_dir).collect() == []
+
+
+def test_tasks_share_the_files_of_a_folder(spark, scratch_dir):
+    p = jobs.scratch_paths(scratch_dir)
+    # A row of every topic in each of eight tasks.
+    logs = logs_df(spark, [log(i, i, mid=f"m{i}", type=kind) for i, kind in enumerate(["startup", "event"] * 40)]).repartition(8)
+    entries = changes_df(spark, [entry(i, "user_info", "INSERT", [image(id="u", gender="F")]) for i in range(40)]).repartition(8)
+    _publish(p, 0, logs, entries)
+    _fill(spark, p, scratch_dir)
+    files = Counter(f.parent for f in Path(scratch_dir).rglob("part-*") if "checkpoints" not in f.parts)
+    assert len(files) >= 7 and set(files.values()) == {1}
